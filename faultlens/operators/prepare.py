@@ -135,7 +135,8 @@ def resample_mean(df: DataFrame, columns=SENSORS, ts: str = "ts", every: str = B
 
 
 def run_order(ts: str = "ts") -> Window:
-    return Window.partitionBy("run_id").orderBy(F.col(ts), F.col("seq"))
+    """Rows of a run in sample-time order, delivery position breaking ties; rows without a time last."""
+    return Window.partitionBy("run_id").orderBy(F.col(ts).asc_nulls_last(), F.col("seq"))
 
 
 def _latch(set_cond: Column, reset_cond: Column, order: Window) -> Column:
@@ -285,7 +286,7 @@ def prepare_raw(valid: DataFrame, cutoff: float = 0.1, every: str = BUCKET) -> D
     resampled = resample_mean(latched, numeric, every=every)
     scenarios = valid.groupBy("run_id").agg(F.first("scenario").alias("scenario"))
     series = resampled.join(scenarios, "run_id").withColumnRenamed("bucket_start", "Datetime")
-    buckets = Window.partitionBy("run_id").orderBy("Datetime")
+    buckets = Window.partitionBy("run_id").orderBy(F.col("Datetime").asc_nulls_last())
     series = series.withColumn("seq", (F.row_number().over(buckets) - 1).cast("long"))
     series = coil_power(convert_units(series))
     series = calendar_parts(series, "Datetime")

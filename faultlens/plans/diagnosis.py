@@ -34,6 +34,10 @@ TEST_SHARE = 0.2
 SEED = 42
 SEASONS = ("winter", "summer")
 SCHEMES = ("equal", "ranked")
+# Jobs score test rows whose bin never occurs in training (typically the null bin of a sparse
+# missing value) by leaving out that one factor, so a single rare value cannot abort a run.
+# The operator itself fails on such bins unless asked to skip them.
+JOB_ON_UNSEEN = "skip"
 
 
 def training_set(prepared: DataFrame, season: str, target: str = "label_diagnosis") -> DataFrame:
@@ -297,7 +301,7 @@ def child_cpts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tan_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winter test rows with the class predicted by the ranked-cost model."""
     fit, model = _winter_model(spark, data_dir)
-    return classify(fit, model, "fail")
+    return classify(fit, model, JOB_ON_UNSEEN)
 
 
 def tan_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,24 +313,24 @@ def tan_classify_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """As tan_classify, with cuts and features fitted on the training rows only."""
     fit = fit_season(spark, data_dir, "winter", train_only=True)
     model = train_model(spark, data_dir, fit, "ranked")
-    return classify(fit, model, "fail")
+    return classify(fit, model, JOB_ON_UNSEEN)
 
 
 def detection_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winter classifier on the detection target (Normal against Fault), equal costs."""
     fit = fit_season(spark, data_dir, "winter", target="label_detection")
-    return classify(fit, train_model(spark, data_dir, fit, "equal"), "fail")
+    return classify(fit, train_model(spark, data_dir, fit, "equal"), JOB_ON_UNSEEN)
 
 
 def isolation_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winter classifier on the isolation target (Normal or a component group), equal costs."""
     fit = fit_season(spark, data_dir, "winter", target="label_isolation")
-    return classify(fit, train_model(spark, data_dir, fit, "equal"), "fail")
+    return classify(fit, train_model(spark, data_dir, fit, "equal"), JOB_ON_UNSEEN)
 
 
 def _winter_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, model = _winter_model(spark, data_dir)
-    return classify(fit, model, "fail").persist(StorageLevel.MEMORY_AND_DISK)
+    return classify(fit, model, JOB_ON_UNSEEN).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +375,7 @@ def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> Dat
         has_rows = fit.split.limit(1).count() > 0
         for scheme in schemes:
             if has_rows:
-                scored = classify(fit, train_model(spark, data_dir, fit, scheme), "fail")
+                scored = classify(fit, train_model(spark, data_dir, fit, scheme), JOB_ON_UNSEEN)
                 part = report(scored, season, scheme, out_dir)
             else:
                 part = _empty_report(spark, season, scheme)

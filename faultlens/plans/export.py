@@ -32,7 +32,7 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
         fit = diagnosis.fit_season(spark, data_dir, season)
         if fit.split.limit(1).count() == 0:
             continue
-        scored = diagnosis.classify(fit, diagnosis.train_model(spark, data_dir, fit, "ranked"), "fail")
+        scored = diagnosis.classify(fit, diagnosis.train_model(spark, data_dir, fit, "ranked"), diagnosis.JOB_ON_UNSEEN)
         diagnosis.report(scored, season, "ranked", out).collect()
         entries.append((f"confusion_matrix_{season}_ranked", f"{out}/confusion_matrix_{season}_ranked"))
     return _manifest(spark, entries)
