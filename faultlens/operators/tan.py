@@ -10,6 +10,7 @@ one-row model (log-probability arrays over the sorted classes), so it needs no s
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,9 @@ def largest_remainder_quotas(counts: dict[str, int], share: float) -> dict[str,
     n = sum(counts.values())
     if n == 0:
         return {c: 0 for c in counts}
-    num, den = share.as_integer_ratio()
+    # the share as the decimal it is written as (0.2 is 1/5, not the nearest binary double)
+    exact = Fraction(str(share))
+    num, den = exact.numerator, exact.denominator
     total = -((-num * n) // den)
     base = {c: (total * k) // n for c, k in counts.items()}
     rem = {c: (total * k) % n for c, k in counts.items()}
