@@ -1,14 +1,16 @@
 """Discretisation of features and information-based feature selection.
 
 Cut points are learned per feature by a greedy entropy search on a stride sample of the sorted
-values, all 19 features at once. Each round is a handful of aggregations over the sample: the
-entropy of every candidate split comes from running class counts (prefix sums) rather than from
-rescanning the sample per candidate. Only the chosen cuts (at most ``n_bins_max - 1`` per
-feature) travel to the driver.
+values, all 19 features at once. The sample is reduced once to prefix class counts per distinct
+value; each round then scores every candidate split from differences of those counts, in one
+scan and a per-feature minimum, rather than rescanning the sample per candidate. Only the chosen
+cuts (at most ``n_bins_max - 1`` per feature) travel to the driver.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,82 +93,114 @@ def entropy_cuts(
     Each round adds, per feature, the candidate whose split gives the lowest weighted label
     entropy over the sample (ties to the lowest cut); rounds go on even without a gain and stop at
     ``n_bins_max - 1`` cuts or when candidates run out.
+
+    The sample is reduced once to prefix class counts: for every distinct sampled value of a
+    feature, the array (over the sorted classes) of sample rows with a value up to it. Every
+    candidate carries the array of the value just below it, so the class counts of any bin, and
+    of both halves a candidate would split it into, are differences of arrays. A round is then
+    one scan of the persisted candidates and a per-feature minimum; only the chosen cuts, with
+    their arrays, travel to the driver.
     """
     values = fitting_values(train, features, label).persist(StorageLevel.MEMORY_AND_DISK)
-    largest = largest_group(values, ["feature"])
-    sample = stride_sample(values, stride, largest)
-    sample_largest = largest // stride + 1
-    counts = (
-        sample.groupBy("feature", "value", F.col(label).alias("label"))
-        .agg(F.count(F.lit(1)).cast("double").alias("m"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    candidates = split_candidates(sample, sample_largest).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = counts.groupBy("feature").agg(F.sum("m").alias("N"))
-    chosen: dict[str, list[float]] = {f: [] for f in features}
+    # one small scan gives both the largest feature (to plan the ordering) and the class list
+    sizes = values.groupBy("feature", F.col(label).alias("c")).agg(F.count(F.lit(1)).alias("n")).collect()
+    per_feature: dict[str, int] = {}
+    for r in sizes:
+        per_feature[r["feature"]] = per_feature.get(r["feature"], 0) + r["n"]
+    largest = max(per_feature.values(), default=0)
+    classes = sorted({r["c"] for r in sizes})
+    sample = stride_sample(values, stride, largest).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = None
     try:
+        candidates, totals = _prefix_candidates(sample, classes, label, largest // stride + 1)
+        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+        chosen: dict[str, list[tuple[float, list[float]]]] = {f: [] for f in features}
         for _ in range(max(0, n_bins_max - 1)):
-            picks = _best_cuts(counts, candidates, sizes, chosen, sample_largest)
+            picks = _best_cuts(candidates, chosen, totals, len(classes))
             if not picks:
                 break
-            for f, c in picks.items():
-                chosen[f].append(c)
+            for f, (c, cum) in picks.items():
+                chosen[f].append((c, cum))
     finally:
-        counts.unpersist()
-        candidates.unpersist()
+        if candidates is not None:
+            candidates.unpersist()
+        sample.unpersist()
         values.unpersist()
-    return chosen
+    return {f: [c for c, _ in cs] for f, cs in chosen.items()}
 
 
-def _best_cuts(
-    counts: DataFrame, candidates: DataFrame, sizes: DataFrame, chosen: dict[str, list[float]], largest: int
-) -> dict[str, float]:
-    cmap = cuts_map(chosen)
-    binned = counts.withColumn("bin", bin_of(F.col("value"), _feature_cuts(F.col("feature"), cmap)))
-    class_totals = binned.groupBy("feature", "bin", "label").agg(F.sum("m").alias("T"))
-    bins = class_totals.groupBy("feature", "bin").agg(
-        F.sum("T").alias("nB"), F.sum(_xlog2x(F.col("T"))).alias("gT")
-    )
-    bins = bins.withColumn("costB", _xlog2x(F.col("nB")) - F.col("gT"))
-    current = bins.groupBy("feature").agg(F.sum("costB").alias("cur"))
-    left = running_totals(binned, ["feature", "bin", "label"], ["value"], {"L": F.col("m")}, largest_group=largest)
-    left = left.join(class_totals, ["feature", "bin", "label"])
-    prev = F.col("L") - F.col("m")
-    deltas = left.select(
-        "feature",
-        "bin",
-        "value",
-        "m",
-        (_xlog2x(F.col("L")) - _xlog2x(prev)).alias("dl"),
-        (_xlog2x(F.col("T") - F.col("L")) - _xlog2x(F.col("T") - prev)).alias("dr"),
+def _prefix_candidates(sample: DataFrame, classes: list[str], label: str, largest: int):
+    """(candidates, totals): candidates (feature, cut, cum) with ``cum`` the prefix class counts
+    at the value below the cut; totals maps each feature to its whole-sample class counts."""
+    k = len(classes)
+    per_value = sample.groupBy("feature", "value").agg(
+        *[F.count_if(F.col(label) == F.lit(c)).cast("double").alias(f"_m{i}") for i, c in enumerate(classes)]
     )
-    per_value = deltas.groupBy("feature", "bin", "value").agg(
-        F.sum("m").alias("m"), F.sum("dl").alias("dl"), F.sum("dr").alias("dr")
+    sums = {f"_c{i}": F.col(f"_m{i}") for i in range(k)}
+    sums["_vpos"] = F.lit(1).cast("long")
+    cum = running_totals(per_value, ["feature"], ["value"], sums, largest_group=largest).select(
+        "feature", "value", "_vpos", F.array(*[F.col(f"_c{i}") for i in range(k)]).alias("cum")
     )
-    state = running_totals(
-        per_value,
-        ["feature", "bin"],
-        ["value"],
-        {"nL": F.col("m"), "SL": F.col("dl"), "SR": F.col("dr")},
-        largest_group=largest,
+    lo = cum.select("feature", F.col("value").alias("below"), "_vpos", "cum")
+    hi = cum.select("feature", F.col("value").alias("above"), (F.col("_vpos") - 1).alias("_vpos"))
+    candidates = lo.join(hi, ["feature", "_vpos"]).select(
+        "feature", ((F.col("below") + F.col("above")) / F.lit(2.0)).alias("cut"), "cum"
     )
-    state = state.join(bins, ["feature", "bin"]).join(current, "feature").join(sizes, "feature")
-    cand = candidates.filter(~F.array_contains(_feature_cuts(F.col("feature"), cmap), F.col("cut")))
-    scored = cand.join(state, (cand.feature == state.feature) & (cand.below == state.value)).select(
-        cand.feature.alias("feature"),
-        "cut",
-        (
-            (
-                F.col("cur")
-                - F.col("costB")
-                + (_xlog2x(F.col("nL")) - F.col("SL"))
-                + (_xlog2x(F.col("nB") - F.col("nL")) - (F.col("gT") + F.col("SR")))
-            )
-            / F.col("N")
-        ).alias("h"),
+    totals_rows = per_value.groupBy("feature").agg(*[F.sum(f"_m{i}").alias(f"_t{i}") for i in range(k)]).collect()
+    totals = {r["feature"]: [float(r[f"_t{i}"]) for i in range(k)] for r in totals_rows}
+    return candidates, totals
+
+
+def _py_cost(counts: list[float]) -> float:
+    """n log2 n - sum of n_c log2 n_c: the sample's entropy cost of one bin, in bits x rows."""
+    n = sum(counts)
+
+    def xl(x: float) -> float:
+        return x * math.log2(x) if x > 0 else 0.0
+
+    return xl(n) - sum(xl(x) for x in counts)
+
+
+def _array_cost(counts: Column) -> Column:
+    n = F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x)
+    parts = F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + F.when(x > 0, x * F.log2(x)).otherwise(F.lit(0.0)))
+    return _xlog2x(n) - parts
+
+
+def _minus(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x - y)
+
+
+def _best_cuts(
+    candidates: DataFrame, chosen: dict[str, list[tuple[float, list[float]]]], totals: dict[str, list[float]], k: int
+) -> dict[str, tuple[float, list[float]]]:
+    """Per feature, the not yet chosen candidate with the lowest weighted entropy after adding it.
+
+    The current cuts of each feature (with their prefix counts), its present cost, size and class
+    totals form a table of one row per feature, broadcast to the candidates.
+    """
+    zero = [0.0] * k
+    rows = []
+    for f, tot in totals.items():
+        cs = sorted(chosen.get(f, []))
+        edges = [zero] + [cum for _, cum in cs] + [tot]
+        cur = sum(_py_cost([b - a for a, b in zip(lo, hi)]) for lo, hi in zip(edges, edges[1:]))
+        rows.append((f, [(float(c), [float(x) for x in cum]) for c, cum in cs], cur, float(sum(tot)), [float(x) for x in tot]))
+    if not rows:
+        return {}
+    state = candidates.sparkSession.createDataFrame(
+        rows, "feature string, bounds array<struct<cut:double,cum:array<double>>>, cur double, n double, tot array<double>"
     )
-    best = scored.groupBy("feature").agg(F.min(F.struct(F.round("h", TIE_DECIMALS).alias("h"), F.col("cut"))).alias("b"))
-    return {r["feature"]: r["b"]["cut"] for r in best.collect()}
+    cut, cum, bounds = F.col("cut"), F.col("cum"), F.col("bounds")
+    lower = F.filter(bounds, lambda b: b["cut"] < cut)
+    upper = F.filter(bounds, lambda b: b["cut"] > cut)
+    a = F.when(F.size(lower) > 0, F.element_at(lower, -1)["cum"]).otherwise(F.array_repeat(F.lit(0.0), k))
+    b = F.when(F.size(upper) > 0, F.element_at(upper, 1)["cum"]).otherwise(F.col("tot"))
+    taken = F.exists(bounds, lambda x: x["cut"] == cut)
+    h = (F.col("cur") - _array_cost(_minus(b, a)) + _array_cost(_minus(cum, a)) + _array_cost(_minus(b, cum))) / F.col("n")
+    scored = candidates.join(F.broadcast(state), "feature").filter(~taken)
+    best = scored.groupBy("feature").agg(F.min(F.struct(F.round(h, TIE_DECIMALS).alias("h"), cut, cum)).alias("b"))
+    return {r["feature"]: (r["b"]["cut"], list(r["b"]["cum"])) for r in best.collect()}
 
 
 def cuts_frame(spark, cuts: dict[str, list[float]]) -> DataFrame:
