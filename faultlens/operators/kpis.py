@@ -21,15 +21,21 @@ COMFORT_LAST_HOUR = 18
 MIN_DISCHARGE_FLOW = 10.0
 
 
-def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR) -> DataFrame:
+def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, months=None) -> DataFrame:
     """One row per run and calendar day: energy (kWh, kWh, Wh), comfort degree-hours and air ratio.
 
     Comfort covers rows with hour 6 to 18: the degrees below heating setpoint - 5/9 plus those above
     cooling setpoint + 5/9, summed and divided by 4; one missing value in those hours makes the
     day's comfort NULL; a day with no such rows has comfort 0. The air ratio is the mean of
     outdoor / discharge flow over rows whose discharge flow exceeds 10.
+
+    ``months`` keeps only days of those months. The test runs before repeated rows are removed
+    (copies share their time), so other months never reach the shuffle.
     """
-    rows = distinct_by_run(prepared).filter(F.col("Datetime").isNotNull())
+    timed = prepared.filter(F.col("Datetime").isNotNull())
+    if months is not None:
+        timed = timed.filter(F.month("Datetime").isin([int(m) for m in months]))
+    rows = distinct_by_run(timed)
     hour = F.hour("Datetime")
     in_hours = hour.between(COMFORT_FIRST_HOUR, COMFORT_LAST_HOUR)
     room, hsp, csp = F.col("RM_TEMP"), F.col("RMHTGSPT"), F.col("RMCLGSPT")
@@ -44,8 +50,8 @@ def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR) -> D
     da, oa = F.col("FCU_DA_CFM"), F.col("FCU_OA_CFM")
     ratio = F.avg(F.when((da > F.lit(MIN_DISCHARGE_FLOW)) & oa.isNotNull(), oa / da))
     step = F.lit(steps_per_hour)
-    return rows.groupBy("run_id", F.to_date("Datetime").alias("day")).agg(
-        F.first("scenario").alias("scenario"),
+    # a run has one scenario, so grouping by it as well keeps this a hash aggregation
+    return rows.groupBy("run_id", F.to_date("Datetime").alias("day"), "scenario").agg(
         (F.coalesce(F.sum(F.col("P_heating") / step), F.lit(0.0)) / F.lit(1000.0)).alias("heating_kwh"),
         (F.coalesce(F.sum(F.col("P_cooling") / step), F.lit(0.0)) / F.lit(1000.0)).alias("cooling_kwh"),
         F.coalesce(F.sum(F.col("FCU_WAT") / step), F.lit(0.0)).alias("fan_wh"),
@@ -60,7 +66,7 @@ def monthly_kpis(prepared: DataFrame, months: dict[str, int], daily: DataFrame |
     ``months`` maps a season name to a month number; every year counts. Every distinct scenario of
     the table gets a row per season, with NULL KPIs and ``days`` 0 when it has no rows in the month.
     """
-    daily = daily_kpis(prepared) if daily is None else daily
+    daily = daily_kpis(prepared, months=sorted(set(months.values()))) if daily is None else daily
     season_of_month = F.create_map(*[x for s, m in months.items() for x in (F.lit(m), F.lit(s))])
     tagged = daily.withColumn("season", season_of_month[F.month("day")]).filter(F.col("season").isNotNull())
     means = tagged.groupBy("season", "scenario").agg(

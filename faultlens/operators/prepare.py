@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultlens.columns import (
     COMMANDS,
@@ -33,10 +34,23 @@ FAHRENHEIT_BAND = 1.0
 CELSIUS_BAND = 5.0 / 9.0
 
 
-def distinct_by_run(df: DataFrame) -> DataFrame:
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def distinct_by_run(df: DataFrame, keys=("run_id", "seq")) -> DataFrame:
     """One row per (run_id, seq), hash-partitioned by run so later per-run windows and per-run
-    aggregations reuse this single shuffle."""
-    return df.repartition("run_id").dropDuplicates(["run_id", "seq"])
+    aggregations reuse this single shuffle.
+
+    Rows sharing the key are exact copies, so text columns can join the grouping key and only
+    fixed-width columns need ``first``; that keeps the step a hash aggregation instead of a sort
+    of every row (``first`` of a text column would force sort-based aggregation).
+    """
+    keys = list(keys)
+    text = [f.name for f in df.schema.fields if f.name not in keys and not isinstance(f.dataType, _FIXED_WIDTH)]
+    fixed = [f.name for f in df.schema.fields if f.name not in keys and f.name not in text]
+    grouped = df.repartition(keys[0]).groupBy(*keys, *text)
+    out = grouped.agg(*[F.first(c).alias(c) for c in fixed]) if fixed else grouped.agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    return out.select(*df.columns)
 
 
 def with_sample_time(raw: DataFrame, out: str = "ts") -> DataFrame:
@@ -284,7 +298,7 @@ def prepare_raw(valid: DataFrame, cutoff: float = 0.1, every: str = BUCKET) -> D
     latched = control_latches(imputed, FAHRENHEIT_BAND)
     numeric = list(SENSORS) + ["Cooling_state", "Heating_state"]
     resampled = resample_mean(latched, numeric, every=every)
-    scenarios = valid.groupBy("run_id").agg(F.first("scenario").alias("scenario"))
+    scenarios = valid.select("run_id", "scenario").distinct()
     series = resampled.join(scenarios, "run_id").withColumnRenamed("bucket_start", "Datetime")
     buckets = Window.partitionBy("run_id").orderBy(F.col("Datetime").asc_nulls_last())
     series = series.withColumn("seq", (F.row_number().over(buckets) - 1).cast("long"))

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from faultlens.columns import SENSORS
 from faultlens.functions.timeparse import parse_time_column
+from faultlens.operators.prepare import distinct_by_run
 
 
 def run_quality_report(raw: DataFrame) -> DataFrame:
     """Per run: delivered rows, repeated deliveries, unreadable times, late rows, dead sensors and
     the longest gap in minutes between consecutive distinct sample times."""
     delivered = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_delivered"))
-    distinct = raw.repartition("run_id").dropDuplicates(["run_id", "seq"]).withColumn("ts", parse_time_column("Datetime"))
+    distinct = distinct_by_run(raw).withColumn("ts", parse_time_column("Datetime"))
     by_seq = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     flagged = distinct.withColumn(
         "_late", F.when(F.col("ts").isNotNull(), F.col("ts") < F.max("ts").over(by_seq))
     )
-    per_run = flagged.groupBy("run_id").agg(
-        F.first("scenario").alias("scenario"),
+    per_run = flagged.groupBy("run_id", "scenario").agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(F.col("ts").isNull()).alias("bad_time_rows"),
         F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("late_rows"),
