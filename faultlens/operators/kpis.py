@@ -1,8 +1,8 @@
 """Daily and monthly key performance indicators (KPIs) of prepared telemetry.
 
-Daily values are aggregated per (run_id, day) after the repeat removal, which is partitioned by
-run, so the daily aggregation adds no shuffle. Monthly values then average a small table of
-run-days per scenario.
+Daily values are aggregated per (run_id, day) after the repeat removal; the daily aggregation is
+partial before its shuffle, so it moves one row per run-day and task. Monthly values then
+average a small table of run-days per scenario.
 """
 
 from __future__ import annotations

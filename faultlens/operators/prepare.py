@@ -28,6 +28,7 @@ from faultlens.columns import (
 )
 from faultlens.functions import units
 from faultlens.functions.timeparse import parse_time_column
+from faultlens.operators.ordered import SINGLE_TASK_ROWS, along_groups, positions
 
 BUCKET = "15 minutes"
 FAHRENHEIT_BAND = 1.0
@@ -37,27 +38,55 @@ CELSIUS_BAND = 5.0 / 9.0
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def distinct_by_run(df: DataFrame, keys=("run_id", "seq")) -> DataFrame:
-    """One row per (run_id, seq), hash-partitioned by run so later per-run windows and per-run
-    aggregations reuse this single shuffle.
+def distinct_by_run(df: DataFrame, keys=("run_id", "seq"), largest_run: int | None = None) -> DataFrame:
+    """One row per (run_id, seq).
 
     Rows sharing the key are exact copies, so text columns can join the grouping key and only
     fixed-width columns need ``first``; that keeps the step a hash aggregation instead of a sort
-    of every row (``first`` of a text column would force sort-based aggregation).
+    of every row (``first`` of a text column would force sort-based aggregation). The shuffle is
+    on every grouping column, so one huge run still spreads over many tasks; only when
+    ``largest_run`` shows that runs fit one task are rows hash-partitioned by run instead, so
+    the per-run windows after this step reuse the shuffle.
     """
     keys = list(keys)
     text = [f.name for f in df.schema.fields if f.name not in keys and not isinstance(f.dataType, _FIXED_WIDTH)]
     fixed = [f.name for f in df.schema.fields if f.name not in keys and f.name not in text]
-    grouped = df.repartition(keys[0]).groupBy(*keys, *text)
+    source = df.repartition(keys[0]) if runs_fit_one_task(largest_run) else df
+    grouped = source.groupBy(*keys, *text)
     out = grouped.agg(*[F.first(c).alias(c) for c in fixed]) if fixed else grouped.agg(F.count(F.lit(1)).alias("_n")).drop("_n")
     return out.select(*df.columns)
 
 
+def runs_fit_one_task(largest_run: int | None) -> bool:
+    """Whether a known largest run is small enough for one task to sort it (plain windows)."""
+    return largest_run is not None and largest_run <= SINGLE_TASK_ROWS
+
+
+def run_bounds(raw: DataFrame, ts: Column | None = None, every_seconds: int = 900) -> tuple[int, int]:
+    """(largest rows per run, largest number of time buckets spanned by a run) in one small
+    aggregation over the run and time columns; delivered copies count, so rows is an upper bound."""
+    t = parse_time_column("Datetime") if ts is None else ts
+    per_run = raw.select("run_id", t.alias("_t")).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi")
+    )
+    span = (F.unix_micros(F.col("hi").cast("timestamp")) - F.unix_micros(F.col("lo").cast("timestamp"))) / F.lit(
+        every_seconds * 1_000_000
+    )
+    r = per_run.agg(F.max("n").alias("n"), F.max(F.floor(span) + 2).alias("b")).first()
+    return int(r["n"] or 0), int(r["b"] or 0)
+
+
+def largest_run(df: DataFrame) -> int:
+    """Rows of the largest run (copies included), from one partial aggregation of ``run_id``."""
+    r = df.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n")).first()
+    return int(r["n"] or 0)
+
+
 def with_sample_time(raw: DataFrame, out: str = "ts") -> DataFrame:
     return raw.withColumn(out, parse_time_column("Datetime"))
 
 
-def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest(raw: DataFrame, largest_run: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split delivered raw rows into (valid, quarantine).
 
     Valid rows have a readable sample time; they are reduced to one row per (run_id, seq), get
@@ -66,7 +95,7 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     timed = with_sample_time(raw, "_ts")
     quarantine = timed.filter(F.col("_ts").isNull()).drop("_ts")
-    valid = distinct_by_run(timed.filter(F.col("_ts").isNotNull())).select(
+    valid = distinct_by_run(timed.filter(F.col("_ts").isNotNull()), largest_run=largest_run).select(
         "run_id",
         "scenario",
         "seq",
@@ -92,10 +121,18 @@ def missing_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def impute_mean(df: DataFrame, columns=SENSORS) -> DataFrame:
-    """Fill NULL sensor values with that sensor's mean over the same run; all-NULL stays NULL."""
-    run = Window.partitionBy("run_id")
-    return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(run)) for c in columns})
+def impute_mean(df: DataFrame, columns=SENSORS, largest_run: int | None = None) -> DataFrame:
+    """Fill NULL sensor values with that sensor's mean over the same run; all-NULL stays NULL.
+
+    Runs that fit one task use a window per run; otherwise per-run means come from a partial
+    aggregation and are joined back, where adaptive execution splits a huge run's partition.
+    """
+    if runs_fit_one_task(largest_run):
+        run = Window.partitionBy("run_id")
+        return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(run)) for c in columns})
+    means = df.groupBy("run_id").agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
+    joined = df.join(means, "run_id", "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in columns}).select(*df.columns)
 
 
 def convert_units(df: DataFrame) -> DataFrame:
@@ -148,35 +185,35 @@ def resample_mean(df: DataFrame, columns=SENSORS, ts: str = "ts", every: str = B
     return grid.join(means, ["run_id", "bucket_start"], "left").select("run_id", "bucket_start", *columns)
 
 
-def run_order(ts: str = "ts") -> Window:
-    """Rows of a run in sample-time order, delivery position breaking ties; rows without a time last."""
-    return Window.partitionBy("run_id").orderBy(F.col(ts).asc_nulls_last(), F.col("seq"))
+def along_runs(df: DataFrame, ts: str, largest_run: int | None, **steps) -> DataFrame:
+    """Sequence steps of :func:`faultlens.operators.ordered.along_groups` per run, rows in
+    sample-time order with the delivery position breaking ties and rows without a time last
+    (a missing-time flag leads the order)."""
+    staged = df.withColumn("_no_time", F.col(ts).isNull())
+    out = along_groups(staged, "run_id", ["_no_time", ts, "seq"], largest_group=largest_run, **steps)
+    return out.drop("_no_time")
 
 
-def _latch(set_cond: Column, reset_cond: Column, order: Window) -> Column:
-    event = F.when(set_cond, F.lit(1)).when(reset_cond, F.lit(0))
-    held = F.last(event, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.coalesce(held, F.lit(0))
-
-
-def control_latches(df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts") -> DataFrame:
+def control_latches(
+    df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts", largest_run: int | None = None
+) -> DataFrame:
     """Numeric cooling and heating latch states (0/1) per row, rebuilt per run in time order.
 
     Cooling sets when the room is above the cooling setpoint + band and resets below setpoint -
     band or when a value is missing; heating mirrors this around the heating setpoint. A value
-    exactly on a threshold holds the latch. Both latches start at 0.
+    exactly on a threshold holds the latch. Both latches start at 0. A latch is the last set or
+    reset event up to the row, carried forward along the run.
     """
     room, csp, hsp = F.col(ROOM), F.col(COOLING_SP), F.col(HEATING_SP)
     b = F.lit(band)
     missing_c = room.isNull() | csp.isNull()
     missing_h = room.isNull() | hsp.isNull()
-    order = run_order(ts)
-    return df.withColumns(
-        {
-            "Cooling_state": _latch(room > csp + b, (room < csp - b) | missing_c, order),
-            "Heating_state": _latch(room < hsp - b, (room > hsp + b) | missing_h, order),
-        }
-    )
+    events = {
+        "Cooling_state": F.when(room > csp + b, F.lit(1)).when((room < csp - b) | missing_c, F.lit(0)),
+        "Heating_state": F.when(room < hsp - b, F.lit(1)).when((room > hsp + b) | missing_h, F.lit(0)),
+    }
+    held = along_runs(df.drop(*[c for c in events if c in df.columns]), ts, largest_run, carry=events)
+    return held.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in events})
 
 
 def state_on_off(df: DataFrame, columns=("Cooling_state", "Heating_state")) -> DataFrame:
@@ -191,9 +228,11 @@ def state_on_off(df: DataFrame, columns=("Cooling_state", "Heating_state")) -> D
     return df.withColumns(exprs)
 
 
-def control_state(df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts") -> DataFrame:
+def control_state(
+    df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts", largest_run: int | None = None
+) -> DataFrame:
     """On/Off cooling and heating states per row (latches followed by the On/Off mapping)."""
-    return state_on_off(control_latches(df, band, ts))
+    return state_on_off(control_latches(df, band, ts, largest_run))
 
 
 # Operating modes by (cooling, heating) state; the setback forms apply at control mode 2.
@@ -219,44 +258,42 @@ def operational_mode(df: DataFrame, mode_col: str = CONTROL_MODE) -> DataFrame:
     return df.withColumn("Operational_mode", chain)
 
 
-def steady_flags(df: DataFrame, cutoff: float = 0.1, ts: str = "ts") -> DataFrame:
+def steady_flags(df: DataFrame, cutoff: float = 0.1, ts: str = "ts", largest_run: int | None = None) -> DataFrame:
     """Per-row command gradients and a ``steady``/``transient`` flag.
 
     Gradients are per row position, not per unit of time: interior rows use (next - previous) / 2,
     the first row second - first, the last row last - second-to-last; a one-row run gives NULL.
     ``transient`` when the largest absolute non-NULL gradient exceeds ``cutoff``.
     """
-    order = run_order(ts)
-    pos = F.row_number().over(order)
-    n = F.count(F.lit(1)).over(Window.partitionBy("run_id"))
-    staged = df.withColumns({"_pos": pos, "_n": n})
+    staged = along_runs(df, ts, largest_run, prev=tuple(COMMANDS), following=tuple(COMMANDS), edges=True)
+    first, last = F.col("_is_first"), F.col("_is_last")
     exprs = {}
     for cmd, out in zip(COMMANDS, SLOPE_NAMES):
-        c = F.col(cmd)
-        prev, nxt = F.lag(c).over(order), F.lead(c).over(order)
+        c, prev, nxt = F.col(cmd), F.col(f"prev_{cmd}"), F.col(f"next_{cmd}")
         exprs[out] = (
-            F.when(F.col("_n") < 2, F.lit(None).cast("double"))
-            .when(F.col("_pos") == 1, nxt - c)
-            .when(F.col("_pos") == F.col("_n"), c - prev)
+            F.when(first & last, F.lit(None).cast("double"))
+            .when(first, nxt - c)
+            .when(last, c - prev)
             .otherwise((nxt - prev) / F.lit(2.0))
         )
     staged = staged.withColumns(exprs)
     largest = F.greatest(*[F.abs(F.col(s)) for s in SLOPE_NAMES])
     flag = F.when(largest > F.lit(cutoff), F.lit("transient")).otherwise(F.lit("steady"))
-    return staged.withColumn("slope", flag).drop("_pos", "_n")
+    helper = ["_is_first", "_is_last"] + [f"{d}_{c}" for c in COMMANDS for d in ("prev", "next")]
+    return staged.withColumn("slope", flag).drop(*helper)
 
 
-def drop_transitions(df: DataFrame, ts: str = "Datetime") -> DataFrame:
+def drop_transitions(df: DataFrame, ts: str = "Datetime", largest_run: int | None = None) -> DataFrame:
     """Drop each row whose mode differs from that of the row just before it in its run.
 
     The first row of a run is kept; the comparison is with the preceding input row whether or
     not that row is kept, and a NULL mode equals nothing.
     """
-    order = run_order(ts)
-    first = F.row_number().over(order) == 1
-    same = F.col("Operational_mode") == F.lag("Operational_mode").over(order)
-    keep = first | F.coalesce(same, F.lit(False))
-    return df.withColumn("_keep", keep).filter(F.col("_keep")).drop("_keep")
+    mode = "Operational_mode"
+    staged = along_runs(df, ts, largest_run, prev=(mode,), edges=True)
+    same = F.col(mode) == F.col(f"prev_{mode}")
+    keep = F.col("_is_first") | F.coalesce(same, F.lit(False))
+    return staged.filter(keep).drop(f"prev_{mode}", "_is_first", "_is_last")
 
 
 def filter_operating(df: DataFrame, min_fan_power: float = 0.1) -> DataFrame:
@@ -285,26 +322,32 @@ def project_features(
     return df.select(*keys, *features, F.col(target).alias("label"))
 
 
-def prepare_raw(valid: DataFrame, cutoff: float = 0.1, every: str = BUCKET) -> DataFrame:
+def prepare_raw(
+    valid: DataFrame,
+    cutoff: float = 0.1,
+    every: str = BUCKET,
+    largest_run: int | None = None,
+    largest_span: int | None = None,
+) -> DataFrame:
     """Raw valid readings -> prepared telemetry with the layout of the prepared table.
 
     Steps per run: impute means; rebuild the latches in the raw degF band; resample to buckets
     (averaging the 0/1 latches); convert units; coil power; calendar parts; On/Off states; mode;
     slopes; then the three fault labels. ``seq`` numbers the buckets of a run from 0.
+    ``largest_run`` bounds the rows and ``largest_span`` the buckets of a run, when known.
     """
     from faultlens.operators.labels import with_labels
 
-    imputed = impute_mean(valid)
-    latched = control_latches(imputed, FAHRENHEIT_BAND)
+    imputed = impute_mean(valid, largest_run=largest_run)
+    latched = control_latches(imputed, FAHRENHEIT_BAND, largest_run=largest_run)
     numeric = list(SENSORS) + ["Cooling_state", "Heating_state"]
     resampled = resample_mean(latched, numeric, every=every)
     scenarios = valid.select("run_id", "scenario").distinct()
     series = resampled.join(scenarios, "run_id").withColumnRenamed("bucket_start", "Datetime")
-    buckets = Window.partitionBy("run_id").orderBy(F.col("Datetime").asc_nulls_last())
-    series = series.withColumn("seq", (F.row_number().over(buckets) - 1).cast("long"))
+    series = positions(series, ["run_id"], ["Datetime"], "seq", largest_group=largest_span)
     series = coil_power(convert_units(series))
     series = calendar_parts(series, "Datetime")
     series = state_on_off(series)
     series = operational_mode(series)
-    series = steady_flags(series, cutoff, "Datetime").drop(*SLOPE_NAMES)
+    series = steady_flags(series, cutoff, "Datetime", largest_run=largest_span).drop(*SLOPE_NAMES)
     return with_labels(series)

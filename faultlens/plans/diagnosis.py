@@ -46,8 +46,9 @@ def training_set(prepared: DataFrame, season: str, target: str = "label_diagnosi
     Transitions are dropped per run over all months first, then non-operating rows, then rows
     outside the season's months; both normal labels become ``Normal``; NULL labels are kept.
     """
-    rows = distinct_by_run(prepared)
-    rows = prepare.drop_transitions(rows)
+    bound = prepare.largest_run(prepared)
+    rows = distinct_by_run(prepared, largest_run=bound)
+    rows = prepare.drop_transitions(rows, largest_run=bound)
     rows = prepare.filter_operating(rows)
     rows = prepare.select_period(rows, SEASON_MONTHS[season])
     return rows.select("run_id", "seq", merge_normal(F.col(target)).alias("label"), *FEATURES)

@@ -40,7 +40,7 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest delivered raw readings, prepare them, then rank faults per season by weighted impact."""
-    prepared = prepare.prepare_raw(telemetry.ingested(spark, data_dir))
+    prepared = telemetry.prepared_from_raw(spark, data_dir)
     m = kpis.monthly_kpis(prepared, ranking.season_months()).persist()
     fir = impact.fault_impact_ratio(m, ranking.SEASONS)
     norm = impact.normalize_impact(fir)

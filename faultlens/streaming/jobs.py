@@ -138,7 +138,8 @@ def control_state_stream(spark: SparkSession, out: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("run_id").distinct()
         history = ingested_readings(spark, out).join(touched, "run_id", "left_semi")
-        states = prepare.control_state(history).select("run_id", "seq", "Cooling_state", "Heating_state")
+        bound = prepare.largest_run(history)
+        states = prepare.control_state(history, largest_run=bound).select("run_id", "seq", "Cooling_state", "Heating_state")
         write_batch(states, f"{out}/states", batch_id)
 
     query = (
