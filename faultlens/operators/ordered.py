@@ -1,14 +1,16 @@
-"""Running totals in a global order within groups, without putting a whole group in one task.
+"""Sequence steps in a global order within groups, without putting a whole group in one task.
 
 A window ``partitionBy(group).orderBy(...)`` sends each group to a single task; with few groups
-(19 features, a handful of bins, one dominant class) that task would hold a large share of the
+(19 features, a handful of classes) or one huge run, that task would hold a large share of the
 data. Here rows are instead range-partitioned on (group, order) into balanced slices; each slice
-computes local running totals, per-slice totals give each slice's offset within its group, and
-offset + local total is the group-wide running total. The offsets table has at most
-(number of slices + number of groups) rows, so it is broadcast.
+runs the same window steps locally, and a table of one row per slice (its first and last row,
+and what its last group carries out: running sums, last values, maxima) supplies what the rows
+at slice boundaries need from earlier or later slices. Only a slice's first group can continue
+from an earlier slice and only its last group into a later one, so that table is bounded by the
+number of slices and is broadcast.
 
 When the caller knows the largest group holds at most ``SINGLE_TASK_ROWS`` rows, one task per
-group sorts it comfortably and a plain window does the same work with fewer jobs.
+group sorts it comfortably and plain windows do the same work with fewer jobs.
 """
 
 from __future__ import annotations
@@ -39,31 +41,13 @@ def running_totals(
     ``groups`` in ``order``. ``order`` must make rows unique within a group.
 
     ``largest_group`` is the size of the largest group when known; up to ``SINGLE_TASK_ROWS`` a
-    window per group is used. Otherwise the sliced rows are persisted so that both the per-slice
-    totals and the final join see the same slice numbers, also when a lost block is recomputed.
+    window per group is used, otherwise balanced slices (see :func:`along_groups`).
     """
-    if largest_group is not None and largest_group <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({k: F.sum(v).over(w) for k, v in values.items()})
-    n = slices or _slice_count(df)
-    staged = df.withColumns({f"_v_{k}": v for k, v in values.items()})
-    sliced = staged.repartitionByRange(n, *[F.col(c) for c in groups + order]).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    local_w = (
-        Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = sliced.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(local_w) for k in values})
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
-    totals = local.groupBy("_slice", *groups).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
-    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_slice", *groups, *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values]
-    )
-    out = local.join(F.broadcast(offsets), ["_slice", *groups])
-    out = out.withColumns({k: F.col(f"_o_{k}") + F.col(f"_l_{k}") for k in values})
-    drop = ["_slice"] + [f"_{p}_{k}" for k in values for p in ("v", "l", "o")]
-    return out.drop(*drop)
+    if len(groups) == 1:
+        return along_groups(df, groups[0], order, running_sum=values, slices=slices, largest_group=largest_group)
+    staged = df.withColumn("_group", F.struct(*groups))
+    out = along_groups(staged, "_group", order, running_sum=values, slices=slices, largest_group=largest_group)
+    return out.drop("_group")
 
 
 def positions(
@@ -87,6 +71,7 @@ def along_groups(
     following: tuple[str, ...] = (),
     carry: dict[str, F.Column] | None = None,
     prior_max: dict[str, F.Column] | None = None,
+    running_sum: dict[str, F.Column] | None = None,
     edges: bool = False,
     slices: int | None = None,
     largest_group: int | None = None,
@@ -96,7 +81,8 @@ def along_groups(
     Adds ``prev_<c>`` / ``next_<c>`` (the neighbouring row's value, NULL at the group's ends),
     for every ``carry`` name the last non-NULL value of its expression up to and including the row,
     for every ``prior_max`` name the largest value of its expression over the group's earlier rows,
-    and with ``edges`` the booleans ``_is_first`` / ``_is_last``.
+    for every ``running_sum`` name the sum of its expression up to and including the row, and
+    with ``edges`` the booleans ``_is_first`` / ``_is_last``.
 
     Up to ``SINGLE_TASK_ROWS`` rows per group (when ``largest_group`` says so) these are plain
     windows. Otherwise rows are range-partitioned on (group, keys) into balanced slices, so one
@@ -108,6 +94,7 @@ def along_groups(
     """
     carry = carry or {}
     prior_max = prior_max or {}
+    running_sum = running_sum or {}
     if largest_group is not None and largest_group <= SINGLE_TASK_ROWS:
         w = Window.partitionBy(group).orderBy(*keys)
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -116,6 +103,7 @@ def along_groups(
         exprs.update({f"next_{c}": F.lead(c).over(w) for c in following})
         exprs.update({k: F.last(v, ignorenulls=True).over(upto) for k, v in carry.items()})
         exprs.update({k: F.max(v).over(before) for k, v in prior_max.items()})
+        exprs.update({k: F.sum(v).over(upto) for k, v in running_sum.items()})
         if edges:
             exprs["_is_first"] = F.lag(F.lit(1)).over(w).isNull()
             exprs["_is_last"] = F.lead(F.lit(1)).over(w).isNull()
@@ -124,6 +112,7 @@ def along_groups(
     n = slices or _slice_count(df)
     staged = df.withColumns({f"_ev_{k}": v for k, v in carry.items()})
     staged = staged.withColumns({f"_mv_{k}": v for k, v in prior_max.items()})
+    staged = staged.withColumns({f"_sv_{k}": v for k, v in running_sum.items()})
     sliced = staged.repartitionByRange(n, *[F.col(c) for c in [group, *keys]]).withColumn("_slice", F.spark_partition_id())
     w = Window.partitionBy("_slice", group).orderBy(*keys)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -133,6 +122,7 @@ def along_groups(
     local.update({f"_lc_{k}": F.last(f"_ev_{k}", ignorenulls=True).over(upto) for k in carry})
     local.update({f"_lm_{k}": F.max(f"_mv_{k}").over(before) for k in prior_max})
     local.update({f"_la_{k}": F.max(f"_mv_{k}").over(upto) for k in prior_max})
+    local.update({f"_ls_{k}": F.sum(f"_sv_{k}").over(upto) for k in running_sum})
     local["_lf"] = F.lag(F.lit(1)).over(w).isNull()
     local["_ll"] = F.lead(F.lit(1)).over(w).isNull()
     # persisted so the summary and the rows it is joined back to see the same slice numbers (a
@@ -149,6 +139,7 @@ def along_groups(
             *[F.col(c).alias(f"p_{c}") for c in prev],
             *[F.col(f"_lc_{k}").alias(f"c_{k}") for k in carry],
             *[F.col(f"_la_{k}").alias(f"m_{k}") for k in prior_max],
+            *[F.col(f"_ls_{k}").alias(f"s_{k}") for k in running_sum],
         )
     )
     summary = rows.groupBy("_slice").agg(first.alias("_f"), last.alias("_l"))
@@ -158,6 +149,7 @@ def along_groups(
         {
             **{f"_cum_{k}": F.last(F.col(f"_l.c_{k}"), ignorenulls=True).over(by_last_group) for k in carry},
             **{f"_cmx_{k}": F.max(F.col(f"_l.m_{k}")).over(by_last_group) for k in prior_max},
+            **{f"_csm_{k}": F.sum(F.col(f"_l.s_{k}")).over(by_last_group) for k in running_sum},
         }
     )
     pl = F.lag("_l").over(order)
@@ -176,6 +168,7 @@ def along_groups(
     fix_cols.update({f"_fn_{c}": F.when(same_next, nf[f"n_{c}"]) for c in following})
     fix_cols.update({f"_ci_{k}": F.when(same_prev, F.lag(f"_cum_{k}").over(order)) for k in carry})
     fix_cols.update({f"_mi_{k}": F.when(same_prev, F.lag(f"_cmx_{k}").over(order)) for k in prior_max})
+    fix_cols.update({f"_si_{k}": F.when(same_prev, F.lag(f"_csm_{k}").over(order)) for k in running_sum})
     fix = summary.select("_slice", *[v.alias(k) for k, v in fix_cols.items()])
 
     joined = rows.join(F.broadcast(fix), "_slice")
@@ -192,6 +185,16 @@ def along_groups(
             for k in prior_max
         }
     )
+    out.update(
+        {
+            # a sum over only NULL values stays NULL, as in a window
+            k: F.when(
+                F.col(f"_ls_{k}").isNotNull() | (in_first_group & F.col(f"_si_{k}").isNotNull()),
+                F.coalesce(F.col(f"_ls_{k}"), F.lit(0)) + F.coalesce(F.when(in_first_group, F.col(f"_si_{k}")), F.lit(0)),
+            )
+            for k in running_sum
+        }
+    )
     if edges:
         out["_is_first"] = F.col("_lf") & ~(slice_first & F.col("_hp"))
         out["_is_last"] = F.col("_ll") & ~(slice_last & F.col("_hn"))

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from faultlens.columns import SLOPE_NAMES
 from faultlens.operators import prepare, quality
-from faultlens.operators.ordered import along_groups
+from faultlens.operators.ordered import along_groups, positions
 from faultlens.sources import tables
 
-BIG = 10**9  # a bound that selects plain windows
+FITS = 1  # a largest-group bound that selects plain windows
+
+
+def _norm(x):
+    # means add values in a different order on the two paths
+    return round(x, 9) if isinstance(x, float) else x
 
 
 def rows_of(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted(tuple(_norm(x) for x in r) for r in df.select(*cols).collect())
 
 
 def test_along_groups_matches_windows_for_any_slice_count(spark):
@@ -33,14 +38,28 @@ def test_along_groups_matches_windows_for_any_slice_count(spark):
             ev = rnd.choice([None, None, None, 0, 1])
             data.append((g, s, t, v, ev))
     df = spark.createDataFrame(data, "g long, seq long, t long, v double, ev int").withColumn("tm", F.col("t").isNull())
-    steps = dict(prev=("v", "ev"), following=("v",), carry={"c": F.col("ev")}, prior_max={"m": F.col("v")}, edges=True)
-    cols = ["g", "seq", "prev_v", "prev_ev", "next_v", "c", "m", "_is_first", "_is_last"]
-    expected = rows_of(along_groups(df, "g", ["tm", "t", "seq"], largest_group=BIG, **steps), cols)
+    steps = dict(
+        prev=("v", "ev"),
+        following=("v",),
+        carry={"c": F.col("ev")},
+        prior_max={"m": F.col("v")},
+        running_sum={"s": F.col("ev")},
+        edges=True,
+    )
+    cols = ["g", "seq", "prev_v", "prev_ev", "next_v", "c", "m", "s", "_is_first", "_is_last"]
+    expected = rows_of(along_groups(df, "g", ["tm", "t", "seq"], largest_group=FITS, **steps), cols)
     for n in (2, 5, 16, 64):
         got = rows_of(along_groups(df, "g", ["tm", "t", "seq"], slices=n, **steps), cols)
         assert got == expected, n
 
 
+def test_positions_over_two_group_columns(spark):
+    data = [(a, b, k) for a in range(3) for b in range(2) for k in range(50 if (a, b) == (0, 0) else 4)]
+    df = spark.createDataFrame(data, "a int, b int, k int")
+    got = rows_of(positions(df, ["a", "b"], ["k"], "pos", slices=6), ["a", "b", "k", "pos"])
+    assert got == sorted((a, b, k, k) for a, b, k in data)
+
+
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
@@ -48,31 +67,31 @@ def folder(request, data_root):
 
 def test_raw_run_steps_sliced_equal_windows(spark, folder):
     valid, _ = prepare.ingest(tables.raw_readings(spark, folder))
-    imputed_w = prepare.impute_mean(valid, largest_run=BIG)
+    imputed_w = prepare.impute_mean(valid, largest_run=FITS)
     imputed_s = prepare.impute_mean(valid)
     assert rows_of(imputed_s, imputed_w.columns) == rows_of(imputed_w, imputed_w.columns)
     cols = ["run_id", "seq", "Cooling_state", "Heating_state"]
-    assert rows_of(prepare.control_latches(valid), cols) == rows_of(prepare.control_latches(valid, largest_run=BIG), cols)
+    assert rows_of(prepare.control_latches(valid), cols) == rows_of(prepare.control_latches(valid, largest_run=FITS), cols)
     cols = ["run_id", "seq", *SLOPE_NAMES, "slope"]
-    assert rows_of(prepare.steady_flags(valid), cols) == rows_of(prepare.steady_flags(valid, largest_run=BIG), cols)
+    assert rows_of(prepare.steady_flags(valid), cols) == rows_of(prepare.steady_flags(valid, largest_run=FITS), cols)
 
 
 def test_quality_report_sliced_equals_windows(spark, folder):
     raw = tables.raw_readings(spark, folder)
     a = quality.run_quality_report(raw)
-    b = quality.run_quality_report(raw, BIG)
+    b = quality.run_quality_report(raw, FITS)
     assert rows_of(a, a.columns) == rows_of(b, b.columns)
 
 
 def test_prepared_steps_sliced_equal_windows(spark, folder):
     prepared = prepare.distinct_by_run(tables.prepared_readings(spark, folder))
     cols = ["run_id", "seq"]
-    assert rows_of(prepare.drop_transitions(prepared), cols) == rows_of(prepare.drop_transitions(prepared, largest_run=BIG), cols)
+    assert rows_of(prepare.drop_transitions(prepared), cols) == rows_of(prepare.drop_transitions(prepared, largest_run=FITS), cols)
 
 
 def test_prepare_raw_sliced_equals_windows(spark, folder):
     valid, _ = prepare.ingest(tables.raw_readings(spark, folder))
     a = prepare.prepare_raw(valid)
-    b = prepare.prepare_raw(valid, largest_run=BIG, largest_span=BIG)
+    b = prepare.prepare_raw(valid, largest_run=FITS, largest_span=FITS)
     cols = ["run_id", "seq", "Datetime", "Cooling_state", "Heating_state", "slope", "Operational_mode", "label_diagnosis"]
     assert rows_of(a, cols) == rows_of(b, cols)
