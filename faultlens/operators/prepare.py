@@ -194,25 +194,74 @@ def along_runs(df: DataFrame, ts: str, largest_run: int | None, **steps) -> Data
     return out.drop("_no_time")
 
 
-def control_latches(
-    df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts", largest_run: int | None = None
-) -> DataFrame:
-    """Numeric cooling and heating latch states (0/1) per row, rebuilt per run in time order.
+def latch_events(band: float = FAHRENHEIT_BAND) -> dict[str, Column]:
+    """Per row, the event each latch sees: 1 (set), 0 (reset) or NULL (hold).
 
     Cooling sets when the room is above the cooling setpoint + band and resets below setpoint -
     band or when a value is missing; heating mirrors this around the heating setpoint. A value
-    exactly on a threshold holds the latch. Both latches start at 0. A latch is the last set or
-    reset event up to the row, carried forward along the run.
+    exactly on a threshold holds the latch.
     """
     room, csp, hsp = F.col(ROOM), F.col(COOLING_SP), F.col(HEATING_SP)
     b = F.lit(band)
     missing_c = room.isNull() | csp.isNull()
     missing_h = room.isNull() | hsp.isNull()
-    events = {
+    return {
         "Cooling_state": F.when(room > csp + b, F.lit(1)).when((room < csp - b) | missing_c, F.lit(0)),
         "Heating_state": F.when(room < hsp - b, F.lit(1)).when((room > hsp + b) | missing_h, F.lit(0)),
     }
-    held = along_runs(df.drop(*[c for c in events if c in df.columns]), ts, largest_run, carry=events)
+
+
+def run_key(ts: str = "ts") -> Column:
+    """A comparable key of a row's place in its run: missing time last, then time, then seq.
+
+    The missing-time flag leads, so a NULL time is only ever compared with another NULL time.
+    """
+    t = F.col(ts)
+    return F.struct(t.isNull().alias("no_time"), t.alias("t"), F.col("seq").alias("seq"))
+
+
+def latch_carry(df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts") -> DataFrame:
+    """Per run, both latch states (0/1) after its last row: the run's last set or reset event.
+
+    A partial aggregation per run, so it reads a run's rows without sorting them or putting the
+    run in one task.
+    """
+    key = run_key(ts)
+    events = latch_events(band)
+    return df.groupBy("run_id").agg(
+        *[F.coalesce(F.max_by(e, F.when(e.isNotNull(), key)), F.lit(0)).alias(c) for c, e in events.items()]
+    )
+
+
+def control_latches(
+    df: DataFrame,
+    band: float = FAHRENHEIT_BAND,
+    ts: str = "ts",
+    largest_run: int | None = None,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Numeric cooling and heating latch states (0/1) per row, rebuilt per run in time order.
+
+    A latch is the last set or reset event (:func:`latch_events`) up to the row, carried forward
+    along the run. Both latches start at 0, or, for runs listed in ``initial`` (run_id and both
+    states), at the states given there, as when a run's later rows are recomputed on their own.
+    """
+    events = latch_events(band)
+    base = df.drop(*[c for c in events if c in df.columns])
+    if initial is None:
+        held = along_runs(base, ts, largest_run, carry=events)
+    else:
+        seeds = initial.select(
+            "run_id",
+            *[F.col(c).cast("int").alias(f"_seed_{c}") for c in events],
+            F.lit(True).alias("_seed"),
+        )
+        rows = base.withColumn("_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+        seeded = {c: F.when(F.col("_seed"), F.col(f"_seed_{c}")).otherwise(e) for c, e in events.items()}
+        # seed rows sort first in their run: the order starts with "not a seed"
+        staged = rows.withColumns({"_real": ~F.col("_seed"), "_no_time": F.col(ts).isNull()})
+        held = along_groups(staged, "run_id", ["_real", "_no_time", ts, "seq"], carry=seeded, largest_group=largest_run)
+        held = held.filter(F.col("_real")).drop("_real", "_no_time", "_seed", *[f"_seed_{c}" for c in events])
     return held.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in events})
 
 

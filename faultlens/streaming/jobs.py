@@ -128,18 +128,24 @@ def stream_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_state_stream(spark: SparkSession, out: str) -> None:
-    """For each batch of new readings, recompute the latch states of the runs it touches.
+    """For each batch of new readings, restate the latch states of the rows they can change.
 
-    The states of a run depend on all its rows in time order, so a late row can change the
-    states of rows after it; recomputing touched runs from the ingested table restates them.
+    The states of a run depend on its rows in time order, so a new (possibly late) row can change
+    the states of the rows after it, never before. Per touched run, rows from the earliest new row
+    on are recomputed, starting from the latch states after the rows before it (one partial
+    aggregation over those rows); earlier rows keep the states written by earlier batches.
     """
     rows = _readings_stream(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("run_id").distinct()
-        history = ingested_readings(spark, out).join(touched, "run_id", "left_semi")
-        bound = prepare.largest_run(history)
-        states = prepare.control_state(history, largest_run=bound).select("run_id", "seq", "Cooling_state", "Heating_state")
+        starts = batch.groupBy("run_id").agg(F.min(prepare.run_key()).alias("_start"))
+        history = ingested_readings(spark, out).join(starts, "run_id")
+        later = prepare.run_key() >= F.col("_start")
+        tail = history.filter(later).drop("_start")
+        carry = prepare.latch_carry(history.filter(~later).drop("_start"))
+        bound = prepare.largest_run(tail)
+        latched = prepare.control_latches(tail, largest_run=bound, initial=carry)
+        states = prepare.state_on_off(latched).select("run_id", "seq", "Cooling_state", "Heating_state")
         write_batch(states, f"{out}/states", batch_id)
 
     query = (

@@ -71,3 +71,32 @@ def test_ingest_turns_nan_into_null_and_drops_repeats(spark):
     assert got[0]["RM_TEMP"] is None and got[1]["RM_TEMP"] == 2.0
     assert got[2]["ts"] == dt.datetime(2023, 1, 2, 0, 30)
     assert quarantine.count() == 0
+
+
+def sensor_row(run_id, seq, text, room, csp=75.0, hsp=68.0):
+    values = {"RM_TEMP": room, "RMCLGSPT": csp, "RMHTGSPT": hsp}
+    return (run_id, "FCU_FaultFree", seq, text, *[values.get(c) for c in SENSORS])
+
+
+def test_stream_control_state_restates_rows_after_a_late_row(spark):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = lambda m: f"2023-01-02 {m // 60:02d}:{m % 60:02d}:00"
+    # run 1: cooling sets at 15 min and holds; run 2: heating sets and resets
+    first = [sensor_row(1, s, at(15 * s), r) for s, r in enumerate([75.0, 77.0, 75.0, 75.5, 75.0, 77.0])]
+    first += [sensor_row(2, s, at(15 * s), r) for s, r in enumerate([66.0, 68.0, 70.0])]
+    append(spark, src, first)
+    jobs.ingest_stream(spark, src, out)
+    jobs.control_state_stream(spark, out)
+    # a late row of run 1 at 20 min resets cooling, so the rows at 30 to 60 min turn Off;
+    # run 2 gains a later row and run 3 is new
+    later = [sensor_row(1, 6, at(20), 73.0), sensor_row(2, 3, at(45), 66.5), sensor_row(3, 0, at(0), 80.0)]
+    append(spark, src, later)
+    jobs.ingest_stream(spark, src, out)
+    jobs.control_state_stream(spark, out)
+
+    streamed = jobs.latest(spark, f"{out}/states", ["run_id", "seq"])
+    batch = prepare.control_state(jobs.ingested_readings(spark, out)).select("run_id", "seq", "Cooling_state", "Heating_state")
+    assert collected(streamed) == collected(batch)
+    run1 = {r["seq"]: r["Cooling_state"] for r in streamed.filter("run_id = 1").collect()}
+    assert [run1[s] for s in (0, 1, 6, 2, 3, 4, 5)] == ["Off", "On", "Off", "Off", "Off", "Off", "On"]
