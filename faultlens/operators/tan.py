@@ -69,7 +69,7 @@ def stratified_split(labelled: DataFrame, share: float = 0.2, seed: int = 42, la
     return (
         numbered.join(F.broadcast(qdf), label)
         .withColumn("part", F.when(F.col("_pos") < F.col("_q"), F.lit("test")).otherwise(F.lit("train")))
-        .drop("_h", "_pos", "_q")
+        .select(*labelled.columns, "part")
     )
 
 

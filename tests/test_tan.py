@@ -173,6 +173,7 @@ def test_quotas_and_split(spark, train_df, rows):
     quotas = tan.largest_remainder_quotas({"a": 7, "b": 2, "c": 1}, 0.2)
     assert sum(quotas.values()) == 2 and quotas["c"] == 0
     split = tan.stratified_split(train_df.select("run_id", "seq", "label"), 0.2, 42)
+    assert split.columns == ["run_id", "seq", "label", "part"]
     counts = Counter((r["label"], r["part"]) for r in split.collect())
     assert sum(v for (_, p), v in counts.items() if p == "test") == math.ceil(0.2 * len(rows))
     again = tan.stratified_split(train_df.select("run_id", "seq", "label").repartition(5), 0.2, 42)
