@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 def local_session(
     cores: int = 8, shuffle_partitions: int = 8, app: str = "faultlens", checkpoint_dir: str | None = None
 ) -> SparkSession:
-    """A local session configured like the cluster one: UTC, AQE on, no UI.
+    """A local session configured like the cluster one: UTC, AQE on, RocksDB stream state, no UI.
 
     ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a static setting, so only when the session
     is first built); tests pass a fresh folder.
@@ -26,6 +26,13 @@ def local_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # stream key and aggregate state grows with the telemetry (late rows are never dropped),
+        # so it lives in the disk-backed state store with changelog checkpoints
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
