@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,5 +54,7 @@ def latest(spark: SparkSession, table: str, keys, schema: T.StructType | None =
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    order = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return df.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).drop("_r", "batch")
+    # the newest batch's row per key, by a partial aggregation rather than a sort of every key group
+    values = [c for c in df.columns if c not in keys and c != "batch"]
+    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return newest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns if c != "batch"])
