@@ -178,3 +178,18 @@ def test_impute_mean_per_run(spark):
     ]
     out = prepare.impute_mean(readings(spark, rows), columns=("RM_TEMP",))
     assert by_seq(out, "RM_TEMP") == [(70.0,), (72.0,), (74.0,), (None,)]
+
+
+def test_latches_resumed_from_carried_state_match_the_whole_run(spark):
+    # cooling sets, holds, resets and sets again; heating sets and is reset by a missing room value
+    rooms = [75.0, 76.5, 75.0, 73.9, 75.0, 76.2, 66.0, None, 67.5, 75.0]
+    rows = [dict(run_id=1, seq=i, ts=at(15 * i), RM_TEMP=r, RMCLGSPT=75.0, RMHTGSPT=68.0) for i, r in enumerate(rooms)]
+    rows += [dict(run_id=2, seq=i, ts=at(15 * i), RM_TEMP=r, RMCLGSPT=75.0, RMHTGSPT=68.0) for i, r in enumerate([66.0, 68.0])]
+    df = readings(spark, rows)
+    whole = by_seq(prepare.control_latches(df), "run_id", "seq", "Cooling_state", "Heating_state")
+    for cut in range(0, len(rooms) + 1):
+        head = df.filter((df.run_id == 1) & (df.seq < cut))
+        tail = df.filter((df.run_id == 2) | (df.seq >= cut))
+        carry = prepare.latch_carry(head)
+        resumed = by_seq(prepare.control_latches(tail, initial=carry), "run_id", "seq", "Cooling_state", "Heating_state")
+        assert resumed == [r for r in whole if r[0] == 2 or r[1] >= cut], cut
