@@ -77,6 +77,11 @@ class SeasonFit:
     def classes(self) -> list[str]:
         return [r["label"] for r in count_classes(self.rows).orderBy("class_no").collect()]
 
+    def release(self) -> None:
+        """Drop the season's cached rows once every result drawn from them is written or collected."""
+        self.split.unpersist()
+        self.rows.unpersist()
+
 
 def fit_season(
     spark: SparkSession,
@@ -373,14 +378,19 @@ def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> Dat
     out = None
     for season in seasons:
         fit = fit_season(spark, data_dir, season)
-        has_rows = fit.split.limit(1).count() > 0
-        for scheme in schemes:
-            if has_rows:
-                scored = classify(fit, train_model(spark, data_dir, fit, scheme), JOB_ON_UNSEEN)
-                part = report(scored, season, scheme, out_dir)
-            else:
-                part = _empty_report(spark, season, scheme)
-            out = part if out is None else out.unionByName(part)
+        try:
+            has_rows = fit.split.limit(1).count() > 0
+            for scheme in schemes:
+                if has_rows:
+                    scored = classify(fit, train_model(spark, data_dir, fit, scheme), JOB_ON_UNSEEN)
+                    metrics_row = report(scored, season, scheme, out_dir)
+                    # one row of rates: kept, so the season's cached rows can be dropped
+                    part = spark.createDataFrame(metrics_row.collect(), metrics_row.schema)
+                else:
+                    part = _empty_report(spark, season, scheme)
+                out = part if out is None else out.unionByName(part)
+        finally:
+            fit.release()
     return out
 
 

@@ -30,11 +30,14 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = [(f"{t}_{s}", f"{out}/{t}_{s}") for s in ranking.SEASONS for t in ("kpi", "fir", "fir_norm", "ranking")]
     for season in diagnosis.SEASONS:
         fit = diagnosis.fit_season(spark, data_dir, season)
-        if fit.split.limit(1).count() == 0:
-            continue
-        scored = diagnosis.classify(fit, diagnosis.train_model(spark, data_dir, fit, "ranked"), diagnosis.JOB_ON_UNSEEN)
-        diagnosis.report(scored, season, "ranked", out).collect()
-        entries.append((f"confusion_matrix_{season}_ranked", f"{out}/confusion_matrix_{season}_ranked"))
+        try:
+            if fit.split.limit(1).count() == 0:
+                continue
+            scored = diagnosis.classify(fit, diagnosis.train_model(spark, data_dir, fit, "ranked"), diagnosis.JOB_ON_UNSEEN)
+            diagnosis.report(scored, season, "ranked", out).collect()
+            entries.append((f"confusion_matrix_{season}_ranked", f"{out}/confusion_matrix_{season}_ranked"))
+        finally:
+            fit.release()
     return _manifest(spark, entries)
 
 
