@@ -217,7 +217,10 @@ def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def entropy_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy entropy cuts (up to 4 per feature) of the winter training set."""
     rows = diagnosis_training_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return discretize.cuts_frame(spark, discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE))
+    try:
+        return discretize.cuts_frame(spark, discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE))
+    finally:
+        rows.unpersist()
 
 
 def bin_by_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,9 +244,12 @@ def _selection_frame(spark: SparkSession, selected) -> DataFrame:
 def select_features_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 winter features whose entropy-cut bins carry the most label information."""
     rows = diagnosis_training_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
-    mi = discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
-    return _selection_frame(spark, discretize.top_features(mi, N_FEATURES))
+    try:
+        cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
+        mi = discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
+        return _selection_frame(spark, discretize.top_features(mi, N_FEATURES))
+    finally:
+        rows.unpersist()
 
 
 def select_features_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
