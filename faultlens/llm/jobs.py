@@ -6,10 +6,23 @@ says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.llm import decontaminate, mixing, near_duplicates, privacy, quality, toxicity
+from faultlens.llm import (
+    credentials,
+    decontaminate,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    privacy,
+    quality,
+    toxicity,
+    wordpiece,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +95,33 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document, whether it fails the fixed limits, and whether it is kept."""
     return quality.quality_verdicts(table(spark, data_dir, "documents"), keep=["doc_id"]).select("doc_id", "quality.*")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, from models that learn outside the held-out quarter."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs.select("doc_id", "text"), language.train(docs.where(~held_out(4, 2))), into="found")
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of each document.
+
+    ``vocabulary`` is a tokenizer file; by default ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    pieces = wordpiece.load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return wordpiece.count_tokens(docs, pieces).select("doc_id", "tokens.*")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and the licence sentences that it holds."""
+    return licenses.find_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+
+
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Real secrets in ``docs``, judged by a forest that learns from labelled ``findings``: one row per secret, not shown in full."""
+    words = credentials.everyday_words(docs)
+    judged = credentials.judge(credentials.candidates(docs, path="source"), credentials.train(findings, words), words)
+    return judged.where("score >= 0.5").select("doc_id", "number", credentials.hidden(F.col("secret")).alias("secret"), "score")
