@@ -96,15 +96,21 @@ def personal_spans(text: Column) -> Column:
 def _disclosing(near: DataFrame, docs: DataFrame, text: str, min_contexts: int, threshold: float) -> DataFrame:
     """(value, term) of the terms that disclose a value, from all places where values were found."""
     contexts = near.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
-    together = near.select("value", "context", F.explode(F.array_distinct("terms.value")).alias("term"))
-    together = together.groupBy("value", "term").agg(F.count_distinct("context").alias("n_both"))
-    pairs = written(together.where(F.col("n_both") >= min_contexts).join(contexts, "value"), "terms")
+    seen = near.select("key", "value", "context", F.explode(F.array_distinct("terms.value")).alias("term"))
+    together = seen.groupBy("value", "term").agg(F.count_distinct("context").alias("n_both")).where(F.col("n_both") >= min_contexts)
+    n = docs.count()
+
+    def disclosed(n_term: str) -> Column:
+        return F.log(n * F.col("n_both") / (F.col("n_value") * F.col(n_term))) / F.log(n / F.col("n_value")) >= threshold
+
+    # a term is in at least as many documents as have it near some value; that alone rules common words out
+    at_least = seen.groupBy("term").agg(F.count_distinct("key").alias("n_near"))
+    pairs = together.join(contexts, "value").where(F.col("n_value") < n).join(at_least, "term").where(disclosed("n_near"))
+    pairs = written(pairs, "terms")
     words = F.array_distinct(F.split(F.lower(F.col(text).cast("string")), r"[^\p{L}]+"))
     asked = pairs.select("term").distinct()
     spread = docs.select(F.explode(words).alias("term")).join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    n = docs.count()
-    disclosed = F.log(n * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.log(n / F.col("n_value"))
-    return pairs.join(spread, "term").where((disclosed >= threshold) & (F.col("n_value") < n)).select("value", "term")
+    return pairs.join(spread, "term").where(disclosed("n_term")).select("value", "term")
 
 
 def find_private(
