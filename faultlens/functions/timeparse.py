@@ -10,16 +10,13 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_time_column(name: str) -> Column:
-    """TIMESTAMP_NTZ of the text column ``name`` after trimming.
+    """TIMESTAMP_NTZ of the text column ``name`` after trimming white space.
 
     NULL when the text is not in one of the accepted layouts or names an impossible date or
     time (``2023-02-30``, hour 25); ``try_cast`` keeps this NULL instead of failing under ANSI.
     """
-    trimmed = F.trim(F.col(name))
-    return F.when(
-        trimmed.rlike(TIME_PATTERN),
-        F.expr(f"try_cast(regexp_replace(trim(`{name}`), 'T', ' ') AS TIMESTAMP_NTZ)"),
-    ).cast("timestamp_ntz")
+    trimmed = F.btrim(F.col(name), F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed.rlike(TIME_PATTERN), F.replace(trimmed, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
 
 
 def weekday_monday0(ts: Column) -> Column:

@@ -109,6 +109,9 @@ def entropy_cuts(
         per_feature[r["feature"]] = per_feature.get(r["feature"], 0) + r["n"]
     largest = max(per_feature.values(), default=0)
     classes = sorted({r["c"] for r in sizes})
+    if not classes:  # nothing to learn from: every feature stays in one bin
+        values.unpersist()
+        return {f: [] for f in features}
     sample = stride_sample(values, stride, largest).persist(StorageLevel.MEMORY_AND_DISK)
     candidates = None
     try:

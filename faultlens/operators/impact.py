@@ -19,13 +19,13 @@ def fault_impact_ratio(monthly: DataFrame, seasons, baseline: str = BASELINE_SCE
     """(fault - baseline) / baseline per KPI and season; the raw fault value when the baseline is 0.
 
     The air-quality ratio is negated so that less fresh air counts as harm. Fails when a season
-    has no baseline rows in its month.
+    has no baseline row; a baseline without readings in the month gives null ratios.
     """
     base = monthly.filter(F.col("scenario") == F.lit(baseline))
-    present = {r["season"] for r in base.filter(F.col("days") > 0).select("season").collect()}
+    present = {r["season"] for r in base.select("season").collect()}
     missing = [s for s in seasons if s not in present]
     if missing:
-        raise ValueError(f"baseline scenario {baseline} has no rows for season(s) {missing}")
+        raise ValueError(f"baseline scenario {baseline} has no row for season(s) {missing}")
     base = base.select("season", *[F.col(k).alias(f"b_{k}") for k in KPI_OF_CRITERION.values()])
     faults = monthly.filter(F.col("scenario") != F.lit(baseline))
     joined = faults.join(F.broadcast(base), "season", "left")
@@ -118,13 +118,15 @@ def sampled_weights(spark: SparkSession, seasons, n: int = 10_000, seed: int = 4
     return shares.groupBy("season").agg(*[F.avg(c).alias(c) for c in CRITERIA])
 
 
-def rank_faults(scores: DataFrame, normal_score: float = NORMAL_SCORE) -> DataFrame:
+def rank_faults(scores: DataFrame, normal_score: float = NORMAL_SCORE, seasons: DataFrame | None = None) -> DataFrame:
     """Add the class ``Normal`` at score 100 to each season and rank by score, largest first.
 
+    ``seasons`` names the seasons to rank (default: those of the scores), so that one without any
+    fault scenario still ranks ``Normal``.
     rank = 1 + number of rows of the season with a strictly larger score; ties share it; a NULL
     score has a NULL rank.
     """
-    seasons = scores.select("season").distinct()
+    seasons = (scores if seasons is None else seasons).select("season").distinct()
     normal = seasons.select("season", F.lit(NORMAL).alias("label"), F.lit(normal_score).alias("score"))
     rows = scores.select("season", F.col("scenario").alias("label"), "score").unionByName(normal)
     order = Window.partitionBy("season").orderBy(F.desc_nulls_last("score"))

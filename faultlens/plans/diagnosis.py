@@ -23,7 +23,7 @@ from faultlens.functions.rules import merge_normal
 from faultlens.operators import discretize, metrics, prepare, tan
 from faultlens.operators.labels import class_counts as count_classes
 from faultlens.operators.prepare import distinct_by_run
-from faultlens.session import job_dir
+from faultlens.session import source_dir
 from faultlens.sources import tables
 from faultlens.sources.results import write_csv
 
@@ -376,11 +376,11 @@ def class_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the winter ranked-cost run; writes its confusion matrix."""
-    return report(_winter_scored(spark, data_dir), "winter", "ranked", job_dir(spark, "diagnosis"))
+    return report(_winter_scored(spark, data_dir), "winter", "ranked", source_dir(spark, "diagnosis", data_dir))
 
 
 def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> DataFrame:
-    out_dir = job_dir(spark, "diagnosis")
+    out_dir = source_dir(spark, "diagnosis", data_dir)
     out = None
     for season in seasons:
         fit = fit_season(spark, data_dir, season)

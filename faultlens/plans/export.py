@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.operators import impact, kpis, prepare
+from faultlens.columns import SENSORS
+from faultlens.operators import impact, kpis
 from faultlens.plans import diagnosis, ranking, telemetry
-from faultlens.session import job_dir
+from faultlens.session import source_dir
 
 
 def _manifest(spark: SparkSession, entries: list[tuple[str, str]]) -> DataFrame:
@@ -24,7 +25,7 @@ def _manifest(spark: SparkSession, entries: list[tuple[str, str]]) -> DataFrame:
 
 def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write KPI, impact, normalised impact, ranking and confusion tables as headed CSV folders."""
-    out = job_dir(spark, "export")
+    out = source_dir(spark, "export", data_dir)
     m, fir, norm = ranking.impact_tables(spark, data_dir)
     ranking.rank_and_write(m, fir, norm, ranking.explicit_weights(spark, data_dir), out)
     entries = [(f"{t}_{s}", f"{out}/{t}_{s}") for s in ranking.SEASONS for t in ("kpi", "fir", "fir_norm", "ranking")]
@@ -43,8 +44,9 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest delivered raw readings, prepare them, then rank faults per season by weighted impact."""
-    prepared = telemetry.prepared_from_raw(spark, data_dir)
+    # resampling adds empty buckets to a run's gaps; one of them would void its whole day's comfort
+    prepared = telemetry.prepared_from_raw(spark, data_dir).where(F.coalesce(*SENSORS).isNotNull())
     m = kpis.monthly_kpis(prepared, ranking.season_months()).persist()
     fir = impact.fault_impact_ratio(m, ranking.SEASONS)
     norm = impact.normalize_impact(fir)
-    return ranking.rank_and_write(m, fir, norm, ranking.explicit_weights(spark, data_dir), job_dir(spark, "raw_ranking"))
+    return ranking.rank_and_write(m, fir, norm, ranking.explicit_weights(spark, data_dir), source_dir(spark, "raw_ranking", data_dir))

@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.columns import CRITERIA, KPI_MONTH, KPIS
+from faultlens.columns import BASELINE_SCENARIO, CRITERIA, KPI_MONTH, KPIS
 from faultlens.operators import impact, kpis
-from faultlens.session import job_dir
+from faultlens.session import source_dir
 from faultlens.sources import tables
 from faultlens.sources.results import write_csv
 
@@ -33,6 +33,14 @@ def monthly(spark: SparkSession, data_dir: str, seasons=SEASONS) -> DataFrame:
     return kpis.monthly_kpis(prepared, season_months(seasons)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def require_baseline_days(m: DataFrame, seasons=SEASONS) -> None:
+    """Fail if a season's fault-free baseline has no readings in its month: nothing could be ranked against it."""
+    days = m.filter((F.col("scenario") == F.lit(BASELINE_SCENARIO)) & (F.col("days") > 0))
+    missing = set(seasons) - {r["season"] for r in days.select("season").collect()}
+    if missing:
+        raise ValueError(f"baseline scenario {BASELINE_SCENARIO} has no readings in the month of {sorted(missing)}")
+
+
 def impact_tables(spark: SparkSession, data_dir: str, seasons=SEASONS):
     """(monthly KPIs, impact ratios, normalised impact) for the given seasons."""
     m = monthly(spark, data_dir, seasons)
@@ -41,8 +49,8 @@ def impact_tables(spark: SparkSession, data_dir: str, seasons=SEASONS):
     return m, fir, norm
 
 
-def rank(scores: DataFrame) -> DataFrame:
-    return impact.rank_weights(impact.rank_faults(scores)).select(*RANKING_COLUMNS)
+def rank(scores: DataFrame, seasons: DataFrame) -> DataFrame:
+    return impact.rank_weights(impact.rank_faults(scores, seasons=seasons)).select(*RANKING_COLUMNS)
 
 
 def explicit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +59,8 @@ def explicit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_and_write(m: DataFrame, fir: DataFrame, norm: DataFrame, weights: DataFrame, out_dir: str, write_impact: bool = True) -> DataFrame:
     """Score, rank and write the season tables (KPI, impact, normalised impact, ranking) as CSV."""
-    ranking = rank(impact.weighted_score(norm, weights)).persist(StorageLevel.MEMORY_AND_DISK)
+    require_baseline_days(m)
+    ranking = rank(impact.weighted_score(norm, weights), m).persist(StorageLevel.MEMORY_AND_DISK)
     for season in sorted({r["season"] for r in ranking.select("season").distinct().collect()}):
         only = F.col("season") == F.lit(season)
         if write_impact:
@@ -68,14 +77,14 @@ def rank_and_write(m: DataFrame, fir: DataFrame, norm: DataFrame, weights: DataF
 def fault_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking job with each season's explicit criterion weights; writes its tables as CSV."""
     m, fir, norm = impact_tables(spark, data_dir)
-    return rank_and_write(m, fir, norm, explicit_weights(spark, data_dir), job_dir(spark, "ranking"))
+    return rank_and_write(m, fir, norm, explicit_weights(spark, data_dir), source_dir(spark, "ranking", data_dir))
 
 
 def fault_impact_ranking_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking job weighted by the mean of 10,000 seeded flat-Dirichlet weight vectors."""
     m, fir, norm = impact_tables(spark, data_dir)
     w = impact.sampled_weights(spark, SEASONS)
-    return rank_and_write(m, fir, norm, w, job_dir(spark, "ranking_sampled"), write_impact=False)
+    return rank_and_write(m, fir, norm, w, source_dir(spark, "ranking_sampled", data_dir), write_impact=False)
 
 
 def _one_season(df: DataFrame, season: str = "winter") -> DataFrame:
@@ -138,21 +147,22 @@ def weighted_score_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """January ranking of fault scenarios by weighted score, Normal fixed at 100."""
-    _, _, norm = impact_tables(spark, data_dir, ("winter",))
+    m, _, norm = impact_tables(spark, data_dir, ("winter",))
     scores = impact.weighted_score(norm, explicit_weights(spark, data_dir))
-    return _one_season(impact.rank_faults(scores)).select("label", "score", "rank")
+    return _one_season(impact.rank_faults(scores, seasons=m)).select("label", "score", "rank")
 
 
 def rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """January ranking with class weights (m - rank + 1)^2 normalised."""
-    _, _, norm = impact_tables(spark, data_dir, ("winter",))
+    m, _, norm = impact_tables(spark, data_dir, ("winter",))
     scores = impact.weighted_score(norm, explicit_weights(spark, data_dir))
-    return _one_season(rank(scores)).select("label", "score", "rank", "exp_weight")
+    return _one_season(rank(scores, m)).select("label", "score", "rank", "exp_weight")
 
 
 def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly computed ranking against the saved one, per season and class."""
-    new = fault_impact_ranking(spark, data_dir)
+    m, _, norm = impact_tables(spark, data_dir)
+    new = rank(impact.weighted_score(norm, explicit_weights(spark, data_dir)), m)
     return impact.compare_rankings(new, tables.saved_rankings(spark, data_dir))
 
 

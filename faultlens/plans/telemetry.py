@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faultlens.columns import CONVERTED, SENSORS, SLOPE_NAMES
 from faultlens.operators import labels, prepare, quality
 from faultlens.operators.prepare import distinct_by_run
-from faultlens.session import job_dir
+from faultlens.session import source_dir
 from faultlens.sources import tables
 
 INGEST_COLUMNS = ("run_id", "scenario", "seq", "ts", *SENSORS)
@@ -39,7 +39,7 @@ def _ingested_with_bound(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def raw_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid distinct raw rows written as a Parquet table; unreadable times written to quarantine."""
     valid, quarantine = prepare.ingest(tables.raw_readings(spark, data_dir))
-    out = job_dir(spark, "ingest")
+    out = source_dir(spark, "ingest", data_dir)
     valid.write.mode("overwrite").parquet(f"{out}/readings")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/readings").select(*INGEST_COLUMNS)

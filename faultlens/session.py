@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,7 +61,6 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir`` when it is unset."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/faultlens/_lineage")
+def source_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of one job's output for one source, so that results of several sources live side by side."""
+    return job_dir(spark, f"{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}")

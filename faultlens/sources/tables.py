@@ -88,8 +88,3 @@ def saved_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def criterion_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit criterion weights per season for impact scoring."""
     return _read(spark, data_dir, "criterion_weights", WEIGHTS_SCHEMA)
-
-
-def distinct_rows(df: DataFrame, keys=("run_id", "seq")) -> DataFrame:
-    """One row per key; rows sharing the key are exact copies, so any copy may be kept."""
-    return df.dropDuplicates(list(keys))

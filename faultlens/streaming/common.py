@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultlens.session import job_dir
+from faultlens.session import source_dir
+
+#: Spark skips files dated more than this before the newest one it has seen; its default of a week
+#: would silently lose files that arrive late with their old date.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -17,7 +20,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     A table stored as a single Parquet file is streamed from its folder with a name filter.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,8 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output and checkpoint folder of a streaming job for one source, so a restarted
     job resumes from its saved progress."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return job_dir(spark, f"stream/{job}/{tag}")
+    return source_dir(spark, f"stream/{job}", source)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:

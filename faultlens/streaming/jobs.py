@@ -11,7 +11,7 @@ from faultlens.functions.timeparse import parse_time_column
 from faultlens.operators import prepare
 from faultlens.operators.kpis import STEPS_PER_HOUR
 from faultlens.sources.tables import PREPARED_SCHEMA, RAW_SCHEMA
-from faultlens.streaming.common import latest, run_to_end, stream_dir, stream_table, write_batch
+from faultlens.streaming.common import MAX_FILE_AGE, latest, run_to_end, stream_dir, stream_table, write_batch
 
 INGEST_COLUMNS = ("run_id", "scenario", "seq", "ts", *SENSORS)
 
@@ -57,7 +57,7 @@ def raw_telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _readings_stream(spark: SparkSession, out: str) -> DataFrame:
     schema = spark.read.parquet(f"{out}/readings").schema
-    return spark.readStream.schema(schema).parquet(f"{out}/readings")
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(f"{out}/readings")
 
 
 def daily_energy_stream(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> None:
