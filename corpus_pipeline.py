@@ -2,7 +2,7 @@
 
 Documents that are toxic, near copies of another or contaminated by a benchmark leave; personal data
 is replaced in the rest; then the sources are mixed to their target weights. Every stage reads what
-the one before it wrote, so a failed run can resume from the last written stage.
+the one before it wrote, so a lost executor never sends the work back by more than one stage.
 """
 
 from __future__ import annotations
