@@ -37,26 +37,16 @@ def fitting_values(df: DataFrame, features, label: str = "label") -> DataFrame:
     return lv.filter(F.col(label).isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def largest_group(df: DataFrame, groups) -> int:
-    """Rows of the largest group (one small aggregation; the result has one row per group)."""
-    r = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
-    return int(r["m"] or 0)
-
-
-def stride_sample(values: DataFrame, stride: int = 10, largest: int | None = None) -> DataFrame:
+def stride_sample(values: DataFrame, stride: int = 10) -> DataFrame:
     """Rows at positions 0, s, 2s, ... of each feature's values sorted by (value, run_id, seq)."""
-    largest = largest_group(values, ["feature"]) if largest is None else largest
-    numbered = positions(values, ["feature"], ["value", "run_id", "seq"], "pos", largest_group=largest)
+    numbered = positions(values, ["feature"], ["value", "run_id", "seq"], "pos")
     return numbered.filter(F.col("pos") % F.lit(stride) == 0).drop("pos")
 
 
-def split_candidates(sample: DataFrame, largest: int | None = None) -> DataFrame:
-    """Midpoints of adjacent distinct sampled values per feature: (feature, below, cut).
-
-    ``largest`` bounds the rows of a feature's sample when known (it bounds its distinct values).
-    """
+def split_candidates(sample: DataFrame) -> DataFrame:
+    """Midpoints of adjacent distinct sampled values per feature: (feature, below, cut)."""
     distinct = sample.select("feature", "value").distinct()
-    numbered = positions(distinct, ["feature"], ["value"], "vpos", largest_group=largest)
+    numbered = positions(distinct, ["feature"], ["value"], "vpos")
     lo = numbered.select("feature", F.col("value").alias("below"), F.col("vpos"))
     hi = numbered.select("feature", F.col("value").alias("above"), (F.col("vpos") - 1).alias("vpos"))
     return lo.join(hi, ["feature", "vpos"]).select(
@@ -101,21 +91,13 @@ def entropy_cuts(
     one scan of the persisted candidates and a per-feature minimum; only the chosen cuts, with
     their arrays, travel to the driver.
     """
-    values = fitting_values(train, features, label).persist(StorageLevel.MEMORY_AND_DISK)
-    # one small scan gives both the largest feature (to plan the ordering) and the class list
-    sizes = values.groupBy("feature", F.col(label).alias("c")).agg(F.count(F.lit(1)).alias("n")).collect()
-    per_feature: dict[str, int] = {}
-    for r in sizes:
-        per_feature[r["feature"]] = per_feature.get(r["feature"], 0) + r["n"]
-    largest = max(per_feature.values(), default=0)
-    classes = sorted({r["c"] for r in sizes})
+    classes = sorted(r[0] for r in train.select(label).where(F.col(label).isNotNull()).distinct().collect())
     if not classes:  # nothing to learn from: every feature stays in one bin
-        values.unpersist()
         return {f: [] for f in features}
-    sample = stride_sample(values, stride, largest).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = stride_sample(fitting_values(train, features, label), stride).persist(StorageLevel.MEMORY_AND_DISK)
     candidates = None
     try:
-        candidates, totals = _prefix_candidates(sample, classes, label, largest // stride + 1)
+        candidates, totals = _prefix_candidates(sample, classes, label)
         candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
         chosen: dict[str, list[tuple[float, list[float]]]] = {f: [] for f in features}
         for _ in range(max(0, n_bins_max - 1)):
@@ -128,11 +110,10 @@ def entropy_cuts(
         if candidates is not None:
             candidates.unpersist()
         sample.unpersist()
-        values.unpersist()
     return {f: [c for c, _ in cs] for f, cs in chosen.items()}
 
 
-def _prefix_candidates(sample: DataFrame, classes: list[str], label: str, largest: int):
+def _prefix_candidates(sample: DataFrame, classes: list[str], label: str):
     """(candidates, totals): candidates (feature, cut, cum) with ``cum`` the prefix class counts
     at the value below the cut; totals maps each feature to its whole-sample class counts."""
     k = len(classes)
@@ -141,7 +122,7 @@ def _prefix_candidates(sample: DataFrame, classes: list[str], label: str, larges
     )
     sums = {f"_c{i}": F.col(f"_m{i}") for i in range(k)}
     sums["_vpos"] = F.lit(1).cast("long")
-    cum = running_totals(per_value, ["feature"], ["value"], sums, largest_group=largest).select(
+    cum = running_totals(per_value, ["feature"], ["value"], sums).select(
         "feature", "value", "_vpos", F.array(*[F.col(f"_c{i}") for i in range(k)]).alias("cum")
     )
     lo = cum.select("feature", F.col("value").alias("below"), "_vpos", "cum")
@@ -218,10 +199,9 @@ def bin_by_cuts(df: DataFrame, cuts: dict[str, list[float]], features) -> DataFr
     for f in features:
         cs = sorted(float(c) for c in cuts.get(f, []))
         v = F.col(f).cast("double")
-        arr = F.array(*[F.lit(c) for c in cs]) if cs else F.array().cast("array<double>")
-        exprs[f] = (
-            F.when(v.isNull() | F.isnan(v), F.lit(len(cs) + 2)).otherwise(bin_of(v, arr)).cast("int")
-        )
+        # plain comparisons, which Spark compiles, unlike a filtered array
+        bin_ = sum(((v >= F.lit(c)).cast("int") for c in cs), F.lit(1))
+        exprs[f] = F.when(v.isNull() | F.isnan(v), F.lit(len(cs) + 2)).otherwise(bin_).cast("int")
     return df.withColumns(exprs)
 
 

@@ -19,6 +19,8 @@ COMFORT_BAND = 5.0 / 9.0
 COMFORT_FIRST_HOUR = 6
 COMFORT_LAST_HOUR = 18
 MIN_DISCHARGE_FLOW = 10.0
+# The values that the daily figures are computed from.
+READ = ("P_heating", "P_cooling", "FCU_WAT", "RM_TEMP", "RMHTGSPT", "RMCLGSPT", "FCU_DA_CFM", "FCU_OA_CFM")
 
 
 def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, months=None) -> DataFrame:
@@ -35,7 +37,7 @@ def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, mont
     timed = prepared.filter(F.col("Datetime").isNotNull())
     if months is not None:
         timed = timed.filter(F.month("Datetime").isin([int(m) for m in months]))
-    rows = distinct_by_run(timed)
+    rows = distinct_by_run(timed.select("run_id", "seq", "scenario", "Datetime", *READ))
     hour = F.hour("Datetime")
     in_hours = hour.between(COMFORT_FIRST_HOUR, COMFORT_LAST_HOUR)
     room, hsp, csp = F.col("RM_TEMP"), F.col("RMHTGSPT"), F.col("RMCLGSPT")

@@ -1,27 +1,23 @@
-"""Sequence steps in a global order within groups, without putting a whole group in one task.
-
-A window ``partitionBy(group).orderBy(...)`` sends each group to a single task; with few groups
-(19 features, a handful of classes) or one huge run, that task would hold a large share of the
-data. Here rows are instead range-partitioned on (group, order) into balanced slices; each slice
-runs the same window steps locally, and a table of one row per slice (its first and last row,
-and what its last group carries out: running sums, last values, maxima) supplies what the rows
-at slice boundaries need from earlier or later slices. Only a slice's first group can continue
-from an earlier slice and only its last group into a later one, so that table is bounded by the
-number of slices and is broadcast.
-
-When the caller knows the largest group holds at most ``SINGLE_TASK_ROWS`` rows, one task per
-group sorts it comfortably and plain windows do the same work with fewer jobs.
+"""Sequence steps in order within groups: neighbours, carried values, running sums and maxima.
+
+:func:`within_groups` is for groups that are small by nature, such as the runs of a telemetry table,
+which last a month at most: one window per group.
+
+:func:`along_groups` is for a few groups that each hold a large share of the data (19 features, a
+handful of classes). One window per group would put each of them in a single task. Rows are instead
+range-partitioned on (group, order) into balanced slices; each slice runs the same window steps
+locally, and a table of one row per slice (its first and last row, and what its last group carries
+out: running sums, last values, maxima) supplies what the rows at slice boundaries need from earlier
+or later slices. Only a slice's first group can continue from an earlier slice and only its last
+group into a later one, so that table is bounded by the number of slices.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Largest group sorted by one task before the sliced plan is used instead.
-SINGLE_TASK_ROWS = 2_000_000
+from faultlens.session import collected, written
 
 
 def _slice_count(df: DataFrame) -> int:
@@ -30,40 +26,23 @@ def _slice_count(df: DataFrame) -> int:
 
 
 def running_totals(
-    df: DataFrame,
-    groups: list[str],
-    order: list[str],
-    values: dict[str, F.Column],
-    slices: int | None = None,
-    largest_group: int | None = None,
+    df: DataFrame, groups: list[str], order: list[str], values: dict[str, F.Column], slices: int | None = None
 ) -> DataFrame:
     """Adds, for every name in ``values``, the inclusive running sum of that expression within
-    ``groups`` in ``order``. ``order`` must make rows unique within a group.
-
-    ``largest_group`` is the size of the largest group when known; up to ``SINGLE_TASK_ROWS`` a
-    window per group is used, otherwise balanced slices (see :func:`along_groups`).
-    """
+    ``groups`` in ``order``, over balanced slices. ``order`` must make rows unique within a group."""
     if len(groups) == 1:
-        return along_groups(df, groups[0], order, running_sum=values, slices=slices, largest_group=largest_group)
+        return along_groups(df, groups[0], order, running_sum=values, slices=slices)
     staged = df.withColumn("_group", F.struct(*groups))
-    out = along_groups(staged, "_group", order, running_sum=values, slices=slices, largest_group=largest_group)
-    return out.drop("_group")
+    return along_groups(staged, "_group", order, running_sum=values, slices=slices).drop("_group")
 
 
-def positions(
-    df: DataFrame,
-    groups: list[str],
-    order: list[str],
-    name: str = "pos",
-    slices: int | None = None,
-    largest_group: int | None = None,
-) -> DataFrame:
+def positions(df: DataFrame, groups: list[str], order: list[str], name: str = "pos", slices: int | None = None) -> DataFrame:
     """0-based position of each row within its group in ``order`` (unique within a group)."""
-    out = running_totals(df, groups, order, {name: F.lit(1).cast("long")}, slices, largest_group)
+    out = running_totals(df, groups, order, {name: F.lit(1).cast("long")}, slices)
     return out.withColumn(name, F.col(name) - F.lit(1))
 
 
-def along_groups(
+def within_groups(
     df: DataFrame,
     group: str,
     keys: list[str],
@@ -73,8 +52,6 @@ def along_groups(
     prior_max: dict[str, F.Column] | None = None,
     running_sum: dict[str, F.Column] | None = None,
     edges: bool = False,
-    slices: int | None = None,
-    largest_group: int | None = None,
 ) -> DataFrame:
     """Sequence steps within each ``group`` ordered by ``keys`` (ascending, unique within a group).
 
@@ -82,33 +59,43 @@ def along_groups(
     for every ``carry`` name the last non-NULL value of its expression up to and including the row,
     for every ``prior_max`` name the largest value of its expression over the group's earlier rows,
     for every ``running_sum`` name the sum of its expression up to and including the row, and
-    with ``edges`` the booleans ``_is_first`` / ``_is_last``.
-
-    Up to ``SINGLE_TASK_ROWS`` rows per group (when ``largest_group`` says so) these are plain
-    windows. Otherwise rows are range-partitioned on (group, keys) into balanced slices, so one
-    huge group spreads over many tasks; each slice does the same windows locally, and a table of
-    one row per slice (its first and last row, the carried values leaving it) supplies what the
-    rows at slice boundaries need from the neighbouring slices. That table is bounded by the
-    number of slices, so it is broadcast. The window after the range exchange adds one hash
-    exchange on (slice, group): Spark cannot tell that the slice number is the range partition.
+    with ``edges`` the booleans ``_is_first`` / ``_is_last``. A group must fit one task.
+    """
+    w = Window.partitionBy(group).orderBy(*keys)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    exprs = {f"prev_{c}": F.lag(c).over(w) for c in prev}
+    exprs.update({f"next_{c}": F.lead(c).over(w) for c in following})
+    exprs.update({k: F.last(v, ignorenulls=True).over(upto) for k, v in (carry or {}).items()})
+    exprs.update({k: F.max(v).over(before) for k, v in (prior_max or {}).items()})
+    exprs.update({k: F.sum(v).over(upto) for k, v in (running_sum or {}).items()})
+    if edges:
+        exprs["_is_first"] = F.lag(F.lit(1)).over(w).isNull()
+        exprs["_is_last"] = F.lead(F.lit(1)).over(w).isNull()
+    return df.withColumns(exprs)
+
+
+def along_groups(
+    df: DataFrame,
+    group: str,
+    keys: list[str],
+    prev: tuple[str, ...] = (),
+    following: tuple[str, ...] = (),
+    carry: dict[str, F.Column] | None = None,
+    prior_max: dict[str, F.Column] | None = None,
+    running_sum: dict[str, F.Column] | None = None,
+    edges: bool = False,
+    slices: int | None = None,
+) -> DataFrame:
+    """The columns of :func:`within_groups` for groups of any size, over balanced slices.
+
+    There are as many slices as shuffle partitions unless ``slices`` says otherwise. The window after
+    the range exchange adds one hash exchange on (slice, group): Spark cannot tell that the slice
+    number is the range partition.
     """
     carry = carry or {}
     prior_max = prior_max or {}
     running_sum = running_sum or {}
-    if largest_group is not None and largest_group <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(group).orderBy(*keys)
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        exprs = {f"prev_{c}": F.lag(c).over(w) for c in prev}
-        exprs.update({f"next_{c}": F.lead(c).over(w) for c in following})
-        exprs.update({k: F.last(v, ignorenulls=True).over(upto) for k, v in carry.items()})
-        exprs.update({k: F.max(v).over(before) for k, v in prior_max.items()})
-        exprs.update({k: F.sum(v).over(upto) for k, v in running_sum.items()})
-        if edges:
-            exprs["_is_first"] = F.lag(F.lit(1)).over(w).isNull()
-            exprs["_is_last"] = F.lead(F.lit(1)).over(w).isNull()
-        return df.withColumns(exprs)
-
     n = slices or _slice_count(df)
     staged = df.withColumns({f"_ev_{k}": v for k, v in carry.items()})
     staged = staged.withColumns({f"_mv_{k}": v for k, v in prior_max.items()})
@@ -125,9 +112,8 @@ def along_groups(
     local.update({f"_ls_{k}": F.sum(f"_sv_{k}").over(upto) for k in running_sum})
     local["_lf"] = F.lag(F.lit(1)).over(w).isNull()
     local["_ll"] = F.lead(F.lit(1)).over(w).isNull()
-    # persisted so the summary and the rows it is joined back to see the same slice numbers (a
-    # recomputed block reads the same range shuffle, so it keeps them too)
-    rows = sliced.withColumns(local).persist(StorageLevel.MEMORY_AND_DISK)
+    # written, so that the summary and the rows it is joined back to see the same slice numbers
+    rows = written(sliced.withColumns(local), "slices")
 
     # one row per non-empty slice: its first row (with what a preceding slice's last row needs as
     # "next") and its last row (with what the following slice needs as "prev" and as carry-in)
@@ -169,7 +155,7 @@ def along_groups(
     fix_cols.update({f"_ci_{k}": F.when(same_prev, F.lag(f"_cum_{k}").over(order)) for k in carry})
     fix_cols.update({f"_mi_{k}": F.when(same_prev, F.lag(f"_cmx_{k}").over(order)) for k in prior_max})
     fix_cols.update({f"_si_{k}": F.when(same_prev, F.lag(f"_csm_{k}").over(order)) for k in running_sum})
-    fix = summary.select("_slice", *[v.alias(k) for k, v in fix_cols.items()])
+    fix = collected(summary.select("_slice", *[v.alias(k) for k, v in fix_cols.items()]))
 
     joined = rows.join(F.broadcast(fix), "_slice")
     row_key = F.struct(*[F.col(c) for c in keys])

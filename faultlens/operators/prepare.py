@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from faultlens.columns import (
     COMMANDS,
     CONTROL_MODE,
-    CONVERTED,
     COOLING_SP,
     FAN_SPEEDS,
     FEATURES,
@@ -28,7 +27,7 @@ from faultlens.columns import (
 )
 from faultlens.functions import units
 from faultlens.functions.timeparse import parse_time_column
-from faultlens.operators.ordered import SINGLE_TASK_ROWS, along_groups, positions
+from faultlens.operators.ordered import within_groups
 
 BUCKET = "15 minutes"
 FAHRENHEIT_BAND = 1.0
@@ -38,55 +37,29 @@ CELSIUS_BAND = 5.0 / 9.0
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def distinct_by_run(df: DataFrame, keys=("run_id", "seq"), largest_run: int | None = None) -> DataFrame:
+def distinct_by_run(df: DataFrame, keys=("run_id", "seq"), whole_runs: bool = False) -> DataFrame:
     """One row per (run_id, seq).
 
     Rows sharing the key are exact copies, so text columns can join the grouping key and only
     fixed-width columns need ``first``; that keeps the step a hash aggregation instead of a sort
-    of every row (``first`` of a text column would force sort-based aggregation). The shuffle is
-    on every grouping column, so one huge run still spreads over many tasks; only when
-    ``largest_run`` shows that runs fit one task are rows hash-partitioned by run instead, so
-    the per-run windows after this step reuse the shuffle.
+    of every row (``first`` of a text column would force sort-based aggregation). Text columns are
+    read even if nothing uses them later, so select the needed ones first. With ``whole_runs`` rows
+    are partitioned by run, and the per-run windows after this step reuse that shuffle.
     """
     keys = list(keys)
     text = [f.name for f in df.schema.fields if f.name not in keys and not isinstance(f.dataType, _FIXED_WIDTH)]
     fixed = [f.name for f in df.schema.fields if f.name not in keys and f.name not in text]
-    source = df.repartition(keys[0]) if runs_fit_one_task(largest_run) else df
+    source = df.repartition(keys[0]) if whole_runs else df
     grouped = source.groupBy(*keys, *text)
     out = grouped.agg(*[F.first(c).alias(c) for c in fixed]) if fixed else grouped.agg(F.count(F.lit(1)).alias("_n")).drop("_n")
     return out.select(*df.columns)
 
 
-def runs_fit_one_task(largest_run: int | None) -> bool:
-    """Whether a known largest run is small enough for one task to sort it (plain windows)."""
-    return largest_run is not None and largest_run <= SINGLE_TASK_ROWS
-
-
-def run_bounds(raw: DataFrame, ts: Column | None = None, every_seconds: int = 900) -> tuple[int, int]:
-    """(largest rows per run, largest number of time buckets spanned by a run) in one small
-    aggregation over the run and time columns; delivered copies count, so rows is an upper bound."""
-    t = parse_time_column("Datetime") if ts is None else ts
-    per_run = raw.select("run_id", t.alias("_t")).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi")
-    )
-    span = (F.unix_micros(F.col("hi").cast("timestamp")) - F.unix_micros(F.col("lo").cast("timestamp"))) / F.lit(
-        every_seconds * 1_000_000
-    )
-    r = per_run.agg(F.max("n").alias("n"), F.max(F.floor(span) + 2).alias("b")).first()
-    return int(r["n"] or 0), int(r["b"] or 0)
-
-
-def largest_run(df: DataFrame) -> int:
-    """Rows of the largest run (copies included), from one partial aggregation of ``run_id``."""
-    r = df.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n")).first()
-    return int(r["n"] or 0)
-
-
 def with_sample_time(raw: DataFrame, out: str = "ts") -> DataFrame:
     return raw.withColumn(out, parse_time_column("Datetime"))
 
 
-def ingest(raw: DataFrame, largest_run: int | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest(raw: DataFrame, whole_runs: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split delivered raw rows into (valid, quarantine).
 
     Valid rows have a readable sample time; they are reduced to one row per (run_id, seq), get
@@ -95,7 +68,7 @@ def ingest(raw: DataFrame, largest_run: int | None = None) -> tuple[DataFrame, D
     """
     timed = with_sample_time(raw, "_ts")
     quarantine = timed.filter(F.col("_ts").isNull()).drop("_ts")
-    valid = distinct_by_run(timed.filter(F.col("_ts").isNotNull()), largest_run=largest_run).select(
+    valid = distinct_by_run(timed.filter(F.col("_ts").isNotNull()), whole_runs=whole_runs).select(
         "run_id",
         "scenario",
         "seq",
@@ -108,7 +81,7 @@ def ingest(raw: DataFrame, largest_run: int | None = None) -> tuple[DataFrame, D
 def missing_counts(raw: DataFrame) -> DataFrame:
     """Missing values per scenario and column over distinct rows: Datetime (NULL only) and the
     24 sensors (NULL or NaN). Every (scenario, column) pair appears, zero counts included."""
-    rows = raw.dropDuplicates(["run_id", "seq"])
+    rows = distinct_by_run(raw.select("run_id", "seq", "scenario", "Datetime", *SENSORS))
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("Datetime").isNull()).alias("m_Datetime")]
     aggs += [F.count_if(F.col(c).isNull() | F.isnan(F.col(c))).alias(f"m_{c}") for c in SENSORS]
     per_scenario = rows.groupBy("scenario").agg(*aggs)
@@ -121,18 +94,10 @@ def missing_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def impute_mean(df: DataFrame, columns=SENSORS, largest_run: int | None = None) -> DataFrame:
-    """Fill NULL sensor values with that sensor's mean over the same run; all-NULL stays NULL.
-
-    Runs that fit one task use a window per run; otherwise per-run means come from a partial
-    aggregation and are joined back, where adaptive execution splits a huge run's partition.
-    """
-    if runs_fit_one_task(largest_run):
-        run = Window.partitionBy("run_id")
-        return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(run)) for c in columns})
-    means = df.groupBy("run_id").agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    joined = df.join(means, "run_id", "left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in columns}).select(*df.columns)
+def impute_mean(df: DataFrame, columns=SENSORS) -> DataFrame:
+    """Fill NULL sensor values with that sensor's mean over the same run; all-NULL stays NULL."""
+    run = Window.partitionBy("run_id")
+    return df.withColumns({c: F.coalesce(F.col(c), F.avg(c).over(run)) for c in columns})
 
 
 def convert_units(df: DataFrame) -> DataFrame:
@@ -169,29 +134,42 @@ def calendar_parts(df: DataFrame, ts: str = "ts") -> DataFrame:
     )
 
 
-def resample_mean(df: DataFrame, columns=SENSORS, ts: str = "ts", every: str = BUCKET) -> DataFrame:
+def with_empty_buckets(buckets: DataFrame, columns, every: str = BUCKET) -> DataFrame:
+    """Adds the buckets missing inside each run's span, with ``columns`` NULL and all others as in the bucket before.
+
+    Each bucket brings the empty ones up to the next bucket of its run, day by day, so no array is
+    longer than a day's buckets or the number of days. ``every`` must divide a day.
+    """
+    at, step = F.col("_at"), F.expr(f"INTERVAL {every}")
+    kind = buckets.schema["bucket_start"].dataType
+    staged = buckets.withColumnRenamed("bucket_start", "_at").withColumn(
+        "_last", F.coalesce(F.lead("_at").over(Window.partitionBy("run_id").orderBy("_at")) - step, at)
+    )
+    staged = staged.withColumn("_day", F.explode(F.sequence(F.to_date("_at"), F.to_date("_last"))))
+    midnight = F.col("_day").cast(kind)
+    first, last = F.greatest(at, midnight), F.least(F.col("_last"), midnight + F.expr("INTERVAL 1 day") - step)
+    staged = staged.withColumn("bucket_start", F.explode(F.sequence(first, last, step)))
+    return staged.withColumns({c: F.when(F.col("bucket_start") == at, F.col(c)) for c in columns}).select(*buckets.columns)
+
+
+def resample_mean(df: DataFrame, columns=SENSORS, ts: str = "ts", every: str = BUCKET, keep=()) -> DataFrame:
     """Mean of each column per run and time bucket, with empty buckets inside each run's span.
 
     Buckets are left-closed, labelled by their start and aligned to midnight (any length that
     divides a day aligns with the epoch). A late row counts in the bucket of its own time.
+    ``keep`` names columns that are the same throughout a run and stay.
     """
     bucketed = df.withColumn("bucket_start", F.window(F.col(ts), every).start)
-    means = bucketed.groupBy("run_id", "bucket_start").agg(*[F.avg(c).alias(c) for c in columns])
-    spans = means.groupBy("run_id").agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
-    grid = spans.select(
-        "run_id",
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {every}"))).alias("bucket_start"),
-    )
-    return grid.join(means, ["run_id", "bucket_start"], "left").select("run_id", "bucket_start", *columns)
+    means = bucketed.groupBy("run_id", *keep, "bucket_start").agg(*[F.avg(c).alias(c) for c in columns])
+    return with_empty_buckets(means, columns, every)
 
 
-def along_runs(df: DataFrame, ts: str, largest_run: int | None, **steps) -> DataFrame:
-    """Sequence steps of :func:`faultlens.operators.ordered.along_groups` per run, rows in
+def along_runs(df: DataFrame, ts: str, **steps) -> DataFrame:
+    """Sequence steps of :func:`faultlens.operators.ordered.within_groups` per run, rows in
     sample-time order with the delivery position breaking ties and rows without a time last
     (a missing-time flag leads the order)."""
     staged = df.withColumn("_no_time", F.col(ts).isNull())
-    out = along_groups(staged, "run_id", ["_no_time", ts, "seq"], largest_group=largest_run, **steps)
-    return out.drop("_no_time")
+    return within_groups(staged, "run_id", ["_no_time", ts, "seq"], **steps).drop("_no_time")
 
 
 def latch_events(band: float = FAHRENHEIT_BAND) -> dict[str, Column]:
@@ -234,11 +212,7 @@ def latch_carry(df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts") ->
 
 
 def control_latches(
-    df: DataFrame,
-    band: float = FAHRENHEIT_BAND,
-    ts: str = "ts",
-    largest_run: int | None = None,
-    initial: DataFrame | None = None,
+    df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts", initial: DataFrame | None = None
 ) -> DataFrame:
     """Numeric cooling and heating latch states (0/1) per row, rebuilt per run in time order.
 
@@ -249,7 +223,7 @@ def control_latches(
     events = latch_events(band)
     base = df.drop(*[c for c in events if c in df.columns])
     if initial is None:
-        held = along_runs(base, ts, largest_run, carry=events)
+        held = along_runs(base, ts, carry=events)
     else:
         seeds = initial.select(
             "run_id",
@@ -260,7 +234,7 @@ def control_latches(
         seeded = {c: F.when(F.col("_seed"), F.col(f"_seed_{c}")).otherwise(e) for c, e in events.items()}
         # seed rows sort first in their run: the order starts with "not a seed"
         staged = rows.withColumns({"_real": ~F.col("_seed"), "_no_time": F.col(ts).isNull()})
-        held = along_groups(staged, "run_id", ["_real", "_no_time", ts, "seq"], carry=seeded, largest_group=largest_run)
+        held = within_groups(staged, "run_id", ["_real", "_no_time", ts, "seq"], carry=seeded)
         held = held.filter(F.col("_real")).drop("_real", "_no_time", "_seed", *[f"_seed_{c}" for c in events])
     return held.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in events})
 
@@ -277,11 +251,9 @@ def state_on_off(df: DataFrame, columns=("Cooling_state", "Heating_state")) -> D
     return df.withColumns(exprs)
 
 
-def control_state(
-    df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts", largest_run: int | None = None
-) -> DataFrame:
+def control_state(df: DataFrame, band: float = FAHRENHEIT_BAND, ts: str = "ts") -> DataFrame:
     """On/Off cooling and heating states per row (latches followed by the On/Off mapping)."""
-    return state_on_off(control_latches(df, band, ts, largest_run))
+    return state_on_off(control_latches(df, band, ts))
 
 
 # Operating modes by (cooling, heating) state; the setback forms apply at control mode 2.
@@ -307,14 +279,14 @@ def operational_mode(df: DataFrame, mode_col: str = CONTROL_MODE) -> DataFrame:
     return df.withColumn("Operational_mode", chain)
 
 
-def steady_flags(df: DataFrame, cutoff: float = 0.1, ts: str = "ts", largest_run: int | None = None) -> DataFrame:
+def steady_flags(df: DataFrame, cutoff: float = 0.1, ts: str = "ts") -> DataFrame:
     """Per-row command gradients and a ``steady``/``transient`` flag.
 
     Gradients are per row position, not per unit of time: interior rows use (next - previous) / 2,
     the first row second - first, the last row last - second-to-last; a one-row run gives NULL.
     ``transient`` when the largest absolute non-NULL gradient exceeds ``cutoff``.
     """
-    staged = along_runs(df, ts, largest_run, prev=tuple(COMMANDS), following=tuple(COMMANDS), edges=True)
+    staged = along_runs(df, ts, prev=tuple(COMMANDS), following=tuple(COMMANDS), edges=True)
     first, last = F.col("_is_first"), F.col("_is_last")
     exprs = {}
     for cmd, out in zip(COMMANDS, SLOPE_NAMES):
@@ -332,14 +304,14 @@ def steady_flags(df: DataFrame, cutoff: float = 0.1, ts: str = "ts", largest_run
     return staged.withColumn("slope", flag).drop(*helper)
 
 
-def drop_transitions(df: DataFrame, ts: str = "Datetime", largest_run: int | None = None) -> DataFrame:
+def drop_transitions(df: DataFrame, ts: str = "Datetime") -> DataFrame:
     """Drop each row whose mode differs from that of the row just before it in its run.
 
     The first row of a run is kept; the comparison is with the preceding input row whether or
     not that row is kept, and a NULL mode equals nothing.
     """
     mode = "Operational_mode"
-    staged = along_runs(df, ts, largest_run, prev=(mode,), edges=True)
+    staged = along_runs(df, ts, prev=(mode,), edges=True)
     same = F.col(mode) == F.col(f"prev_{mode}")
     keep = F.col("_is_first") | F.coalesce(same, F.lit(False))
     return staged.filter(keep).drop(f"prev_{mode}", "_is_first", "_is_last")
@@ -371,32 +343,23 @@ def project_features(
     return df.select(*keys, *features, F.col(target).alias("label"))
 
 
-def prepare_raw(
-    valid: DataFrame,
-    cutoff: float = 0.1,
-    every: str = BUCKET,
-    largest_run: int | None = None,
-    largest_span: int | None = None,
-) -> DataFrame:
+def prepare_raw(valid: DataFrame, cutoff: float = 0.1, every: str = BUCKET) -> DataFrame:
     """Raw valid readings -> prepared telemetry with the layout of the prepared table.
 
     Steps per run: impute means; rebuild the latches in the raw degF band; resample to buckets
     (averaging the 0/1 latches); convert units; coil power; calendar parts; On/Off states; mode;
     slopes; then the three fault labels. ``seq`` numbers the buckets of a run from 0.
-    ``largest_run`` bounds the rows and ``largest_span`` the buckets of a run, when known.
+    All of it works within runs, so rows partitioned by run are never shuffled again.
     """
     from faultlens.operators.labels import with_labels
 
-    imputed = impute_mean(valid, largest_run=largest_run)
-    latched = control_latches(imputed, FAHRENHEIT_BAND, largest_run=largest_run)
+    latched = control_latches(impute_mean(valid), FAHRENHEIT_BAND)
     numeric = list(SENSORS) + ["Cooling_state", "Heating_state"]
-    resampled = resample_mean(latched, numeric, every=every)
-    scenarios = valid.select("run_id", "scenario").distinct()
-    series = resampled.join(scenarios, "run_id").withColumnRenamed("bucket_start", "Datetime")
-    series = positions(series, ["run_id"], ["Datetime"], "seq", largest_group=largest_span)
+    series = resample_mean(latched, numeric, every=every, keep=("scenario",)).withColumnRenamed("bucket_start", "Datetime")
+    series = series.withColumn("seq", F.row_number().over(Window.partitionBy("run_id").orderBy("Datetime")).cast("long") - 1)
     series = coil_power(convert_units(series))
     series = calendar_parts(series, "Datetime")
     series = state_on_off(series)
     series = operational_mode(series)
-    series = steady_flags(series, cutoff, "Datetime", largest_run=largest_span).drop(*SLOPE_NAMES)
+    series = steady_flags(series, cutoff, "Datetime").drop(*SLOPE_NAMES)
     return with_labels(series)

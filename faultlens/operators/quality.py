@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from faultlens.columns import SENSORS
 from faultlens.functions.timeparse import parse_time_column
-from faultlens.operators.ordered import along_groups
+from faultlens.operators.ordered import within_groups
 from faultlens.operators.prepare import distinct_by_run
 
 
-def run_quality_report(raw: DataFrame, largest_run: int | None = None) -> DataFrame:
+def run_quality_report(raw: DataFrame) -> DataFrame:
     """Per run: delivered rows, repeated deliveries, unreadable times, late rows, dead sensors and
     the longest gap in minutes between consecutive distinct sample times.
 
     A row is late when an earlier delivered row of its run has a later time: the running maximum
-    of time in delivery order, kept per run without putting a whole run in one task unless
-    ``largest_run`` shows runs fit one.
+    of time in delivery order.
     """
     delivered = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_delivered"))
-    distinct = distinct_by_run(raw, largest_run=largest_run).withColumn("ts", parse_time_column("Datetime"))
-    running = along_groups(distinct, "run_id", ["seq"], prior_max={"_seen": F.col("ts")}, largest_group=largest_run)
+    distinct = distinct_by_run(raw, whole_runs=True).withColumn("ts", parse_time_column("Datetime"))
+    running = within_groups(distinct, "run_id", ["seq"], prior_max={"_seen": F.col("ts")})
     flagged = running.withColumn("_late", F.when(F.col("ts").isNotNull(), F.col("ts") < F.col("_seen")))
     per_run = flagged.groupBy("run_id", "scenario").agg(
         F.count(F.lit(1)).alias("n_distinct"),
@@ -31,7 +30,7 @@ def run_quality_report(raw: DataFrame, largest_run: int | None = None) -> DataFr
     )
     dead = sum((F.col(f"_ok_{c}") == 0).cast("int") for c in SENSORS)
     times = distinct.filter(F.col("ts").isNotNull()).select("run_id", "ts").distinct()
-    times = along_groups(times, "run_id", ["ts"], prev=("ts",), largest_group=largest_run)
+    times = within_groups(times, "run_id", ["ts"], prev=("ts",))
     prev = F.col("prev_ts")
     gaps = times.withColumn("_gap", (F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))) / F.lit(60_000_000.0))
     longest = gaps.groupBy("run_id").agg(F.max("_gap").alias("max_gap_minutes"))

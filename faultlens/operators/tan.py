@@ -12,12 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.operators.discretize import TIE_DECIMALS, _mutual_info
 from faultlens.operators.ordered import positions
+from faultlens.session import collected, written
 
 ROOT_PARENT = -1
 
@@ -26,11 +26,14 @@ def _col(x: Column | int) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
-def _key(f_idx: Column | int, parent_bin: Column | int, bin_: Column | int) -> Column:
-    """Integer key of a CPT cell: feature index, parent bin (+1, so the root's -1 maps to 0), bin."""
-    feature = _col(f_idx).cast("long") * F.lit(1_000_000)
-    parent = (_col(parent_bin).cast("long") + F.lit(1)) * F.lit(1000)
-    return feature + parent + _col(bin_).cast("long")
+def _cell(f_idx: Column | int, parent_bin: Column | int, bin_: Column | int, width: int) -> Column:
+    """Place of a CPT cell in the model's array, by feature index, parent bin (-1 for the root) and bin.
+
+    Bins below ``width`` have a place; any other bin gives -1, where no array has an element.
+    """
+    parent, own = _col(parent_bin).cast("int"), _col(bin_).cast("int")
+    place = (_col(f_idx).cast("int") * (width + 1) + parent + 1) * width + own
+    return F.when(parent.between(-1, width - 1) & own.between(0, width - 1), place).otherwise(-1)
 
 
 def largest_remainder_quotas(counts: dict[str, int], share: float) -> dict[str, int]:
@@ -65,7 +68,7 @@ def stratified_split(labelled: DataFrame, share: float = 0.2, seed: int = 42, la
     spark = labelled.sparkSession
     qdf = spark.createDataFrame(list(quotas.items()), f"{label} string, _q long")
     keyed = labelled.withColumn("_h", F.xxhash64(F.lit(seed), F.col("run_id"), F.col("seq")))
-    numbered = positions(keyed, [label], ["_h", "run_id", "seq"], "_pos", largest_group=max(counts.values(), default=0))
+    numbered = positions(keyed, [label], ["_h", "run_id", "seq"], "_pos")
     return (
         numbered.join(F.broadcast(qdf), label)
         .withColumn("part", F.when(F.col("_pos") < F.col("_q"), F.lit("test")).otherwise(F.lit("train")))
@@ -117,6 +120,7 @@ class TanModel:
     root_cpt: DataFrame | None = None
     child_cpts: DataFrame | None = None
     model: DataFrame | None = None
+    width: int = 1
 
     @property
     def root(self) -> str:
@@ -126,8 +130,8 @@ class TanModel:
 def bin_counts(train: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """Class counts of every feature's bins (b = -1) and every feature pair's bin pairs (a < b).
 
-    Built from one pass: each row contributes k singles and k(k-1)/2 pairs, folded into counts by
-    the map-side partial aggregation before any shuffle.
+    Built from one pass: equal rows are counted first, then each distinct row contributes its count
+    to k singles and k(k-1)/2 pairs.
     """
     items = []
     for i, f in enumerate(features):
@@ -138,9 +142,11 @@ def bin_counts(train: DataFrame, features: list[str], label: str = "label") -> D
                 F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(features[i]).alias("u"), F.col(features[j]).alias("v"))
             )
     return (
-        train.select(F.col(label).alias("label"), F.inline(F.array(*items)))
+        train.groupBy(F.col(label).alias("label"), *features)
+        .agg(F.count(F.lit(1)).alias("_same"))
+        .select("label", "_same", F.inline(F.array(*items)))
         .groupBy("label", "a", "b", "u", "v")
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
+        .agg(F.sum("_same").cast("double").alias("n"))
     )
 
 
@@ -194,7 +200,8 @@ def max_spanning_tree(features: list[str], edges: list[tuple[int, int, float]],
 def fit_tan(train: DataFrame, features: list[str], costs: dict[str, float], label: str = "label", root: str | None = None) -> TanModel:
     """Fit structure, priors and CPTs on training rows whose features hold bin numbers."""
     spark = train.sparkSession
-    counts = bin_counts(train, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    # as small as the model, however many rows there are
+    counts = written(bin_counts(train, features, label), "bin_counts")
     singles = counts.filter(F.col("b") == -1)
     class_n = {r["label"]: int(r["n"]) for r in singles.filter(F.col("a") == 0).groupBy("label").agg(F.sum("n").alias("n")).collect()}
     classes = sorted(class_n)
@@ -264,21 +271,24 @@ def fit_tan(train: DataFrame, features: list[str], costs: dict[str, float], labe
                 ).alias("prob"),
             )
         )
-    model.model = _model_row(model, r_idx)
+    width = 1 + max((b for own in bins.values() for b in own), default=0)
+    model.width, model.model = width, collected(_model_row(model, r_idx, width))
     return model
 
 
-def _model_row(model: TanModel, root_idx: int) -> DataFrame:
-    """One row: log priors and a map from CPT key to log-probabilities over the sorted classes."""
-    cells = model.root_cpt.select(_key(root_idx, ROOT_PARENT, F.col("bin")).alias("key"), "class_no", "prob")
+def _model_row(model: TanModel, root_idx: int, width: int) -> DataFrame:
+    """One row: log priors, and per CPT cell the log-probabilities over the sorted classes."""
+    cells = model.root_cpt.select(_cell(root_idx, ROOT_PARENT, F.col("bin"), width).alias("key"), "class_no", "prob")
     if model.child_cpts is not None:
         cells = cells.unionByName(
-            model.child_cpts.select(_key(F.col("fi"), F.col("parent_bin"), F.col("bin")).alias("key"), "class_no", "prob")
+            model.child_cpts.select(_cell(F.col("fi"), F.col("parent_bin"), F.col("bin"), width).alias("key"), "class_no", "prob")
         )
     arrays = cells.groupBy("key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("class_no", F.log("prob").alias("lp")))), lambda s: s["lp"]).alias("lp")
     )
-    cpt = arrays.agg(F.map_from_entries(F.collect_list(F.struct("key", "lp"))).alias("cpt"))
+    by_key = arrays.agg(F.map_from_entries(F.collect_list(F.struct("key", "lp"))).alias("by_key"))
+    places = F.sequence(F.lit(0), F.lit(len(model.features) * (width + 1) * width - 1))
+    cpt = by_key.select(F.transform(places, lambda i: F.try_element_at("by_key", i)).alias("cpt"))
     prior = model.priors.agg(
         F.transform(F.array_sort(F.collect_list(F.struct("class_no", F.log("prior").alias("lp")))), lambda s: s["lp"]).alias("prior")
     )
@@ -298,22 +308,22 @@ def tan_predict(test: DataFrame, model: TanModel, on_unseen: str = "fail") -> Da
     for i, f in enumerate(feats):
         p = model.parents[f]
         if p is None:
-            keys.append(_key(i, ROOT_PARENT, F.col(f)))
+            keys.append(_cell(i, ROOT_PARENT, F.col(f), model.width))
         else:
-            keys.append(_key(i, F.col(p), F.col(f)))
+            keys.append(_cell(i, F.col(p), F.col(f), model.width))
     k = len(model.classes)
     zeros = F.array_repeat(F.lit(0.0), k)
     labels = F.array(*[F.lit(c) for c in model.classes])
     staged = test.withColumn("_keys", F.array(*keys)).withColumn("_m", F.lit(1))
     joined = staged.join(F.broadcast(model.model), "_m")
     def lookup(key: Column) -> Column:
-        return F.coalesce(F.try_element_at(F.col("cpt"), key), zeros)
+        return F.coalesce(F.get("cpt", key), zeros)
 
     scores = F.aggregate("_keys", F.col("prior"), lambda acc, key: F.zip_with(acc, lookup(key), lambda a, b: a + b))
     best = labels[F.array_position(F.col("_s"), F.array_max(F.col("_s"))) - 1]
     out = joined.withColumn("_s", scores)
     if on_unseen == "fail":
-        unseen = F.exists("_keys", lambda key: ~F.map_contains_key(F.col("cpt"), key))
+        unseen = F.exists("_keys", lambda key: F.get("cpt", key).isNull())
         best = F.when(unseen, F.raise_error(F.lit("a test bin was not seen in training")).cast("string")).otherwise(best)
     return out.withColumn("prediction", best).drop("_keys", "_m", "_s", "prior", "cpt")
 

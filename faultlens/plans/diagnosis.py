@@ -5,16 +5,15 @@ labels merged) -> entropy cuts and binning of 19 candidate features -> the 15 mo
 features -> stratified 80/20 split -> class costs from a saved ranking -> TAN fit -> prediction
 of the test rows -> metrics.
 
-The season's training set and its binned, split rows are persisted, because the cut search,
-feature scoring, split and model all read them; everything brought to the driver is model-sized
-(cuts, feature scores, class counts, 105 pair weights).
+The season's training set is cached while cuts and features are fitted; the split then stands in a
+written table, so nothing stays cached once a job returns. Everything brought to the driver is
+model-sized (cuts, feature scores, class counts, 105 pair weights).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from faultlens.functions.rules import merge_normal
 from faultlens.operators import discretize, metrics, prepare, tan
 from faultlens.operators.labels import class_counts as count_classes
 from faultlens.operators.prepare import distinct_by_run
-from faultlens.session import source_dir
+from faultlens.session import cached, collected, source_dir, written
 from faultlens.sources import tables
 from faultlens.sources.results import write_csv
 
@@ -46,9 +45,8 @@ def training_set(prepared: DataFrame, season: str, target: str = "label_diagnosi
     Transitions are dropped per run over all months first, then non-operating rows, then rows
     outside the season's months; both normal labels become ``Normal``; NULL labels are kept.
     """
-    bound = prepare.largest_run(prepared)
-    rows = distinct_by_run(prepared, largest_run=bound)
-    rows = prepare.drop_transitions(rows, largest_run=bound)
+    used = dict.fromkeys(["run_id", "seq", "Datetime", "Month", "Operational_mode", "slope", "FCU_WAT", target, *FEATURES])
+    rows = prepare.drop_transitions(distinct_by_run(prepared.select(*used), whole_runs=True))
     rows = prepare.filter_operating(rows)
     rows = prepare.select_period(rows, SEASON_MONTHS[season])
     return rows.select("run_id", "seq", merge_normal(F.col(target)).alias("label"), *FEATURES)
@@ -59,7 +57,6 @@ class SeasonFit:
     """Everything of a season that does not depend on class costs."""
 
     season: str
-    rows: DataFrame
     cuts: dict
     selected: list
     split: DataFrame
@@ -75,12 +72,14 @@ class SeasonFit:
         return self.split.filter(F.col("part") == "test")
 
     def classes(self) -> list[str]:
-        return [r["label"] for r in count_classes(self.rows).orderBy("class_no").collect()]
+        return [r["label"] for r in count_classes(self.split).orderBy("class_no").collect()]
 
-    def release(self) -> None:
-        """Drop the season's cached rows once every result drawn from them is written or collected."""
-        self.split.unpersist()
-        self.rows.unpersist()
+
+def _fit_bins(rows: DataFrame, n_bins_max: int = N_BINS_MAX, k: int = N_FEATURES, stride: int = STRIDE):
+    """(entropy cuts of every feature, the ``k`` features whose bins tell most about the label)."""
+    cuts = discretize.entropy_cuts(rows, FEATURES, n_bins_max, stride)
+    mi = discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
+    return cuts, discretize.top_features(mi, k)
 
 
 def fit_season(
@@ -99,27 +98,19 @@ def fit_season(
     ``train_only`` the split comes first and only training rows fit them, so test labels do not
     leak into the binning.
     """
-    prepared = tables.prepared_readings(spark, data_dir)
-    rows = training_set(prepared, season, target).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = rows.filter(F.col("label").isNotNull())
-    if train_only:
-        parts = tan.stratified_split(labelled.select("run_id", "seq", "label"), TEST_SHARE, SEED)
-        with_part = labelled.join(parts.select("run_id", "seq", "part"), ["run_id", "seq"])
-        fit_rows = with_part.filter(F.col("part") == "train")
-    else:
-        fit_rows = rows
-    cuts = discretize.entropy_cuts(fit_rows, FEATURES, n_bins_max, stride)
-    scored_rows = discretize.bin_by_cuts(fit_rows, cuts, FEATURES)
-    mi = discretize.feature_mutual_info(scored_rows, FEATURES)
-    selected = discretize.top_features(mi, k)
-    feats = [f for f, _ in selected]
+    labelled = training_set(tables.prepared_readings(spark, data_dir), season, target).filter(F.col("label").isNotNull())
+
+    def binned(rows: DataFrame, *more: str) -> DataFrame:
+        feats = [f for f, _ in selected]
+        return discretize.bin_by_cuts(rows, cuts, feats).select("run_id", "seq", "label", *feats, *more)
+
     if train_only:
-        split = discretize.bin_by_cuts(with_part, cuts, feats).select("run_id", "seq", "label", *feats, "part")
-    else:
-        binned = discretize.bin_by_cuts(labelled, cuts, feats).select("run_id", "seq", "label", *feats)
-        split = tan.stratified_split(binned, TEST_SHARE, SEED)
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    return SeasonFit(season, rows, cuts, selected, split)
+        parted = tan.stratified_split(labelled, TEST_SHARE, SEED)
+        cuts, selected = _fit_bins(parted.filter(F.col("part") == "train"), n_bins_max, k, stride)
+        return SeasonFit(season, cuts, selected, binned(parted, "part"))
+    with cached(labelled):
+        cuts, selected = _fit_bins(labelled, n_bins_max, k, stride)
+        return SeasonFit(season, cuts, selected, tan.stratified_split(binned(labelled), TEST_SHARE, SEED))
 
 
 def costs_for(spark: SparkSession, data_dir: str, fit: SeasonFit, scheme: str) -> dict[str, float]:
@@ -198,9 +189,10 @@ def split_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = tables.prepared_readings(spark, data_dir)
     out = None
     for s in SEASONS:
-        rows = training_set(prepared, s).persist(StorageLevel.MEMORY_AND_DISK)
-        cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
-        part = discretize.split_entropy(rows, cuts, FEATURES).select(F.lit(s).alias("season"), "feature", "weighted_entropy")
+        with cached(training_set(prepared, s)) as rows:
+            cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
+            part = collected(discretize.split_entropy(rows, cuts, FEATURES))
+        part = part.select(F.lit(s).alias("season"), "feature", "weighted_entropy")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -209,32 +201,27 @@ def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate cut points of each feature on the winter stride sample."""
     rows = diagnosis_training_set(spark, data_dir)
     values = discretize.fitting_values(rows, FEATURES)
-    largest = discretize.largest_group(values, ["feature"])
-    sample = discretize.stride_sample(values, STRIDE, largest)
-    return discretize.split_candidates(sample, largest // STRIDE + 1).select("feature", "cut")
+    return discretize.split_candidates(discretize.stride_sample(values, STRIDE)).select("feature", "cut")
 
 
 def entropy_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy entropy cuts (up to 4 per feature) of the winter training set."""
-    rows = diagnosis_training_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(diagnosis_training_set(spark, data_dir)) as rows:
         return discretize.cuts_frame(spark, discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE))
-    finally:
-        rows.unpersist()
 
 
 def bin_by_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every winter row's bin per feature under the winter entropy cuts."""
-    rows = diagnosis_training_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
+    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+        cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
     return _long_bins(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
 
 
 def feature_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information (nats) of each entropy-binned winter feature with the label."""
-    rows = diagnosis_training_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
-    return discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
+    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+        cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
+        return collected(discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES))
 
 
 def _selection_frame(spark: SparkSession, selected) -> DataFrame:
@@ -243,13 +230,8 @@ def _selection_frame(spark: SparkSession, selected) -> DataFrame:
 
 def select_features_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 winter features whose entropy-cut bins carry the most label information."""
-    rows = diagnosis_training_set(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
-        mi = discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
-        return _selection_frame(spark, discretize.top_features(mi, N_FEATURES))
-    finally:
-        rows.unpersist()
+    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+        return _selection_frame(spark, _fit_bins(rows)[1])
 
 
 def select_features_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +324,7 @@ def isolation_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _winter_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, model = _winter_model(spark, data_dir)
-    return classify(fit, model, JOB_ON_UNSEEN).persist(StorageLevel.MEMORY_AND_DISK)
+    return written(classify(fit, model, JOB_ON_UNSEEN), "scored")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,19 +366,14 @@ def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> Dat
     out = None
     for season in seasons:
         fit = fit_season(spark, data_dir, season)
-        try:
-            has_rows = fit.split.limit(1).count() > 0
-            for scheme in schemes:
-                if has_rows:
-                    scored = classify(fit, train_model(spark, data_dir, fit, scheme), JOB_ON_UNSEEN)
-                    metrics_row = report(scored, season, scheme, out_dir)
-                    # one row of rates: kept, so the season's cached rows can be dropped
-                    part = spark.createDataFrame(metrics_row.collect(), metrics_row.schema)
-                else:
-                    part = _empty_report(spark, season, scheme)
-                out = part if out is None else out.unionByName(part)
-        finally:
-            fit.release()
+        has_rows = fit.split.limit(1).count() > 0
+        for scheme in schemes:
+            if has_rows:
+                scored = written(classify(fit, train_model(spark, data_dir, fit, scheme), JOB_ON_UNSEEN), "scored")
+                part = report(scored, season, scheme, out_dir)
+            else:
+                part = _empty_report(spark, season, scheme)
+            out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultlens.columns import SENSORS
 from faultlens.operators import impact, kpis
 from faultlens.plans import diagnosis, ranking, telemetry
-from faultlens.session import source_dir
+from faultlens.session import collected, source_dir, written
 
 
 def _manifest(spark: SparkSession, entries: list[tuple[str, str]]) -> DataFrame:
@@ -31,14 +31,11 @@ def result_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = [(f"{t}_{s}", f"{out}/{t}_{s}") for s in ranking.SEASONS for t in ("kpi", "fir", "fir_norm", "ranking")]
     for season in diagnosis.SEASONS:
         fit = diagnosis.fit_season(spark, data_dir, season)
-        try:
-            if fit.split.limit(1).count() == 0:
-                continue
-            scored = diagnosis.classify(fit, diagnosis.train_model(spark, data_dir, fit, "ranked"), diagnosis.JOB_ON_UNSEEN)
-            diagnosis.report(scored, season, "ranked", out).collect()
-            entries.append((f"confusion_matrix_{season}_ranked", f"{out}/confusion_matrix_{season}_ranked"))
-        finally:
-            fit.release()
+        if fit.split.limit(1).count() == 0:
+            continue
+        scored = diagnosis.classify(fit, diagnosis.train_model(spark, data_dir, fit, "ranked"), diagnosis.JOB_ON_UNSEEN)
+        diagnosis.report(written(scored, "scored"), season, "ranked", out)
+        entries.append((f"confusion_matrix_{season}_ranked", f"{out}/confusion_matrix_{season}_ranked"))
     return _manifest(spark, entries)
 
 
@@ -46,7 +43,7 @@ def raw_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest delivered raw readings, prepare them, then rank faults per season by weighted impact."""
     # resampling adds empty buckets to a run's gaps; one of them would void its whole day's comfort
     prepared = telemetry.prepared_from_raw(spark, data_dir).where(F.coalesce(*SENSORS).isNotNull())
-    m = kpis.monthly_kpis(prepared, ranking.season_months()).persist()
+    m = collected(kpis.monthly_kpis(written(prepared, "prepared"), ranking.season_months()))
     fir = impact.fault_impact_ratio(m, ranking.SEASONS)
     norm = impact.normalize_impact(fir)
     return ranking.rank_and_write(m, fir, norm, ranking.explicit_weights(spark, data_dir), source_dir(spark, "raw_ranking", data_dir))

@@ -9,13 +9,12 @@ run-days. Every later table has one row per season and scenario.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.columns import BASELINE_SCENARIO, CRITERIA, KPI_MONTH, KPIS
 from faultlens.operators import impact, kpis
-from faultlens.session import source_dir
+from faultlens.session import collected, source_dir
 from faultlens.sources import tables
 from faultlens.sources.results import write_csv
 
@@ -28,9 +27,9 @@ def season_months(seasons=SEASONS) -> dict[str, int]:
 
 
 def monthly(spark: SparkSession, data_dir: str, seasons=SEASONS) -> DataFrame:
-    """Monthly KPIs per (season, scenario), persisted: the tables after it read it several times."""
+    """Monthly KPIs per (season, scenario): a small table, computed once for all that read it."""
     prepared = tables.prepared_readings(spark, data_dir)
-    return kpis.monthly_kpis(prepared, season_months(seasons)).persist(StorageLevel.MEMORY_AND_DISK)
+    return collected(kpis.monthly_kpis(prepared, season_months(seasons)))
 
 
 def require_baseline_days(m: DataFrame, seasons=SEASONS) -> None:
@@ -60,7 +59,7 @@ def explicit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_and_write(m: DataFrame, fir: DataFrame, norm: DataFrame, weights: DataFrame, out_dir: str, write_impact: bool = True) -> DataFrame:
     """Score, rank and write the season tables (KPI, impact, normalised impact, ranking) as CSV."""
     require_baseline_days(m)
-    ranking = rank(impact.weighted_score(norm, weights), m).persist(StorageLevel.MEMORY_AND_DISK)
+    ranking = collected(rank(impact.weighted_score(norm, weights), m))
     for season in sorted({r["season"] for r in ranking.select("season").distinct().collect()}):
         only = F.col("season") == F.lit(season)
         if write_impact:

@@ -1,10 +1,7 @@
 """Jobs over delivered raw readings: ingest, per-row preparation steps, inventories and quality.
 
-Every job starts from :func:`ingested` (or from the raw rows where the contract counts every
-delivered row). Per-run steps take the size of the largest run and of its time span, measured
-first from the run and time columns alone: runs that fit one task get plain per-run windows
-(with ingest's shuffle partitioned by run, so they reuse it); larger runs are spread over
-balanced slices.
+Every job starts from :func:`ingested` (or from the raw rows where every delivered row counts).
+Jobs with per-run steps ask for whole runs, so that ingest's shuffle already partitions by run.
 """
 
 from __future__ import annotations
@@ -21,21 +18,11 @@ from faultlens.sources import tables
 INGEST_COLUMNS = ("run_id", "scenario", "seq", "ts", *SENSORS)
 
 
-def run_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """(largest rows per run, largest buckets per run) of the raw readings."""
-    return prepare.run_bounds(tables.raw_readings(spark, data_dir))
-
-
-def ingested(spark: SparkSession, data_dir: str, largest_run: int | None = None) -> DataFrame:
-    valid, _ = prepare.ingest(tables.raw_readings(spark, data_dir), largest_run)
+def ingested(spark: SparkSession, data_dir: str, whole_runs: bool = False) -> DataFrame:
+    valid, _ = prepare.ingest(tables.raw_readings(spark, data_dir), whole_runs)
     return valid
 
 
-def _ingested_with_bound(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    rows, _ = run_bounds(spark, data_dir)
-    return ingested(spark, data_dir, rows), rows
-
-
 def raw_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid distinct raw rows written as a Parquet table; unreadable times written to quarantine."""
     valid, quarantine = prepare.ingest(tables.raw_readings(spark, data_dir))
@@ -70,32 +57,32 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested rows with missing sensor values filled by their run's mean."""
-    valid, bound = _ingested_with_bound(spark, data_dir)
-    return prepare.impute_mean(valid, largest_run=bound).select("run_id", "seq", *SENSORS)
+    valid = ingested(spark, data_dir, whole_runs=True)
+    return prepare.impute_mean(valid).select("run_id", "seq", *SENSORS)
 
 
 def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute bucket means per run, empty buckets inside each run's span included."""
-    return prepare.resample_mean(ingested(spark, data_dir))
+    return prepare.resample_mean(ingested(spark, data_dir, whole_runs=True))
 
 
 def control_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cooling and heating hysteresis states (On/Off) of each ingested row, degF band of 1."""
-    valid, bound = _ingested_with_bound(spark, data_dir)
-    return prepare.control_state(valid, largest_run=bound).select("run_id", "seq", "Cooling_state", "Heating_state")
+    valid = ingested(spark, data_dir, whole_runs=True)
+    return prepare.control_state(valid).select("run_id", "seq", "Cooling_state", "Heating_state")
 
 
 def operational_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating mode of each ingested row from control mode and rebuilt states."""
-    valid, bound = _ingested_with_bound(spark, data_dir)
-    states = prepare.control_state(valid, largest_run=bound)
+    valid = ingested(spark, data_dir, whole_runs=True)
+    states = prepare.control_state(valid)
     return prepare.operational_mode(states).select("run_id", "seq", "Operational_mode")
 
 
 def steady_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Command gradients and steady/transient flag of each ingested row (cutoff 0.1)."""
-    valid, bound = _ingested_with_bound(spark, data_dir)
-    return prepare.steady_flags(valid, 0.1, largest_run=bound).select("run_id", "seq", *SLOPE_NAMES, "slope")
+    valid = ingested(spark, data_dir, whole_runs=True)
+    return prepare.steady_flags(valid, 0.1).select("run_id", "seq", *SLOPE_NAMES, "slope")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +117,7 @@ def scenario_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery quality per raw run."""
-    rows, _ = run_bounds(spark, data_dir)
-    return quality.run_quality_report(tables.raw_readings(spark, data_dir), rows)
+    return quality.run_quality_report(tables.raw_readings(spark, data_dir))
 
 
 def union_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +134,4 @@ def raw_telemetry_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, span = run_bounds(spark, data_dir)
-    return prepare.prepare_raw(ingested(spark, data_dir, rows), largest_run=rows, largest_span=span)
+    return prepare.prepare_raw(ingested(spark, data_dir, whole_runs=True))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -61,6 +64,28 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of ``name`` and read again, so its rows and their numbering stay fixed."""
+    path = job_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, cached inside the ``with`` block only."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def collected(df: DataFrame) -> DataFrame:
+    """A copy of a small result table (one row per class, scenario, feature or slice) that no longer depends on its input."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def source_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder of one job's output for one source, so that results of several sources live side by side."""
     return job_dir(spark, f"{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}")

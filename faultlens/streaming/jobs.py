@@ -122,9 +122,7 @@ def stream_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         "bucket_start",
         *[F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}") / F.col(f"n_{c}")).alias(c) for c in SENSORS],
     )
-    spans = means.groupBy("run_id").agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
-    grid = spans.select("run_id", F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {prepare.BUCKET}"))).alias("bucket_start"))
-    return grid.join(means, ["run_id", "bucket_start"], "left").select("run_id", "bucket_start", *SENSORS)
+    return prepare.with_empty_buckets(means, SENSORS)
 
 
 def control_state_stream(spark: SparkSession, out: str) -> None:
@@ -143,8 +141,7 @@ def control_state_stream(spark: SparkSession, out: str) -> None:
         later = prepare.run_key() >= F.col("_start")
         tail = history.filter(later).drop("_start")
         carry = prepare.latch_carry(history.filter(~later).drop("_start"))
-        bound = prepare.largest_run(tail)
-        latched = prepare.control_latches(tail, largest_run=bound, initial=carry)
+        latched = prepare.control_latches(tail, initial=carry)
         states = prepare.state_on_off(latched).select("run_id", "seq", "Cooling_state", "Heating_state")
         write_batch(states, f"{out}/states", batch_id)
 

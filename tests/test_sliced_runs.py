@@ -1,25 +1,19 @@
-"""Per-run sequence steps spread over balanced slices give the same rows as plain per-run windows.
-
-The sliced plan is what a run too large for one task gets; here it is forced with few and many
-slices on hand-built groups (one hot group holding most rows) and on the given tables.
-"""
+"""Sequence steps spread over balanced slices give the same rows as plain windows, and empty buckets fill gaps."""
 
+import datetime as dt
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from faultlens.columns import SLOPE_NAMES
-from faultlens.operators import prepare, quality
-from faultlens.operators.ordered import along_groups, positions
+from faultlens.columns import SENSORS
+from faultlens.operators import prepare
+from faultlens.operators.ordered import along_groups, positions, within_groups
 from faultlens.sources import tables
 
-FITS = 1  # a largest-group bound that selects plain windows
-
 
 def _norm(x):
-    # means add values in a different order on the two paths
     return round(x, 9) if isinstance(x, float) else x
 
 
@@ -47,7 +41,7 @@ def test_along_groups_matches_windows_for_any_slice_count(spark):
         edges=True,
     )
     cols = ["g", "seq", "prev_v", "prev_ev", "next_v", "c", "m", "s", "_is_first", "_is_last"]
-    expected = rows_of(along_groups(df, "g", ["tm", "t", "seq"], largest_group=FITS, **steps), cols)
+    expected = rows_of(within_groups(df, "g", ["tm", "t", "seq"], **steps), cols)
     for n in (2, 5, 16, 64):
         got = rows_of(along_groups(df, "g", ["tm", "t", "seq"], slices=n, **steps), cols)
         assert got == expected, n
@@ -60,38 +54,33 @@ def test_positions_over_two_group_columns(spark):
     assert got == sorted((a, b, k, k) for a, b, k in data)
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
-def folder(request, data_root):
-    return os.path.join(data_root, request.param)
-
-
-def test_raw_run_steps_sliced_equal_windows(spark, folder):
-    valid, _ = prepare.ingest(tables.raw_readings(spark, folder))
-    imputed_w = prepare.impute_mean(valid, largest_run=FITS)
-    imputed_s = prepare.impute_mean(valid)
-    assert rows_of(imputed_s, imputed_w.columns) == rows_of(imputed_w, imputed_w.columns)
-    cols = ["run_id", "seq", "Cooling_state", "Heating_state"]
-    assert rows_of(prepare.control_latches(valid), cols) == rows_of(prepare.control_latches(valid, largest_run=FITS), cols)
-    cols = ["run_id", "seq", *SLOPE_NAMES, "slope"]
-    assert rows_of(prepare.steady_flags(valid), cols) == rows_of(prepare.steady_flags(valid, largest_run=FITS), cols)
-
-
-def test_quality_report_sliced_equals_windows(spark, folder):
-    raw = tables.raw_readings(spark, folder)
-    a = quality.run_quality_report(raw)
-    b = quality.run_quality_report(raw, FITS)
-    assert rows_of(a, a.columns) == rows_of(b, b.columns)
-
-
-def test_prepared_steps_sliced_equal_windows(spark, folder):
-    prepared = prepare.distinct_by_run(tables.prepared_readings(spark, folder))
-    cols = ["run_id", "seq"]
-    assert rows_of(prepare.drop_transitions(prepared), cols) == rows_of(prepare.drop_transitions(prepared, largest_run=FITS), cols)
-
-
-def test_prepare_raw_sliced_equals_windows(spark, folder):
-    valid, _ = prepare.ingest(tables.raw_readings(spark, folder))
-    a = prepare.prepare_raw(valid)
-    b = prepare.prepare_raw(valid, largest_run=FITS, largest_span=FITS)
-    cols = ["run_id", "seq", "Datetime", "Cooling_state", "Heating_state", "slope", "Operational_mode", "label_diagnosis"]
-    assert rows_of(a, cols) == rows_of(b, cols)
+def test_buckets_over_several_days_have_no_gap(spark):
+    start = dt.datetime(2020, 2, 28, 23, 30)
+    times = [start, start + dt.timedelta(minutes=15), start + dt.timedelta(days=3, minutes=45)]
+    far = [dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)]
+    rows = [(1, "a", t, 1.0) for t in times] + [(2, "b", t, 2.0) for t in far] + [(3, None, start, None)]
+    df = spark.createDataFrame(rows, "run_id long, scenario string, ts timestamp_ntz, v double")
+    got = prepare.resample_mean(df, columns=("v",), keep=("scenario",)).collect()
+    for run, scenario, lo, hi, filled in [(1, "a", times[0], times[2], 3), (2, "b", *far, 2), (3, None, start, start, 0)]:
+        own = sorted((r for r in got if r.run_id == run), key=lambda r: r.bucket_start)
+        assert [r.bucket_start for r in own] == [lo + i * dt.timedelta(minutes=15) for i in range((hi - lo) // dt.timedelta(minutes=15) + 1)]
+        assert {r.scenario for r in own} == {scenario} and sum(r.v is not None for r in own) == filled
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_prepared_runs_are_whole_and_read_once(spark, data_root, name):
+    valid, _ = prepare.ingest(tables.raw_readings(spark, os.path.join(data_root, name)), whole_runs=True)
+    series = prepare.prepare_raw(valid)
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+    # imputed values averaged per bucket, straight from the rows
+    rows = valid.toPandas()
+    rows["RM_TEMP"] = rows["RM_TEMP"].fillna(rows.groupby("run_id")["RM_TEMP"].transform("mean"))
+    means = rows.groupby(["run_id", rows["ts"].dt.floor("15min")])["RM_TEMP"].mean()
+    got = series.select("run_id", "seq", "Datetime", "RM_TEMP", F.coalesce(*SENSORS).isNull().alias("empty")).toPandas()
+    for run, own in got.sort_values("Datetime").groupby("run_id"):
+        assert list(own["seq"]) == list(range(len(own)))
+        assert (own["Datetime"].diff().dropna() == dt.timedelta(minutes=15)).all()
+        expected = (means[run].reindex(own["Datetime"]) - 32) * 5 / 9
+        assert (own["RM_TEMP"].isna().to_numpy() == expected.isna().to_numpy()).all()
+        assert own["RM_TEMP"].to_numpy() == pytest.approx(expected.to_numpy(), nan_ok=True)
