@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.columns import KPIS
+from faultlens.columns import BASELINE_SCENARIO, KPIS
 from faultlens.operators.prepare import distinct_by_run
+from faultlens.session import collected
 
 # Each row stands for one 15-minute step: energy = power x (1/4) h.
 STEPS_PER_HOUR = 4.0
@@ -62,6 +63,41 @@ def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, mont
     )
 
 
+def kpi_trend(prepared: DataFrame) -> DataFrame:
+    """Mean daily KPIs of every scenario in every calendar month with readings, all years together.
+
+    Each scenario of the table has a row in each of these months, with ``run_days`` 0 and NULL KPIs
+    where it has no readings.
+    """
+    month = F.month("day").alias("month")
+    means = daily_kpis(prepared).groupBy(month, "scenario").agg(F.count(F.lit(1)).alias("run_days"), *[F.avg(k).alias(k) for k in KPIS])
+    means = collected(means)
+    # at most 12 months
+    months = F.array(*[F.lit(r["month"]) for r in means.select("month").distinct().collect()]).cast("array<int>")
+    grid = prepared.select("scenario").distinct().select(F.explode(months).alias("month"), "scenario")
+    same = (grid["month"] == means["month"]) & grid["scenario"].eqNullSafe(means["scenario"])
+    return grid.join(means, same, "left").select(
+        grid["month"], grid["scenario"], F.coalesce("run_days", F.lit(0)).cast("long").alias("run_days"), *KPIS
+    )
+
+
+def same_day_excess(daily: DataFrame, baseline: str = BASELINE_SCENARIO) -> DataFrame:
+    """Per fault scenario, its mean daily energy beyond that of the ``baseline`` runs on the same date.
+
+    Comparing equal dates takes the weather out. Run-days whose date has no baseline count in
+    ``run_days`` only; without any matched day the means are NULL.
+    """
+    energy = KPIS[:3]
+    own = F.col("scenario") == F.lit(baseline)
+    usual = daily.filter(own).groupBy("day").agg(*[F.avg(k).alias(f"usual_{k}") for k in energy], F.lit(True).alias("matched"))
+    faults = daily.filter(~own | F.col("scenario").isNull()).join(usual, "day", "left")
+    return faults.groupBy("scenario").agg(
+        F.count(F.lit(1)).alias("run_days"),
+        F.count("matched").alias("matched_days"),
+        *[F.avg(F.col(k) - F.col(f"usual_{k}")).alias(k) for k in energy],
+    )
+
+
 def monthly_kpis(prepared: DataFrame, months: dict[str, int], daily: DataFrame | None = None) -> DataFrame:
     """Per season and scenario, the mean of daily KPIs over run-days of that season's month.
 

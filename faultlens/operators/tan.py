@@ -295,12 +295,8 @@ def _model_row(model: TanModel, root_idx: int, width: int) -> DataFrame:
     return prior.withColumn("_m", F.lit(1)).join(cpt.withColumn("_m", F.lit(1)), "_m")
 
 
-def tan_predict(test: DataFrame, model: TanModel, on_unseen: str = "fail") -> DataFrame:
-    """Adds ``prediction``: the class maximising log prior + root + child log-probabilities.
-
-    Ties go to the first class in byte order. A bin (or parent bin) never seen in training fails
-    the job, or with ``on_unseen='skip'`` drops only that factor; no row is ever dropped.
-    """
+def _scored(test: DataFrame, model: TanModel, on_unseen: str) -> DataFrame:
+    """Adds ``_s``: each class's log prior + root + child log-probabilities, classes in byte order."""
     if on_unseen not in ("fail", "skip"):
         raise ValueError("on_unseen must be 'fail' or 'skip'")
     feats = model.features
@@ -313,17 +309,52 @@ def tan_predict(test: DataFrame, model: TanModel, on_unseen: str = "fail") -> Da
             keys.append(_cell(i, F.col(p), F.col(f), model.width))
     k = len(model.classes)
     zeros = F.array_repeat(F.lit(0.0), k)
-    labels = F.array(*[F.lit(c) for c in model.classes])
     staged = test.withColumn("_keys", F.array(*keys)).withColumn("_m", F.lit(1))
     joined = staged.join(F.broadcast(model.model), "_m")
+
     def lookup(key: Column) -> Column:
         return F.coalesce(F.get("cpt", key), zeros)
 
     scores = F.aggregate("_keys", F.col("prior"), lambda acc, key: F.zip_with(acc, lookup(key), lambda a, b: a + b))
-    best = labels[F.array_position(F.col("_s"), F.array_max(F.col("_s"))) - 1]
-    out = joined.withColumn("_s", scores)
     if on_unseen == "fail":
         unseen = F.exists("_keys", lambda key: F.get("cpt", key).isNull())
-        best = F.when(unseen, F.raise_error(F.lit("a test bin was not seen in training")).cast("string")).otherwise(best)
-    return out.withColumn("prediction", best).drop("_keys", "_m", "_s", "prior", "cpt")
+        failure = F.raise_error(F.lit("a test bin was not seen in training")).cast("array<double>")
+        scores = F.when(unseen, failure).otherwise(scores)
+    return joined.withColumn("_s", scores).drop("_keys", "_m", "prior", "cpt")
+
+
+def _labels(model: TanModel) -> Column:
+    return F.array(*[F.lit(c) for c in model.classes])
+
+
+def tan_predict(test: DataFrame, model: TanModel, on_unseen: str = "fail") -> DataFrame:
+    """Adds ``prediction``: the class maximising log prior + root + child log-probabilities.
+
+    Ties go to the first class in byte order. A bin (or parent bin) never seen in training fails
+    the job, or with ``on_unseen='skip'`` drops only that factor; no row is ever dropped.
+    """
+    best = F.array_position("_s", F.array_max("_s"))
+    return _scored(test, model, on_unseen).withColumn("prediction", F.get(_labels(model), best - 1)).drop("_s")
+
+
+def prediction_confidence(test: DataFrame, model: TanModel, on_unseen: str = "fail", margin: float = 0.1) -> DataFrame:
+    """Adds ``prediction`` and ``runner_up`` with their posterior shares, and ``near_tie`` if these differ by less than ``margin``.
+
+    The shares of all classes sum to 1. With a single class there is no runner-up, and its share is 0.
+    """
+    scored = _scored(test, model, on_unseen).withColumn("_top", F.array_max("_s"))
+    total = F.aggregate("_s", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_top")))
+    scored = scored.withColumn("_best", F.array_position("_s", F.col("_top"))).withColumn("share", F.lit(1.0) / total)
+    others = F.transform("_s", lambda s, i: F.when(i != F.col("_best") - 1, s))
+    scored = scored.withColumn("_others", others).withColumn("_next", F.array_max("_others"))
+    second = F.coalesce(F.exp(F.col("_next") - F.col("_top")) * F.col("share"), F.lit(0.0))
+    scored = scored.withColumns(
+        {
+            "prediction": F.get(_labels(model), F.col("_best") - 1),
+            "runner_up": F.get(_labels(model), F.array_position("_others", F.col("_next")) - 1),
+            "runner_up_share": second,
+            "near_tie": F.col("share") - second < margin,
+        }
+    )
+    return scored.drop("_s", "_top", "_best", "_others", "_next")
 

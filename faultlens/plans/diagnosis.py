@@ -22,9 +22,10 @@ from faultlens.functions.rules import merge_normal
 from faultlens.operators import discretize, metrics, prepare, tan
 from faultlens.operators.labels import class_counts as count_classes
 from faultlens.operators.prepare import distinct_by_run
+from faultlens.plans import ranking
 from faultlens.session import cached, collected, source_dir, written
 from faultlens.sources import tables
-from faultlens.sources.results import write_csv
+from faultlens.sources.results import read_ranking_csv, write_csv
 
 N_BINS_MAX = 5
 N_FEATURES = 15
@@ -322,6 +323,42 @@ def isolation_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(fit, train_model(spark, data_dir, fit, "equal"), JOB_ON_UNSEEN)
 
 
+def prediction_confidence(spark: SparkSession, data_dir: str, season: str = "winter", margin: float = 0.1) -> DataFrame:
+    """How sure the classifier is of each test row, and which class comes second."""
+    fit = fit_season(spark, data_dir, season)
+    rows = tan.prediction_confidence(fit.test(), train_model(spark, data_dir, fit), JOB_ON_UNSEEN, margin)
+    return rows.select("run_id", "seq", "label", "prediction", "share", "runner_up", "runner_up_share", "near_tie")
+
+
+def rank_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the faults, then train and test the classifier with class costs from that fresh ranking.
+
+    The ranking and each season's confusion matrix are written as CSV. A class without a weight in
+    the ranking costs as little as the lowest ranked one.
+    """
+    out_dir = source_dir(spark, "rank_then_diagnose", data_dir)
+    m, fir, norm = ranking.impact_tables(spark, data_dir)
+    ranking.rank_and_write(m, fir, norm, ranking.explicit_weights(spark, data_dir), out_dir)
+    out = spark.createDataFrame([], "season string, label string, cost double, ranked boolean, rows long, precision double, recall double")
+    for season in SEASONS:
+        fit = fit_season(spark, data_dir, season)
+        rows = {r["label"]: r["n"] for r in fit.split.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not rows:
+            continue
+        saved = read_ranking_csv(spark, f"{out_dir}/ranking_{season}", season).filter(F.col("exp_weight").isNotNull())
+        weights = {r["label"]: r["exp_weight"] for r in saved.collect()}
+        costs = {c: weights.get(c, min(weights.values())) for c in rows}
+        scored = written(classify(fit, tan.fit_tan(fit.train(), fit.features, costs), JOB_ON_UNSEEN), "scored")
+        report(scored, season, "fresh", out_dir)
+        confusion = metrics.confusion_matrix(scored)
+        classes = spark.createDataFrame(
+            [(season, c, float(costs[c]), c in weights, n) for c, n in rows.items()], "season string, label string, cost double, ranked boolean, rows long"
+        )
+        part = classes.join(metrics.class_precision(confusion), "label", "left").join(metrics.class_recall(confusion), "label", "left")
+        out = out.unionByName(part.fillna(0.0, ["precision", "recall"]))
+    return out
+
+
 def _winter_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, model = _winter_model(spark, data_dir)
     return written(classify(fit, model, JOB_ON_UNSEEN), "scored")

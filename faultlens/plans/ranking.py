@@ -114,6 +114,16 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_season(m).select("scenario", *KPIS)
 
 
+def season_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per scenario for every month with readings, so that impact can be ranked for any of them."""
+    return kpis.kpi_trend(tables.prepared_readings(spark, data_dir))
+
+
+def same_day_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra energy of each fault per day against fault-free operation on the same date."""
+    return kpis.same_day_excess(kpis.daily_kpis(tables.prepared_readings(spark, data_dir)))
+
+
 def fault_impact_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """January impact ratio of each fault scenario against the baseline."""
     _, fir, _ = impact_tables(spark, data_dir, ("winter",))
