@@ -2,50 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from faultlens.columns import SENSORS
+from faultlens.columns import FAN_POWER, P_COOLING, P_HEATING, SENSORS
 from faultlens.functions import units
 from faultlens.functions.timeparse import parse_time_column
 from faultlens.operators import prepare
 from faultlens.operators.kpis import STEPS_PER_HOUR
+from faultlens.session import cached
 from faultlens.sources.tables import PREPARED_SCHEMA, RAW_SCHEMA
-from faultlens.streaming.common import MAX_FILE_AGE, latest, run_to_end, stream_dir, stream_table, write_batch
-
-INGEST_COLUMNS = ("run_id", "scenario", "seq", "ts", *SENSORS)
+from faultlens.streaming.common import (
+    MAX_FILE_AGE,
+    append_new,
+    latest,
+    run_to_end,
+    stored_rows,
+    stored_schema,
+    stream_dir,
+    stream_table,
+    touched_parts,
+    write_batch,
+)
+
+READINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("scenario", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        *(T.StructField(c, T.DoubleType()) for c in SENSORS),
+    ]
+)
+INGEST_COLUMNS = tuple(READINGS_SCHEMA.names)
+ENERGY_COLUMNS = ("run_id", "seq", "scenario", "Datetime", P_HEATING, P_COOLING, FAN_POWER)
+
+
+def _run_stream(rows: DataFrame, sink: Callable[[DataFrame, int], None], progress: str) -> None:
+    """Hand every micro-batch of ``rows`` to ``sink`` until the input is used up."""
+    stream = rows.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
+    run_to_end(stream.trigger(availableNow=True).start())
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> None:
     """Stream raw readings into ``out/readings`` (valid, distinct) and ``out/quarantine``.
 
-    Repeated deliveries are removed by the stream's key state on (run_id, seq), so a copy arriving
-    in a later batch adds nothing; late rows are kept as they come.
+    A copy arriving in a later batch adds nothing; late rows are kept as they come.
     """
-    raw = stream_table(spark, data_dir, "fcu_raw_readings", RAW_SCHEMA, max_files)
-    tagged = raw.withColumn("_ts", parse_time_column("Datetime")).withColumn("_valid", F.col("_ts").isNotNull())
-    distinct = tagged.dropDuplicates(["run_id", "seq", "_valid"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        valid = batch.filter(F.col("_valid")).select(
-            "run_id", "scenario", "seq", F.col("_ts").alias("ts"), *[units.nan_to_null(F.col(c)).alias(c) for c in SENSORS]
-        )
-        write_batch(valid, f"{out}/readings", batch_id)
-        write_batch(batch.filter(~F.col("_valid")).drop("_ts", "_valid"), f"{out}/quarantine", batch_id)
-        batch.unpersist()
-
-    query = (
-        distinct.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{out}/_progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+        with cached(batch.withColumn("_ts", parse_time_column("Datetime"))) as timed:
+            valid = timed.filter(F.col("_ts").isNotNull()).select(
+                "run_id", "scenario", "seq", F.col("_ts").alias("ts"), *[units.nan_to_null(F.col(c)).alias(c) for c in SENSORS]
+            )
+            append_new(valid, f"{out}/readings", batch_id)
+            write_batch(timed.filter(F.col("_ts").isNull()).drop("_ts"), f"{out}/quarantine", batch_id)
+
+    _run_stream(stream_table(spark, data_dir, "fcu_raw_readings", RAW_SCHEMA, max_files), sink, f"{out}/_progress")
 
 
-def ingested_readings(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/readings").drop("batch").select(*INGEST_COLUMNS)
+def ingested_readings(spark: SparkSession, out: str, parts: list[int] | None = None) -> DataFrame:
+    return stored_rows(spark, f"{out}/readings", READINGS_SCHEMA, parts).select(*INGEST_COLUMNS)
 
 
 def raw_telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,35 +76,33 @@ def raw_telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _readings_stream(spark: SparkSession, out: str) -> DataFrame:
-    schema = spark.read.parquet(f"{out}/readings").schema
+    schema = stored_schema(READINGS_SCHEMA)
     return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(f"{out}/readings")
 
 
 def daily_energy_stream(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> None:
-    """Stream prepared readings into per-(run, day) energy sums, updated as days change."""
-    rows = stream_table(spark, data_dir, "fcu_prepared_readings", PREPARED_SCHEMA, max_files)
-    rows = rows.filter(F.col("Datetime").isNotNull()).dropDuplicates(["run_id", "seq"])
+    """Stream prepared readings into energy sums per run and day, one row for each batch that adds to a day."""
     step = F.lit(STEPS_PER_HOUR)
-    sums = rows.groupBy("run_id", F.to_date("Datetime").alias("day"), "scenario").agg(
-        F.sum(F.col("P_heating") / step).alias("heat"),
-        F.sum(F.col("P_cooling") / step).alias("cool"),
-        F.sum(F.col("FCU_WAT") / step).alias("fan"),
-    )
-    query = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, f"{out}/days", bid))
-        .option("checkpointLocation", f"{out}/_progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.filter(F.col("Datetime").isNotNull()).select(*ENERGY_COLUMNS)
+        new = append_new(timed, f"{out}/readings", batch_id)
+        sums = new.groupBy("run_id", F.to_date("Datetime").alias("day"), "scenario").agg(
+            F.sum(F.col(P_HEATING) / step).alias("heat"),
+            F.sum(F.col(P_COOLING) / step).alias("cool"),
+            F.sum(F.col(FAN_POWER) / step).alias("fan"),
+        )
+        write_batch(sums, f"{out}/days", batch_id)
+
+    _run_stream(stream_table(spark, data_dir, "fcu_prepared_readings", PREPARED_SCHEMA, max_files), sink, f"{out}/_progress")
 
 
 def stream_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily heating and cooling kWh and fan Wh per run and day, maintained by a stream."""
     out = stream_dir(spark, "daily_energy", data_dir)
     daily_energy_stream(spark, data_dir, out)
-    days = latest(spark, f"{out}/days", ["run_id", "day"])
+    days = spark.read.parquet(f"{out}/days").groupBy("run_id", "day", "scenario")
+    days = days.agg(*[F.sum(c).alias(c) for c in ("heat", "cool", "fan")])
     return days.select(
         "run_id",
         "day",
@@ -96,19 +114,15 @@ def stream_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_sums_stream(spark: SparkSession, out: str) -> None:
-    """Stream the ingested readings into per-(run, bucket) sums and counts of every sensor."""
-    rows = _readings_stream(spark, out)
-    sums = rows.groupBy("run_id", F.window("ts", prepare.BUCKET).start.alias("bucket_start")).agg(
-        *[F.sum(c).alias(f"s_{c}") for c in SENSORS], *[F.count(c).alias(f"n_{c}") for c in SENSORS]
-    )
-    query = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, f"{out}/buckets", bid))
-        .option("checkpointLocation", f"{out}/_bucket_progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    """Stream the ingested readings into sums and counts of every sensor per run and bucket, one row for each batch that adds to a bucket."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("run_id", F.window("ts", prepare.BUCKET).start.alias("bucket_start")).agg(
+            *[F.sum(c).alias(f"s_{c}") for c in SENSORS], *[F.count(c).alias(f"n_{c}") for c in SENSORS]
+        )
+        write_batch(sums, f"{out}/buckets", batch_id)
+
+    _run_stream(_readings_stream(spark, out), sink, f"{out}/_bucket_progress")
 
 
 def stream_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +130,8 @@ def stream_resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     out = stream_dir(spark, "resample", data_dir)
     ingest_stream(spark, data_dir, out)
     bucket_sums_stream(spark, out)
-    b = latest(spark, f"{out}/buckets", ["run_id", "bucket_start"])
-    means = b.select(
-        "run_id",
-        "bucket_start",
-        *[F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}") / F.col(f"n_{c}")).alias(c) for c in SENSORS],
-    )
+    buckets = spark.read.parquet(f"{out}/buckets").groupBy("run_id", "bucket_start")
+    means = buckets.agg(*[F.try_divide(F.sum(f"s_{c}"), F.sum(f"n_{c}")).alias(c) for c in SENSORS])
     return prepare.with_empty_buckets(means, SENSORS)
 
 
@@ -133,11 +143,10 @@ def control_state_stream(spark: SparkSession, out: str) -> None:
     on are recomputed, starting from the latch states after the rows before it (one partial
     aggregation over those rows); earlier rows keep the states written by earlier batches.
     """
-    rows = _readings_stream(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         starts = batch.groupBy("run_id").agg(F.min(prepare.run_key()).alias("_start"))
-        history = ingested_readings(spark, out).join(starts, "run_id")
+        history = ingested_readings(spark, out, touched_parts(batch)).join(starts, "run_id")
         later = prepare.run_key() >= F.col("_start")
         tail = history.filter(later).drop("_start")
         carry = prepare.latch_carry(history.filter(~later).drop("_start"))
@@ -145,13 +154,7 @@ def control_state_stream(spark: SparkSession, out: str) -> None:
         states = prepare.state_on_off(latched).select("run_id", "seq", "Cooling_state", "Heating_state")
         write_batch(states, f"{out}/states", batch_id)
 
-    query = (
-        rows.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{out}/_state_progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    _run_stream(_readings_stream(spark, out), sink, f"{out}/_state_progress")
 
 
 def stream_control_state(spark: SparkSession, data_dir: str) -> DataFrame:

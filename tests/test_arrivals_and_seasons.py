@@ -4,10 +4,14 @@ import os
 import shutil
 import time
 
+from pyspark.sql import functions as F
+
 from faultlens.functions.timeparse import parse_time_column
 from faultlens.operators import impact
 from faultlens.plans import diagnosis, ranking, telemetry
 from faultlens.streaming import jobs as streaming
+from faultlens.streaming.common import stream_dir
+from tests.oracle import same_rows
 
 
 def test_stream_keeps_files_that_carry_an_old_date(spark, small_dir, tmp_path):
@@ -24,6 +28,23 @@ def test_stream_keeps_files_that_carry_an_old_date(spark, small_dir, tmp_path):
     assert streamed == telemetry.raw_telemetry_ingest(spark, str(tmp_path)).count()
 
 
+def test_streams_over_many_batches_equal_the_batch_jobs(spark, small_dir, tmp_path):
+    # rows dealt to three files at random, so days and buckets fill up over several batches; a fourth file repeats some
+    for name in ("fcu_raw_readings", "fcu_prepared_readings"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        deal = F.pmod(F.xxhash64("run_id", "seq"), F.lit(3))
+        for some in (deal == 0, deal == 1, deal == 2, F.col("seq") % 5 == 0):
+            rows.where(some).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    source = str(tmp_path)
+    streaming.daily_energy_stream(spark, source, stream_dir(spark, "daily_energy", source), max_files=1)
+    same_rows(streaming.stream_daily_energy(spark, source), ranking.daily_energy(spark, source).toPandas())
+    out = stream_dir(spark, "resample", source)
+    streaming.ingest_stream(spark, source, out, max_files=1)
+    assert spark.read.parquet(f"{out}/readings").select("batch").distinct().count() >= 3
+    streaming.bucket_sums_stream(spark, out)
+    same_rows(streaming.stream_resample_mean(spark, source), telemetry.resample_mean(spark, source).toPandas())
+
+
 def test_a_season_without_rows_gives_a_report_of_zero_rows(spark, small_dir, tmp_path):
     prepared = spark.read.parquet(f"{small_dir}/fcu_prepared_readings.parquet")
     prepared.where("Month in (11, 12, 1, 2)").write.parquet(str(tmp_path / "fcu_prepared_readings.parquet"))
