@@ -6,6 +6,8 @@ partitioned by season and joins on season stay small however large the telemetry
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,6 +120,37 @@ def sampled_weights(spark: SparkSession, seasons, n: int = 10_000, seed: int = 4
     return shares.groupBy("season").agg(*[F.avg(c).alias(c) for c in CRITERIA])
 
 
+def weight_draws(weights: DataFrame, concentration: float = 5.0, n: int = 10_000, seed: int = 42) -> DataFrame:
+    """(season, draw, one column per criterion): ``n`` seeded Dirichlet draws around each season's weights.
+
+    A criterion's parameter is its weight times ``concentration``: the larger, the closer the draws
+    stay to the weights. Size depends on ``n`` and the number of seasons alone.
+    """
+    parts = []
+    for row in weights.orderBy("season").collect():
+        shares = np.random.default_rng(seed).dirichlet([concentration * row[c] for c in CRITERIA], n)
+        parts.append(pd.DataFrame(shares, columns=list(CRITERIA)).assign(season=row["season"], draw=range(n)))
+    return weights.sparkSession.createDataFrame(pd.concat(parts))
+
+
+def ranking_robustness(norm: DataFrame, draws: DataFrame) -> DataFrame:
+    """Per season and scenario, over the weight vectors of ``draws``: mean score, mean rank and share of first places.
+
+    Ties share the lowest rank. A scenario with a NULL criterion is not ranked and gets NULLs.
+    """
+    values = norm.select("season", "scenario", *[F.col(c).alias(f"v_{c}") for c in CRITERIA])
+    # a few dozen scenarios meet each draw of their season
+    scored = draws.join(F.broadcast(values.dropna(subset=[f"v_{c}" for c in CRITERIA])), "season")
+    scored = scored.select("season", "draw", "scenario", sum(F.col(c) * F.col(f"v_{c}") for c in CRITERIA).alias("score"))
+    rank = F.rank().over(Window.partitionBy("season", "draw").orderBy(F.desc("score")))
+    means = scored.withColumn("rank", rank).groupBy("season", "scenario").agg(
+        F.avg("score").alias("score"),
+        F.avg("rank").alias("mean_rank"),
+        F.avg((F.col("rank") == 1).cast("double")).alias("first_share"),
+    )
+    return norm.select("season", "scenario").join(means, ["season", "scenario"], "left")
+
+
 def rank_faults(scores: DataFrame, normal_score: float = NORMAL_SCORE, seasons: DataFrame | None = None) -> DataFrame:
     """Add the class ``Normal`` at score 100 to each season and rank by score, largest first.
 

@@ -7,7 +7,8 @@ of the test rows -> metrics.
 
 The season's training set is cached while cuts and features are fitted; the split then stands in a
 written table, so nothing stays cached once a job returns. Everything brought to the driver is
-model-sized (cuts, feature scores, class counts, 105 pair weights).
+model-sized (cuts, feature scores, class counts, 105 pair weights). Jobs about one season take it as
+an argument.
 """
 
 from __future__ import annotations
@@ -148,21 +149,21 @@ def _empty_report(spark: SparkSession, season: str, scheme: str) -> DataFrame:
 # ---- jobs ---------------------------------------------------------------------------------
 
 
-def diagnosis_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winter classifier input."""
-    return training_set(tables.prepared_readings(spark, data_dir), "winter")
+def diagnosis_training_set(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's classifier input."""
+    return training_set(tables.prepared_readings(spark, data_dir), season)
 
 
-def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter diagnosis classes with their row counts, in code-point order."""
-    return count_classes(diagnosis_training_set(spark, data_dir))
+def class_counts(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's diagnosis classes with their row counts, in code-point order."""
+    return count_classes(diagnosis_training_set(spark, data_dir, season))
 
 
-def class_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost of each winter class from the saved winter ranking; fails for an unranked class."""
-    rows = diagnosis_training_set(spark, data_dir)
+def class_costs(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Cost of each class from the saved ranking; fails for an unranked class."""
+    rows = diagnosis_training_set(spark, data_dir, season)
     classes = [r["label"] for r in count_classes(rows).orderBy("class_no").collect()]
-    costs = tan.class_costs(classes, tables.saved_rankings(spark, data_dir), "winter", "ranked")
+    costs = tan.class_costs(classes, tables.saved_rankings(spark, data_dir), season, "ranked")
     return spark.createDataFrame(list(costs.items()), "label string, cost double")
 
 
@@ -171,9 +172,9 @@ def _long_bins(binned: DataFrame, features) -> DataFrame:
     return binned.select("run_id", "seq", F.inline(pairs))
 
 
-def bin_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equal-width bins (5, from 0) of the 19 features over the winter training set."""
-    rows = diagnosis_training_set(spark, data_dir)
+def bin_equal_width(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Equal-width bins (5, from 0) of the 19 features over the season's training set."""
+    rows = diagnosis_training_set(spark, data_dir, season)
     return _long_bins(discretize.bin_equal_width(rows, FEATURES, N_BINS_MAX), FEATURES)
 
 
@@ -198,29 +199,29 @@ def split_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate cut points of each feature on the winter stride sample."""
-    rows = diagnosis_training_set(spark, data_dir)
+def split_candidates(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Candidate cut points of each feature on the season's stride sample."""
+    rows = diagnosis_training_set(spark, data_dir, season)
     values = discretize.fitting_values(rows, FEATURES)
     return discretize.split_candidates(discretize.stride_sample(values, STRIDE)).select("feature", "cut")
 
 
-def entropy_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Greedy entropy cuts (up to 4 per feature) of the winter training set."""
-    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+def entropy_cuts(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Greedy entropy cuts (up to 4 per feature) of the season's training set."""
+    with cached(diagnosis_training_set(spark, data_dir, season)) as rows:
         return discretize.cuts_frame(spark, discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE))
 
 
-def bin_by_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every winter row's bin per feature under the winter entropy cuts."""
-    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+def bin_by_cuts(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Every row's bin per feature under the season's entropy cuts."""
+    with cached(diagnosis_training_set(spark, data_dir, season)) as rows:
         cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
     return _long_bins(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
 
 
-def feature_mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mutual information (nats) of each entropy-binned winter feature with the label."""
-    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+def feature_mutual_info(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Mutual information (nats) of each entropy-binned feature with the label."""
+    with cached(diagnosis_training_set(spark, data_dir, season)) as rows:
         cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
         return collected(discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES))
 
@@ -229,97 +230,97 @@ def _selection_frame(spark: SparkSession, selected) -> DataFrame:
     return spark.createDataFrame([(i + 1, f, float(m)) for i, (f, m) in enumerate(selected)], "position int, feature string, mi double")
 
 
-def select_features_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 winter features whose entropy-cut bins carry the most label information."""
-    with cached(diagnosis_training_set(spark, data_dir)) as rows:
+def select_features_entropy(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """The 15 features whose entropy-cut bins carry the most label information."""
+    with cached(diagnosis_training_set(spark, data_dir, season)) as rows:
         return _selection_frame(spark, _fit_bins(rows)[1])
 
 
-def select_features_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 winter features whose equal-width bins carry the most label information."""
-    rows = diagnosis_training_set(spark, data_dir)
+def select_features_uniform(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """The 15 features whose equal-width bins carry the most label information."""
+    rows = diagnosis_training_set(spark, data_dir, season)
     mi = discretize.feature_mutual_info(discretize.bin_equal_width(rows, FEATURES, N_BINS_MAX), FEATURES)
     return _selection_frame(spark, discretize.top_features(mi, N_FEATURES))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter labelled rows split 80/20 by class with seed 42."""
-    rows = diagnosis_training_set(spark, data_dir).filter(F.col("label").isNotNull())
+def stratified_split(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's labelled rows split 80/20 by class with seed 42."""
+    rows = diagnosis_training_set(spark, data_dir, season).filter(F.col("label").isNotNull())
     return tan.stratified_split(rows.select("run_id", "seq", "label"), TEST_SHARE, SEED)
 
 
-def _winter_model(spark: SparkSession, data_dir: str):
-    fit = fit_season(spark, data_dir, "winter")
+def _season_model(spark: SparkSession, data_dir: str, season: str = "winter"):
+    fit = fit_season(spark, data_dir, season)
     return fit, train_model(spark, data_dir, fit, "ranked")
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter class weights under ranked costs."""
-    fit = fit_season(spark, data_dir, "winter")
+def class_weights(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's class weights under ranked costs."""
+    fit = fit_season(spark, data_dir, season)
     costs = costs_for(spark, data_dir, fit, "ranked")
     counts = {r["label"]: r["n"] for r in fit.train().groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     w = tan.class_weights(counts, {c: costs[c] for c in counts})
     return spark.createDataFrame([(c, counts[c], w[c]) for c in sorted(counts)], "label string, n long, weight double")
 
 
-def pairwise_cmi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-weighted conditional mutual information of every pair of selected winter features."""
-    _, model = _winter_model(spark, data_dir)
+def pairwise_cmi(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Class-weighted conditional mutual information of every pair of selected features."""
+    _, model = _season_model(spark, data_dir, season)
     return spark.createDataFrame(model.cmi, "feature_a string, feature_b string, cmi double")
 
 
-def tan_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parent of each selected winter feature in the learned tree (NULL for the root)."""
-    _, model = _winter_model(spark, data_dir)
+def tan_structure(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Parent of each selected feature in the learned tree (NULL for the root)."""
+    _, model = _season_model(spark, data_dir, season)
     rows = [(f, model.parents[f], i + 1) for i, f in enumerate(model.features)]
     return spark.createDataFrame(rows, "feature string, parent string, position int")
 
 
-def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothed cost-weighted winter class priors."""
-    _, model = _winter_model(spark, data_dir)
+def class_priors(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Smoothed cost-weighted class priors."""
+    _, model = _season_model(spark, data_dir, season)
     return model.priors.select("label", "prior")
 
 
-def root_cpt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """P(root bin | class) of the winter model."""
-    _, model = _winter_model(spark, data_dir)
+def root_cpt(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """P(root bin | class) of the season's model."""
+    _, model = _season_model(spark, data_dir, season)
     return model.root_cpt.select("label", "bin", "prob")
 
 
-def child_cpts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """P(bin | class, parent bin) of every non-root winter feature."""
-    _, model = _winter_model(spark, data_dir)
+def child_cpts(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """P(bin | class, parent bin) of every non-root feature."""
+    _, model = _season_model(spark, data_dir, season)
     return model.child_cpts.select("feature", "label", "parent_bin", "bin", "prob")
 
 
-def tan_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter test rows with the class predicted by the ranked-cost model."""
-    fit, model = _winter_model(spark, data_dir)
+def tan_predict(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's test rows with the class predicted by the ranked-cost model."""
+    fit, model = _season_model(spark, data_dir, season)
     return classify(fit, model, JOB_ON_UNSEEN)
 
 
-def tan_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True and predicted labels of the winter test rows (ranked costs)."""
-    return tan_predict(spark, data_dir)
+def tan_classify(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """True and predicted labels of the season's test rows (ranked costs)."""
+    return tan_predict(spark, data_dir, season)
 
 
-def tan_classify_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def tan_classify_train_only(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
     """As tan_classify, with cuts and features fitted on the training rows only."""
-    fit = fit_season(spark, data_dir, "winter", train_only=True)
+    fit = fit_season(spark, data_dir, season, train_only=True)
     model = train_model(spark, data_dir, fit, "ranked")
     return classify(fit, model, JOB_ON_UNSEEN)
 
 
-def detection_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter classifier on the detection target (Normal against Fault), equal costs."""
-    fit = fit_season(spark, data_dir, "winter", target="label_detection")
+def detection_classify(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's classifier on the detection target (Normal against Fault), equal costs."""
+    fit = fit_season(spark, data_dir, season, target="label_detection")
     return classify(fit, train_model(spark, data_dir, fit, "equal"), JOB_ON_UNSEEN)
 
 
-def isolation_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter classifier on the isolation target (Normal or a component group), equal costs."""
-    fit = fit_season(spark, data_dir, "winter", target="label_isolation")
+def isolation_classify(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's classifier on the isolation target (Normal or a component group), equal costs."""
+    fit = fit_season(spark, data_dir, season, target="label_isolation")
     return classify(fit, train_model(spark, data_dir, fit, "equal"), JOB_ON_UNSEEN)
 
 
@@ -359,43 +360,43 @@ def rank_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _winter_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit, model = _winter_model(spark, data_dir)
+def _season_scored(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    fit, model = _season_model(spark, data_dir, season)
     return written(classify(fit, model, JOB_ON_UNSEEN), "scored")
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winter test rows counted per (true, predicted) class."""
-    return metrics.confusion_matrix(_winter_scored(spark, data_dir))
+def confusion_matrix(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """A season's test rows counted per (true, predicted) class."""
+    return metrics.confusion_matrix(_season_scored(spark, data_dir, season))
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.rates(_winter_scored(spark, data_dir)).select("accuracy")
+def accuracy(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    return metrics.rates(_season_scored(spark, data_dir, season)).select("accuracy")
 
 
-def false_alarm_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.rates(_winter_scored(spark, data_dir)).select("far")
+def false_alarm_rate(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    return metrics.rates(_season_scored(spark, data_dir, season)).select("far")
 
 
-def false_negative_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.rates(_winter_scored(spark, data_dir)).select("fnr")
+def false_negative_rate(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    return metrics.rates(_season_scored(spark, data_dir, season)).select("fnr")
 
 
-def misdiagnosis_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.rates(_winter_scored(spark, data_dir)).select("mdr")
+def misdiagnosis_rate(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    return metrics.rates(_season_scored(spark, data_dir, season)).select("mdr")
 
 
-def class_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.class_precision(metrics.confusion_matrix(_winter_scored(spark, data_dir)))
+def class_precision(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    return metrics.class_precision(metrics.confusion_matrix(_season_scored(spark, data_dir, season)))
 
 
-def class_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.class_recall(metrics.confusion_matrix(_winter_scored(spark, data_dir)))
+def class_recall(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    return metrics.class_recall(metrics.confusion_matrix(_season_scored(spark, data_dir, season)))
 
 
-def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics of the winter ranked-cost run; writes its confusion matrix."""
-    return report(_winter_scored(spark, data_dir), "winter", "ranked", source_dir(spark, "diagnosis", data_dir))
+def performance_report(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Metrics of the season's ranked-cost run; writes its confusion matrix."""
+    return report(_season_scored(spark, data_dir, season), season, "ranked", source_dir(spark, "diagnosis", data_dir))
 
 
 def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> DataFrame:

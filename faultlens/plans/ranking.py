@@ -86,7 +86,7 @@ def fault_impact_ranking_sampled(spark: SparkSession, data_dir: str) -> DataFram
     return rank_and_write(m, fir, norm, w, source_dir(spark, "ranking_sampled", data_dir), write_impact=False)
 
 
-def _one_season(df: DataFrame, season: str = "winter") -> DataFrame:
+def _one_season(df: DataFrame, season: str) -> DataFrame:
     return df.filter(F.col("season") == F.lit(season)).drop("season")
 
 
@@ -108,10 +108,10 @@ def daily_air_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("run_id", "day", "scenario", "iaq_ratio")
 
 
-def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January KPIs per scenario (mean over run-days)."""
-    m = kpis.monthly_kpis(tables.prepared_readings(spark, data_dir), season_months(("winter",)))
-    return _one_season(m).select("scenario", *KPIS)
+def monthly_kpis(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """KPIs per scenario (mean over run-days)."""
+    m = kpis.monthly_kpis(tables.prepared_readings(spark, data_dir), season_months((season,)))
+    return _one_season(m, season).select("scenario", *KPIS)
 
 
 def season_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,48 +124,54 @@ def same_day_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.same_day_excess(kpis.daily_kpis(tables.prepared_readings(spark, data_dir)))
 
 
-def fault_impact_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January impact ratio of each fault scenario against the baseline."""
-    _, fir, _ = impact_tables(spark, data_dir, ("winter",))
-    return _one_season(fir)
+def fault_impact_ratio(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Impact ratio of each fault scenario against the baseline."""
+    _, fir, _ = impact_tables(spark, data_dir, (season,))
+    return _one_season(fir, season)
 
 
-def normalize_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January impact ratios clipped at 0 and scaled to 0..100 per criterion."""
-    _, _, norm = impact_tables(spark, data_dir, ("winter",))
-    return _one_season(norm)
+def normalize_impact(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Impact ratios clipped at 0 and scaled to 0..100 per criterion."""
+    _, _, norm = impact_tables(spark, data_dir, (season,))
+    return _one_season(norm, season)
 
 
-def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January weighted score with the winter criterion weights."""
-    _, _, norm = impact_tables(spark, data_dir, ("winter",))
-    return _one_season(impact.weighted_score(norm, explicit_weights(spark, data_dir)))
+def weighted_score(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Weighted score with the season's criterion weights."""
+    _, _, norm = impact_tables(spark, data_dir, (season,))
+    return _one_season(impact.weighted_score(norm, explicit_weights(spark, data_dir)), season)
 
 
-def weighted_score_expected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January weighted score with the expected flat-Dirichlet weights (0.2 each)."""
-    _, _, norm = impact_tables(spark, data_dir, ("winter",))
-    return _one_season(impact.weighted_score_expected(norm))
+def weighted_score_expected(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Weighted score with the expected flat-Dirichlet weights (0.2 each)."""
+    _, _, norm = impact_tables(spark, data_dir, (season,))
+    return _one_season(impact.weighted_score_expected(norm), season)
 
 
-def weighted_score_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January weighted score averaged over 10,000 seeded flat-Dirichlet draws."""
-    _, _, norm = impact_tables(spark, data_dir, ("winter",))
-    return _one_season(impact.weighted_score(norm, impact.sampled_weights(spark, ("winter",))))
+def weighted_score_sampled(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Weighted score averaged over 10,000 seeded flat-Dirichlet draws."""
+    _, _, norm = impact_tables(spark, data_dir, (season,))
+    return _one_season(impact.weighted_score(norm, impact.sampled_weights(spark, (season,))), season)
 
 
-def rank_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January ranking of fault scenarios by weighted score, Normal fixed at 100."""
-    m, _, norm = impact_tables(spark, data_dir, ("winter",))
+def rank_faults(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Ranking of fault scenarios by weighted score, Normal fixed at 100."""
+    m, _, norm = impact_tables(spark, data_dir, (season,))
     scores = impact.weighted_score(norm, explicit_weights(spark, data_dir))
-    return _one_season(impact.rank_faults(scores, seasons=m)).select("label", "score", "rank")
+    return _one_season(impact.rank_faults(scores, seasons=m), season).select("label", "score", "rank")
 
 
-def rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January ranking with class weights (m - rank + 1)^2 normalised."""
-    m, _, norm = impact_tables(spark, data_dir, ("winter",))
+def rank_weights(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """Ranking with class weights (m - rank + 1)^2 normalised."""
+    m, _, norm = impact_tables(spark, data_dir, (season,))
     scores = impact.weighted_score(norm, explicit_weights(spark, data_dir))
-    return _one_season(rank(scores, m)).select("label", "score", "rank", "exp_weight")
+    return _one_season(rank(scores, m), season).select("label", "score", "rank", "exp_weight")
+
+
+def ranking_robustness(spark: SparkSession, data_dir: str, concentration: float = 5.0, draws: int = 10_000) -> DataFrame:
+    """How firmly each fault holds its place when the criterion weights vary around the season's own."""
+    _, _, norm = impact_tables(spark, data_dir)
+    return impact.ranking_robustness(norm, impact.weight_draws(explicit_weights(spark, data_dir), concentration, draws))
 
 
 def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +181,7 @@ def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.compare_rankings(new, tables.saved_rankings(spark, data_dir))
 
 
-def read_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved winter ranking as class weights."""
+def read_ranking(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
+    """The saved ranking of a season as class weights."""
     saved = tables.saved_rankings(spark, data_dir)
-    return saved.filter(F.col("season") == F.lit("winter")).select("label", "exp_weight").dropDuplicates()
+    return saved.filter(F.col("season") == F.lit(season)).select("label", "exp_weight").dropDuplicates()

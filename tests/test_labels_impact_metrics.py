@@ -147,3 +147,22 @@ def test_rates_null_on_empty_denominators(spark):
     scored = spark.createDataFrame([("F1", "F1")], "label string, prediction string")
     r = metrics.rates(scored).first()
     assert (r["accuracy"], r["far"], r["fnr"], r["mdr"]) == (100.0, None, None, 0.0)
+
+
+def test_ranking_robustness_equals_ranking_every_draw(spark):
+    values = {"a": (90.0, 10.0, 0.0, 5.0, 0.0), "b": (10.0, 90.0, 20.0, 5.0, 0.0), "c": (10.0, 90.0, 20.0, 5.0, 0.0), "d": (None, 100.0, 100.0, 100.0, 100.0)}
+    columns = "season string, scenario string, " + ", ".join(f"{c} double" for c in CRITERIA)
+    norm = spark.createDataFrame([("winter", k, *v) for k, v in values.items()], columns)
+    weights = spark.createDataFrame([("winter", 0.4, 0.3, 0.1, 0.1, 0.1)], "season string, " + ", ".join(f"{c} double" for c in CRITERIA))
+    draws = impact.weight_draws(weights, n=2_000)
+    score, rank, first = ({k: 0.0 for k in "abc"} for _ in range(3))
+    for w in draws.collect():
+        own = {k: sum(w[c] * x for c, x in zip(CRITERIA, values[k], strict=True)) for k in "abc"}
+        for k in own:
+            place = 1 + sum(x > own[k] for x in own.values())
+            score[k], rank[k], first[k] = score[k] + own[k] / 2000, rank[k] + place / 2000, first[k] + (place == 1) / 2000
+    got = {r["scenario"]: r for r in impact.ranking_robustness(norm, draws).collect()}
+    for k in "abc":
+        assert (got[k]["score"], got[k]["mean_rank"], got[k]["first_share"]) == pytest.approx((score[k], rank[k], first[k]))
+    assert got["a"]["score"] == pytest.approx(0.4 * 90 + 0.3 * 10 + 0.5, abs=2)
+    assert tuple(got["d"])[2:] == (None, None, None)
