@@ -9,10 +9,11 @@ one-row model (log-probability arrays over the sorted classes), so it needs no s
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.operators.discretize import TIE_DECIMALS, _mutual_info
@@ -295,6 +296,20 @@ def _model_row(model: TanModel, root_idx: int, width: int) -> DataFrame:
     return prior.withColumn("_m", F.lit(1)).join(cpt.withColumn("_m", F.lit(1)), "_m")
 
 
+def save_classifier(model: TanModel, cuts: dict[str, list[float]], path: str) -> None:
+    """Write what scoring needs, the features' cut points included, as a one-row table that replaces an earlier one."""
+    about = {"features": model.features, "parents": model.parents, "classes": model.classes, "width": model.width, "cuts": cuts}
+    model.model.select("prior", "cpt", F.lit(json.dumps(about)).alias("about")).write.mode("overwrite").parquet(path)
+
+
+def load_classifier(spark: SparkSession, path: str) -> tuple[TanModel, dict[str, list[float]]]:
+    """(model, cut points) as :func:`save_classifier` wrote them; the model can score but has no probability tables."""
+    saved = spark.read.parquet(path)
+    about = json.loads(saved.first()["about"])
+    cuts = about.pop("cuts")
+    return TanModel(**about, weights={}, counts={}, model=collected(saved.select("prior", F.lit(1).alias("_m"), "cpt"))), cuts
+
+
 def _scored(test: DataFrame, model: TanModel, on_unseen: str) -> DataFrame:
     """Adds ``_s``: each class's log prior + root + child log-probabilities, classes in byte order."""
     if on_unseen not in ("fail", "skip"):

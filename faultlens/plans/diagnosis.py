@@ -18,12 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.columns import FEATURES, SEASON_MONTHS
+from faultlens.columns import FEATURES, NORMAL, SEASON_MONTHS
 from faultlens.functions.rules import merge_normal
 from faultlens.operators import discretize, metrics, prepare, tan
 from faultlens.operators.labels import class_counts as count_classes
 from faultlens.operators.prepare import distinct_by_run
-from faultlens.plans import ranking
+from faultlens.plans import ranking, telemetry
 from faultlens.session import cached, collected, source_dir, written
 from faultlens.sources import tables
 from faultlens.sources.results import read_ranking_csv, write_csv
@@ -360,6 +360,59 @@ def rank_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def save_season_classifier(spark: SparkSession, data_dir: str, season: str, path: str) -> bool:
+    """Train on all labelled rows of a season with ranked costs and save the classifier; False if there are none."""
+    labelled = training_set(tables.prepared_readings(spark, data_dir), season).filter(F.col("label").isNotNull())
+    with cached(labelled):
+        classes = [r["label"] for r in count_classes(labelled).orderBy("class_no").collect()]
+        if not classes:
+            return False
+        cuts, selected = _fit_bins(labelled)
+        features = [f for f, _ in selected]
+        costs = tan.class_costs(classes, tables.saved_rankings(spark, data_dir), season)
+        model = tan.fit_tan(discretize.bin_by_cuts(labelled, cuts, features), features, costs)
+    tan.save_classifier(model, {f: cuts[f] for f in features}, path)
+    return True
+
+
+def run_verdicts(predicted: DataFrame) -> DataFrame:
+    """Per run of ``predicted`` (run_id, prediction): rows, share of Normal, and the fault predicted most often with its share."""
+    counts = predicted.groupBy("run_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    normal = F.col("prediction") == F.lit(NORMAL)
+    # most rows first, then byte order
+    first = F.min(F.when(~normal, F.struct((-F.col("n")).alias("less"), F.col("prediction").alias("fault"))))
+    runs = counts.groupBy("run_id").agg(
+        F.sum("n").alias("scored_rows"), F.coalesce(F.sum(F.when(normal, F.col("n"))), F.lit(0)).alias("_normal"), first.alias("_first")
+    )
+    return runs.select(
+        "run_id",
+        "scored_rows",
+        (F.col("_normal") / F.col("scored_rows")).alias("normal_share"),
+        F.col("_first.fault").alias("top_fault"),
+        (F.coalesce(-F.col("_first.less"), F.lit(0)) / F.col("scored_rows")).alias("fault_share"),
+    )
+
+
+def diagnose_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How normal each delivered raw run looks, and which fault it shows most.
+
+    Classifiers learn from the prepared telemetry and are saved, one for each season; the raw runs are
+    prepared and scored by the saved one of each row's season. Runs without rows to score have NULL
+    shares.
+    """
+    models = source_dir(spark, "classifiers", data_dir)
+    trained = [s for s in SEASONS if save_season_classifier(spark, data_dir, s, f"{models}/{s}")]
+    rows = prepare.filter_operating(prepare.drop_transitions(telemetry.prepared_from_raw(spark, data_dir)))
+    rows = written(rows.select("run_id", "Month", *FEATURES), "operating")
+    predicted = spark.createDataFrame([], "run_id long, prediction string")
+    for season in trained:
+        model, cuts = tan.load_classifier(spark, f"{models}/{season}")
+        own = discretize.bin_by_cuts(prepare.select_period(rows, SEASON_MONTHS[season]), cuts, model.features)
+        predicted = predicted.unionByName(tan.tan_predict(own, model, JOB_ON_UNSEEN).select("run_id", "prediction"))
+    runs = tables.raw_readings(spark, data_dir).select("run_id").distinct()
+    return runs.join(run_verdicts(predicted), "run_id", "left").fillna(0, ["scored_rows"])
+
+
 def _season_scored(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
     fit, model = _season_model(spark, data_dir, season)
     return written(classify(fit, model, JOB_ON_UNSEEN), "scored")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from faultlens.operators import tan
+from faultlens.operators import discretize, tan
 from faultlens.plans import diagnosis
 
 
@@ -29,3 +29,31 @@ def test_ranking_feeds_the_classifier(spark, small_dir):
         assert max(own, key=lambda r: r.cost).label == "Normal"
         assert all(0 <= r.precision <= 1 and 0 <= r.recall <= 1 for r in own)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_saved_classifier_predicts_the_same(spark, tmp_path):
+    rows = [(i, i, "ab"[i % 2], float(i % 2 if i % 5 else 0), float(i % 3)) for i in range(60)]
+    df = spark.createDataFrame(rows, "run_id long, seq long, label string, x double, y double")
+    cuts = {"x": [0.5], "y": [0.5, 1.5]}
+    binned = discretize.bin_by_cuts(df, cuts, ["x", "y"])
+    model = tan.fit_tan(binned, ["x", "y"], {"a": 1.0, "b": 2.0})
+    tan.save_classifier(model, cuts, str(tmp_path / "model"))
+    loaded, saved_cuts = tan.load_classifier(spark, str(tmp_path / "model"))
+    assert saved_cuts == cuts
+    again = tan.tan_predict(discretize.bin_by_cuts(df, saved_cuts, loaded.features), loaded)
+    assert sorted(again.select("seq", "prediction").collect()) == sorted(tan.tan_predict(binned, model).select("seq", "prediction").collect())
+
+
+def test_verdict_of_each_run(spark):
+    predicted = [(1, "Normal"), (1, "b"), (1, "a"), (1, "Normal"), (2, "Normal"), (3, "b"), (3, "b"), (3, "a")]
+    got = diagnosis.run_verdicts(spark.createDataFrame(predicted, "run_id long, prediction string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 4, 0.5, "a", 0.25), (2, 1, 1.0, None, 0.0), (3, 3, 0.0, "b", pytest.approx(2 / 3))]
+
+
+def test_every_raw_run_is_diagnosed(spark, small_dir):
+    rows = diagnosis.diagnose_raw_runs(spark, small_dir).collect()
+    runs = spark.read.parquet(f"{small_dir}/fcu_raw_readings.parquet").select("run_id").distinct().count()
+    assert len(rows) == len({r.run_id for r in rows}) == runs and any(r.scored_rows for r in rows)
+    for r in rows:
+        assert (r.normal_share is None) == (r.scored_rows == 0)
+        assert r.scored_rows == 0 or r.normal_share + r.fault_share <= 1 + 1e-9
