@@ -161,6 +161,73 @@ def test_licences_by_their_sentences(spark):
     assert found == {0: ["MIT"], 1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: []}
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+APACHE = """# Copyright 2020 Some Body
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+BSD_2 = """Copyright (c) 2020, Some Body
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = f"""{BSD_2}
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+MPL = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def test_unaltered_licence_texts(spark):
+    expected = {
+        MIT: ["MIT"],
+        APACHE: ["Apache-2.0"],
+        GPL: ["GPL-3.0-or-later"],
+        BSD_2: ["BSD-2-Clause"],
+        BSD_3: ["BSD-3-Clause"],
+        MPL: ["MPL-2.0"],
+        f"{BSD_2}\n{BSD_3}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"Released under the MIT License\n{APACHE}": ["Apache-2.0", "MIT"],
+        "Copyright 2020 Some Body.\nAll rights reserved.": ["Proprietary"],
+    }
+    docs = spark.createDataFrame([(t,) for t in expected], "text string")
+    assert {r.text: r.licenses["names"] for r in licenses.find_licenses(docs).collect()} == expected
+
+
 def test_mixing_reaches_its_targets(spark):
     rows = [(i, "x" * 10, None, "a" if i % 10 else "b", "") for i in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
