@@ -1,7 +1,7 @@
 """Tell real secrets from look-alikes with a random forest.
 
-Long strings of letters and digits are candidates: keys and passwords, but also hashes, identifiers
-and plain junk. The forest decides by the candidate's length, how often it changes between kinds of
+Long strings of letters and digits are candidates, and so are all values assigned to a name: keys and
+passwords, but also hashes, identifiers and plain junk. The forest decides by the candidate's length, how often it changes between kinds of
 characters, how much of it everyday words cover, where the document comes from, and the words
 beside it. It learns from findings that were labelled true or false.
 """
@@ -15,10 +15,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SIGN = "A-Za-z0-9/+_=-"
-#: A word before the candidate with what joins them, the candidate (16 signs or more, a digit among
-#: them), and the word after it. Possessive repeats keep long runs linear.
-_CANDIDATE = rf"(?:([\p{{L}}_]{{1,30}}+)([^\p{{L}}0-9\n]{{1,5}}+))?+(?<![{_SIGN}])(?=[A-Za-z/+_=-]*+[0-9])([{_SIGN}]{{16,}}+)(?:[^\p{{L}}0-9\n]{{0,5}}([\p{{L}}]{{1,30}}))?"
+_SIGN = "A-Za-z0-9/+_-"
+#: Equals signs that pad a key at its end, unlike those that assign a value.
+_PADDING = rf"(?:={{1,2}}(?![={_SIGN}]))?+"
+_OTHER = r"\s\"'`<>&,;=:"
+#: An assigned value of 4 signs or more, with the blanks and quotes before it, but no web address.
+_ASSIGNED = rf"(?<=[=:])>?+[\x20\t]{{0,3}}+[\"'`]{{0,3}}+(?!//|[A-Za-z][A-Za-z0-9+.-]*+://)[^{_OTHER}]{{3,}}[^{_OTHER}.?)]{_PADDING}"
+#: Anywhere else 16 signs or more, a digit among them. Possessive repeats keep long runs linear.
+_LONG = rf"(?<![{_SIGN}])(?=[A-Za-z/+_-]*+[0-9])[{_SIGN}]{{16,}}+{_PADDING}"
+_CANDIDATE = f"{_ASSIGNED}|{_LONG}"
+#: The word before a candidate with what joins them, and the word after it.
+_BEFORE = r"([\p{L}_]{1,30})[0-9]{0,3}([^\p{L}0-9\n]{1,5})$"
+_AFTER = r"^[^\p{L}0-9\n]{0,5}(\p{L}{1,30})"
 _MEASURES = ["length", "changes", "digits", "upper", "coverage", "path_depth", "assigned"]
 _NEIGHBOURS = ["before", "after", "path_end"]
 
@@ -31,11 +39,26 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     """
     whole = F.col(text).cast("string")
     origin = F.coalesce(F.lower(F.col(path).cast("string")), F.lit("")) if path else F.lit("")
-    found = docs.where(whole.rlike(r"[0-9]")).select(
-        F.col(doc_id).alias("doc_id"), origin.alias("path"), F.posexplode(F.regexp_extract_all(whole, F.lit(_CANDIDATE), F.lit(0))).alias("number", "match")
+
+    def beside(gaps: Column) -> Column:
+        """Each candidate with the ends of the texts between it and its neighbours."""
+        near = lambda m, i: F.struct(
+            m.alias("match"), F.right(F.get(gaps, i), F.lit(40)).alias("left"), F.left(F.get(gaps, i + 1), F.lit(40)).alias("right")
+        )
+        return F.transform(F.regexp_extract_all(whole, F.lit(_CANDIDATE), F.lit(0)), near)
+
+    # the texts between the candidates go in as an array's element, so that they are cut only once
+    each = F.element_at(F.transform(F.array(F.split(whole, _CANDIDATE, -1)), beside), 1)
+    found = docs.where(whole.rlike("[0-9=:]")).select(F.col(doc_id).alias("doc_id"), origin.alias("path"), F.posexplode(each).alias("number", "at"))
+    return found.select(
+        "doc_id",
+        "path",
+        "number",
+        F.regexp_replace("at.match", r"^[>\x20\t\"'`]+", "").alias("secret"),
+        F.lower(F.regexp_extract("at.left", _BEFORE, 1)).alias("before"),
+        F.regexp_extract("at.left", _BEFORE, 2).alias("joint"),
+        F.lower(F.regexp_extract("at.right", _AFTER, 1)).alias("after"),
     )
-    part = lambda k: F.regexp_extract("match", _CANDIDATE, k)
-    return found.select("doc_id", "path", "number", part(3).alias("secret"), F.lower(part(1)).alias("before"), part(2).alias("joint"), F.lower(part(4)).alias("after"))
 
 
 def described(found: DataFrame, words: list[str]) -> DataFrame:

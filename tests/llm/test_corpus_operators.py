@@ -251,3 +251,22 @@ def test_forest_tells_keys_from_look_alikes(spark):
     model = credentials.train(found.where("doc_id < 200"), [])
     judged = credentials.judge(found.where("doc_id >= 200").drop("label"), model, []).collect()
     assert len(judged) == 200 and all((r.score >= 0.5) == bool(r.doc_id % 2) for r in judged)
+
+
+def test_candidates_in_every_form(spark):
+    # invented keys and passwords
+    one, two = "abcdef0123456789abcd", "Zbcdef0123456789abcd"
+    expected = {
+        f"API_KEY={one}": [("api_key", one)],
+        f"https://x.example/?user=12&token={one}&page=2": [("token", one)],
+        f"{one}, {two}": [("", one), ("", two)],
+        'password = "hunter"': [("password", "hunter")],
+        "password: P@ss-w0rd.": [("password", "P@ss-w0rd")],
+        f'token = "{one}==" then': [("token", f"{one}==")],
+        "plain words, nothing else": [],
+    }
+    docs = spark.createDataFrame([(t, t) for t in expected], "doc_id string, text string")
+    found = {t: [] for t in expected}
+    for r in credentials.candidates(docs).orderBy("number").collect():
+        found[r.doc_id].append((r.before, r.secret))
+    assert found == expected
