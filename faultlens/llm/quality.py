@@ -111,21 +111,30 @@ def outlier_distances(vectors: DataFrame, groups: list[str], part: float = 0.75,
 
     The start takes medians as the centre and each dimension's own spread; every round then estimates
     from the ``part`` of the rows that are nearest. Groups of fewer than ``min_rows`` rows are too small
-    to estimate from and get distance 0. A null group is a group like any other.
+    to estimate from: their rows are judged by all rows that share the groups but the last, and so on up
+    to all rows there are. A null group is a group like any other.
     """
     names = list(DIMENSIONS)
     cells = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    match = lambda estimates: [F.col(f"v.{g}").eqNullSafe(estimates[g]) for g in groups]
+    pool = ["n_shared", *groups]
+    match = lambda estimates, by: [F.col(f"v.{g}").eqNullSafe(estimates[g]) for g in by]
+
+    def shared(n: int) -> Column:
+        own = (F.when(F.lit(i < n), F.col(g)).alias(g) for i, g in enumerate(groups))
+        return F.struct(F.lit(n).alias("n_shared"), *own)
+
+    pooled = vectors.select(F.explode(F.array(*(shared(n) for n in range(len(groups) + 1)))).alias("pool"), *(f"x_{x}" for x in names))
+    pooled = pooled.select("pool.*", *(f"x_{x}" for x in names))
 
     def placed(estimates: DataFrame) -> DataFrame:
-        joined = vectors.alias("v").join(estimates.alias("e"), match(estimates))
-        return joined.select("v.*", *(f"e.{c}" for c in estimates.columns if c not in groups)).withColumn("distance", _distance(names))
+        joined = pooled.alias("v").join(estimates.alias("e"), match(estimates, pool))
+        return joined.select("v.*", *(f"e.{c}" for c in estimates.columns if c not in pool)).withColumn("distance", _distance(names))
 
     middle = [F.percentile_approx(f"x_{x}", F.lit([0.25, 0.5, 0.75]), F.lit(1000)).alias(f"q_{x}") for x in names]
-    start = vectors.groupBy(*groups).agg(*middle, F.count("*").alias("rows")).where(F.col("rows") >= min_rows)
+    start = pooled.groupBy(*pool).agg(*middle, F.count("*").alias("rows")).where((F.col("rows") >= min_rows) | (F.col("n_shared") == 0))
     spread = {x: (F.col(f"q_{x}")[2] - F.col(f"q_{x}")[0]) / 1.349 for x in names}
     estimates = start.select(
-        *groups,
+        *pool,
         *(F.col(f"q_{x}")[1].alias(f"m_{x}") for x in names),
         *((spread[names[i]] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in cells),
     )
@@ -134,15 +143,19 @@ def outlier_distances(vectors: DataFrame, groups: list[str], part: float = 0.75,
     scale = 1 / part
     for _ in range(rounds):
         now = placed(estimates)
-        limit = written(now.groupBy(*groups).agg(F.percentile_approx("distance", F.lit(part), F.lit(1000)).alias("limit")), "limits")
-        near = now.alias("v").join(limit.alias("e"), match(limit)).where("v.distance <= e.limit").select("v.*")
-        moments = near.groupBy(*groups).agg(
+        limit = written(now.groupBy(*pool).agg(F.percentile_approx("distance", F.lit(part), F.lit(1000)).alias("limit")), "limits")
+        near = now.alias("v").join(limit.alias("e"), match(limit, pool)).where("v.distance <= e.limit").select("v.*")
+        moments = near.groupBy(*pool).agg(
             *(F.avg(f"x_{x}").alias(f"m_{x}") for x in names),
             *((scale * F.covar_pop(f"x_{names[i]}", f"x_{names[j]}")).alias(f"c_{i}_{j}") for i, j in cells),
         )
         estimates = written(_factored(moments, names), "estimates")
-    joined = vectors.alias("v").join(estimates.alias("e"), match(estimates), "left")
-    return joined.select("v.*", F.coalesce(_distance(names), F.lit(0.0)).alias("distance"))
+    out = vectors.withColumn("distance", F.lit(None).cast("double"))
+    for n in range(len(groups), -1, -1):
+        own = estimates.where(F.col("n_shared") == n)
+        joined = out.alias("v").join(F.broadcast(own).alias("e") if n == 0 else own.alias("e"), match(own, groups[:n]) or F.lit(True), "left")
+        out = joined.select(*(f"v.{c}" for c in vectors.columns), F.coalesce("v.distance", _distance(names)).alias("distance"))
+    return out
 
 
 def quality_verdicts(

@@ -152,6 +152,15 @@ def test_junk_is_an_outlier_of_its_source(spark):
     assert all(kept[i] for i in range(300)) and not any(k for i, k in kept.items() if i >= 1000)
 
 
+def test_junk_of_small_sources_is_an_outlier(spark):
+    # made-up junk in sources and languages too small to estimate from
+    rows = [(i, prose(i, 100 + i % 50), "en", f"s{i % 30}", "") for i in range(300)]
+    junk = lambda i: "#$% ".join(prose(i, 120).split())
+    rows += [(1000, junk(1), "en", "s1", ""), (1001, junk(2), "xx", None, ""), (1002, prose(5, 120), "xx", None, "")]
+    kept = {r.doc_id: r.quality["kept"] for r in quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i, k in kept.items() if not k and i < 1000] == [] and (kept[1000], kept[1001], kept[1002]) == (False, False, True)
+
+
 def test_licences_by_their_sentences(spark):
     mit = "{mit-grant}, to deal in it.\n\nSome words between.\n{mit-condition}.".format(**licenses.SENTENCES)
     wrapped = "x.\nLicensed under the Apache\nLicense, Version 2.0. More."
