@@ -8,7 +8,7 @@ mutual information over the whole corpus, relative to the information of c itsel
     disclosure = log(N * n(c, t) / (n(c) * n(t))) / log(N / n(c))
 
 It is 1 if t occurs only where c does, and 0 if t says nothing about c. Terms above a threshold are
-reported, and redacted, where they stand near the value that they disclose.
+reported, and redacted, wherever they stand, since they disclose the value without it too.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def personal_spans(text: Column) -> Column:
 
 
 def _disclosing(near: DataFrame, docs: DataFrame, text: str, min_contexts: int, threshold: float) -> DataFrame:
-    """(value, term) of the terms that disclose a value, from all places where values were found."""
+    """The distinct terms that disclose a value, from all places where values were found."""
     contexts = near.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
     seen = near.select("key", "value", "context", F.explode(F.array_distinct("terms.value")).alias("term"))
     together = seen.groupBy("value", "term").agg(F.count_distinct("context").alias("n_both")).where(F.col("n_both") >= min_contexts)
@@ -110,7 +110,7 @@ def _disclosing(near: DataFrame, docs: DataFrame, text: str, min_contexts: int,
     words = F.array_distinct(F.split(F.lower(F.col(text).cast("string")), r"[^\p{L}]+"))
     asked = pairs.select("term").distinct()
     spread = docs.select(F.explode(words).alias("term")).join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    return pairs.join(spread, "term").where(disclosed("n_term")).select("value", "term")
+    return pairs.join(spread, "term").where(disclosed("n_term")).select("term").distinct()
 
 
 def find_private(
@@ -125,23 +125,27 @@ def find_private(
     """The columns ``keep`` of ``docs`` (default: all) with ``into``: array<struct<kind, start, end>>.
 
     ``kind`` is an index of KINDS; positions are code points, the end exclusive. Spans come by kind,
-    then start; those of different kinds may overlap. Terms are words of at least three letters
-    within ``reach`` characters of a value, seen with it in ``min_contexts`` different surroundings
-    or more, so copies of one text prove nothing. Null and empty texts have no spans. Repeated rows
+    then start; those of different kinds may overlap. Terms are words of at least three letters that
+    stand within ``reach`` characters of a value in ``min_contexts`` different surroundings or more,
+    so copies of one text prove nothing; every occurrence in any text has a span. Null and empty texts have no spans. Repeated rows
     each get their own result; ``into`` gains underscores if the name is taken.
     """
     keep = docs.columns if keep is None else keep
-    into, key, spans, around = (free_name(docs, c) for c in (into, "row_key", "found_spans", "around"))
+    into, key, spans, around, body = (free_name(docs, c) for c in (into, "row_key", "found_spans", "around", "whole_text"))
     whole = F.col(text).cast("string")
+    # words need a sign on both sides, so that those cut by the reach don't count; the text's own edges do
+    padded = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
 
     def surroundings(span: Column) -> Column:
-        start = F.greatest(span["start"] - reach, F.lit(0))
-        context = F.substring(whole, start + 1, span["end"] - start + reach)
+        start = F.greatest(span["start"] - reach, F.lit(-1))
+        context = F.substring(padded(whole), start + 2, span["end"] - start + reach)
         return F.struct(start.alias("start"), context.alias("context"))
 
     found = docs.withColumn(spans, F.coalesce(personal_spans(whole), F.array()))
     found = found.withColumn(around, F.transform(spans, surroundings)).withColumn(key, F.monotonically_increasing_id())
-    found = written(found.select(*keep, key, spans, around), "private")
+    own_text = [] if text in keep else [whole.alias(body)]
+    found = written(found.select(*keep, *own_text, key, spans, around), "private")
+    whole = F.col(body) if own_text else whole
 
     each = found.where(F.size(spans) > 0).select(
         F.col(key).alias("key"), F.col(spans).alias("spans"), F.explode(F.arrays_zip(F.col(spans).alias("span"), F.col(around).alias("around"))).alias("one")
@@ -157,13 +161,18 @@ def find_private(
 
     near = each.select("key", "value", "context", F.filter(terms, outside).alias("terms"))
     telling = _disclosing(near, docs, text, min_contexts, threshold)
-    placed = near.select("key", "value", F.explode("terms").alias("at")).withColumn("term", F.col("at.value"))
-    placed = placed.join(telling, ["value", "term"]).groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct(F.lit(KINDS.index(TERM)).alias("kind"), "at.start", "at.end"))).alias("terms")
-    )
+    words = F.array_distinct(F.split(F.lower(whole), r"[^\p{L}]+"))
+    holders = found.select(F.col(key).alias("key"), F.explode(words).alias("term")).join(telling, "term")
+    holders = holders.groupBy("key").agg(F.collect_set("term").alias("terms"))
+
+    def apart(term: Column) -> Column:
+        return ~F.exists(spans, lambda span: (span["start"] < term["end"] - 1) & (term["start"] - 1 < span["end"]))
+
+    told = F.filter(_matches(padded(whole), _WORD), lambda m: F.array_contains("terms", F.lower(m["value"])) & apart(m))
+    told = F.transform(told, lambda m: F.struct(F.lit(KINDS.index(TERM)).alias("kind"), (m["start"] - 1).alias("start"), (m["end"] - 1).alias("end")))
     plain = F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    out = found.join(placed, F.col(key) == F.col("key"), "left")
-    return out.select(*keep, F.concat(plain, F.coalesce("terms", F.array())).alias(into))
+    out = found.join(holders, F.col(key) == F.col("key"), "left")
+    return out.select(*keep, F.concat(plain, F.when(F.col("terms").isNotNull(), told).otherwise(F.array())).alias(into))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -102,6 +102,16 @@ def test_terms_that_disclose_a_value_are_found(spark):
     assert all(found[i] == {"falcon"} for i in range(4)) and not any(found[i] for i in range(10, 200))
 
 
+def test_disclosing_terms_are_redacted_everywhere(spark):
+    # the invented code name also stands far from its address, at a text's edges, and in a text without the address
+    rows = [(i, f"{prose(i, 12)} falcon x@y.example {prose(100 + i, 40)} Falcon") for i in range(8)]
+    rows += [(8, f"falcon {prose(8, 40)}"), *((i, prose(i, 40)) for i in range(10, 1000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitized(docs).collect()}
+    assert not any("falcon" in text.lower() for text in clean.values())
+    assert clean[8] == f"[TERM] {prose(8, 40)}" and clean[0].endswith(" [TERM]") and clean[10] == prose(10, 40)
+
+
 def test_toxicity_on_documents_not_learned_from(spark):
     rows = [(i, prose(i, 60) + (" blorgface" if i % 4 == 0 else "") + " " + prose(-i, 60), int(i % 4 == 0)) for i in range(1, 600)]
     docs = spark.createDataFrame([*rows, (0, None, None)], "doc_id long, text string, toxic int")
