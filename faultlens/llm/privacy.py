@@ -7,8 +7,9 @@ mutual information over the whole corpus, relative to the information of c itsel
 
     disclosure = log(N * n(c, t) / (n(c) * n(t))) / log(N / n(c))
 
-It is 1 if t occurs only where c does, and 0 if t says nothing about c. Terms above a threshold are
-reported, and redacted, wherever they stand, since they disclose the value without it too.
+N and n count distinct texts. The score is 1 if t occurs only where c does, and 0 if t says nothing
+about c. Terms above a threshold are reported, and redacted, wherever they stand, since they disclose
+the value without it too.
 """
 
 from __future__ import annotations
@@ -95,21 +96,24 @@ def personal_spans(text: Column) -> Column:
 
 def _disclosing(near: DataFrame, docs: DataFrame, text: str, min_contexts: int, threshold: float) -> DataFrame:
     """The distinct terms that disclose a value, from all places where values were found."""
-    contexts = near.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
-    seen = near.select("key", "value", "context", F.explode(F.array_distinct("terms.value")).alias("term"))
-    together = seen.groupBy("value", "term").agg(F.count_distinct("context").alias("n_both")).where(F.col("n_both") >= min_contexts)
-    n = docs.count()
+    # all numbers are of distinct texts, so that copies neither hide a term nor make it look telling
+    copy = F.xxhash64(F.col(text).cast("string")).alias("copy")
+    contexts = near.groupBy("value").agg(F.count_distinct("copy").alias("n_value"))
+    seen = near.select("copy", "value", "context", F.explode(F.array_distinct("terms.value")).alias("term"))
+    together = seen.groupBy("value", "term").agg(F.count_distinct("copy").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
+    together = together.where(F.col("n_contexts") >= min_contexts)
+    n = docs.where(F.col(text).isNotNull()).agg(F.count_distinct(copy)).first()[0]
 
     def disclosed(n_term: str) -> Column:
         return F.log(n * F.col("n_both") / (F.col("n_value") * F.col(n_term))) / F.log(n / F.col("n_value")) >= threshold
 
-    # a term is in at least as many documents as have it near some value; that alone rules common words out
-    at_least = seen.groupBy("term").agg(F.count_distinct("key").alias("n_near"))
+    # a term is in at least as many texts as have it near some value; that alone rules common words out
+    at_least = seen.groupBy("term").agg(F.count_distinct("copy").alias("n_near"))
     pairs = together.join(contexts, "value").where(F.col("n_value") < n).join(at_least, "term").where(disclosed("n_near"))
     pairs = written(pairs, "terms")
     words = F.array_distinct(F.split(F.lower(F.col(text).cast("string")), r"[^\p{L}]+"))
     asked = pairs.select("term").distinct()
-    spread = docs.select(F.explode(words).alias("term")).join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    spread = docs.select(copy, F.explode(words).alias("term")).join(asked, "term").groupBy("term").agg(F.count_distinct("copy").alias("n_term"))
     return pairs.join(spread, "term").where(disclosed("n_term")).select("term").distinct()
 
 
@@ -148,9 +152,9 @@ def find_private(
     whole = F.col(body) if own_text else whole
 
     each = found.where(F.size(spans) > 0).select(
-        F.col(key).alias("key"), F.col(spans).alias("spans"), F.explode(F.arrays_zip(F.col(spans).alias("span"), F.col(around).alias("around"))).alias("one")
+        F.xxhash64(whole).alias("copy"), F.col(spans).alias("spans"), F.explode(F.arrays_zip(F.col(spans).alias("span"), F.col(around).alias("around"))).alias("one")
     )
-    each = each.select("key", "spans", "one.span.value", "one.around.start", "one.around.context")
+    each = each.select("copy", "spans", "one.span.value", "one.around.start", "one.around.context")
     terms = F.transform(
         _matches(F.col("context"), _WORD),
         lambda m: F.struct((m["start"] + F.col("start")).alias("start"), (m["end"] + F.col("start")).alias("end"), F.lower(m["value"]).alias("value")),
@@ -159,7 +163,7 @@ def find_private(
     def outside(term: Column) -> Column:
         return ~F.exists("spans", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
 
-    near = each.select("key", "value", "context", F.filter(terms, outside).alias("terms"))
+    near = each.select("copy", "value", "context", F.filter(terms, outside).alias("terms"))
     telling = _disclosing(near, docs, text, min_contexts, threshold)
     words = F.array_distinct(F.split(F.lower(whole), r"[^\p{L}]+"))
     holders = found.select(F.col(key).alias("key"), F.explode(words).alias("term")).join(telling, "term")

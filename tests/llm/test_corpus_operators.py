@@ -112,6 +112,13 @@ def test_disclosing_terms_are_redacted_everywhere(spark):
     assert clean[8] == f"[TERM] {prose(8, 40)}" and clean[0].endswith(" [TERM]") and clean[10] == prose(10, 40)
 
 
+def test_copies_do_not_hide_disclosing_terms(spark):
+    # the invented code name stands beside one address in few texts with many copies
+    rows = [(i, f"{prose(i % 4, 12)} falcon x@y.example {prose(100 + i % 4, 12)}") for i in range(400)]
+    docs = spark.createDataFrame([*rows, *((i, prose(i, 40)) for i in range(1000, 1200))], "doc_id long, text string")
+    assert privacy.sanitized(docs).where("text like '%falcon%'").count() == 0
+
+
 def test_toxicity_on_documents_not_learned_from(spark):
     rows = [(i, prose(i, 60) + (" blorgface" if i % 4 == 0 else "") + " " + prose(-i, 60), int(i % 4 == 0)) for i in range(1, 600)]
     docs = spark.createDataFrame([*rows, (0, None, None)], "doc_id long, text string, toxic int")
