@@ -125,19 +125,19 @@ def fit(languages: list[str], language: np.ndarray, rows: np.ndarray, counts: np
     return models
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 500) -> Models | None:
-    """Learn from about ``per_language`` texts of each language, drawn by a hash of the text.
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Models | None:
+    """Learn from all texts with a language.
 
-    A fifth of them only measures the usual nats per letter. Rows without text or language are left
-    out; None if nothing is left.
+    A fifth of them, by a hash of the text, only measures the usual nats per letter, unless a language
+    has no others. Rows without text or language are left out; None if nothing is left.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).cast("string").alias("text")).where("lang is not null and text is not null")
-    count = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not count:
+    known = known.withColumn("u", uniform(5, F.col("text")))
+    least = {r["lang"]: r["u"] for r in known.groupBy("lang").agg(F.min("u").alias("u")).collect()}
+    if not least:
         return None
-    languages = sorted(count)
-    share = F.create_map(*(x for k in languages for x in (F.lit(k), F.lit(per_language / count[k]))))
-    drawn = known.withColumn("u", uniform(5, F.col("text")) / F.element_at(share, F.col("lang"))).where("u < 1")
+    languages = sorted(least)
+    learned = (F.col("u") < 0.8) | F.col("lang").isin([k for k in languages if least[k] >= 0.8])
     number = {k: i for i, k in enumerate(languages)}
 
     def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,13 +152,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language:
                     [pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(n, pa.int64())], ["row", "n"]
                 )
 
-    seen = drawn.where("u < 0.8").select("lang", "text").mapInArrow(count_rows, "row binary, n long").groupBy("row").agg(F.sum("n").alias("n")).toArrow()
+    seen = known.where(learned).select("lang", "text").mapInArrow(count_rows, "row binary, n long").groupBy("row").agg(F.sum("n").alias("n")).toArrow()
     rows = np.frombuffer(b"".join(seen.column("row").to_pylist()), np.uint32).reshape(-1, ORDER + 1)
     if not len(rows):
         return None
     models = fit(languages, rows[:, 0].astype(np.int64), rows[:, 1:], seen.column("n").to_numpy())
-    checked = identify(drawn.where("u >= 0.8"), models, "text", "found")
-    usual = checked.where("found.lang = lang").groupBy("lang").agg(F.percentile("found.nats", F.lit(0.99)).alias("nats")).collect()
+    checked = identify(known.where("u >= 0.8"), models, "text", "found")
+    usual = checked.where("found.lang = lang").groupBy("lang").agg(F.percentile_approx("found.nats", F.lit(0.99), F.lit(10_000)).alias("nats")).collect()
     usual = {r["lang"]: r["nats"] for r in usual}
     models.usual = np.array([1.25 * usual.get(k, np.inf) for k in languages])
     return models

@@ -4,6 +4,8 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,16 @@ def test_language_of_unseen_texts(spark):
     assert {r.language["lang"] for r in language.identify(asked, language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_learn_from_all_texts_despite_copies(spark):
+    # one text with many copies, and one made-up word in each of the few others
+    words = ["".join(random.Random(i).choices("bcdfghjklm", k=9)) for i in range(100)]
+    docs = spark.createDataFrame([*(("aa", "zuxe qi") for _ in range(20_000)), *(("aa", w) for w in words), ("bb", "nopr")], "lang string, text string")
+    models = language.train(docs)
+    rows = language.ngrams(pa.array(words))[0]
+    known = np.isin(language._keys(rows), models.orders[-1][0])
+    assert known.mean() > 0.7 and models.languages == ["aa", "bb"]
+
+
 def test_piece_counts_equal_greedy_matching():
     symbols = lambda piece, end: (*piece[:-1].encode(), piece[-1].encode()[0] + 256 * end)
     pieces = [symbols(p, end) for p in ("a", "b", "ab", "abab", "ba", "bab") for end in (False, True)]
