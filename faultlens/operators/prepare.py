@@ -2,7 +2,7 @@
 
 Series are keyed by ``run_id``; a run is one source file of one scenario and lasts from a day to
 a month, so per-run windows hold a bounded number of rows. Row order inside a run is the sample
-time, with the delivery position ``seq`` breaking ties.
+time, with the delivery position ``seq`` breaking ties, unless a step says otherwise.
 """
 
 from __future__ import annotations
@@ -304,14 +304,15 @@ def steady_flags(df: DataFrame, cutoff: float = 0.1, ts: str = "ts") -> DataFram
     return staged.withColumn("slope", flag).drop(*helper)
 
 
-def drop_transitions(df: DataFrame, ts: str = "Datetime") -> DataFrame:
+def drop_transitions(df: DataFrame, order=("seq",)) -> DataFrame:
     """Drop each row whose mode differs from that of the row just before it in its run.
 
-    The first row of a run is kept; the comparison is with the preceding input row whether or
-    not that row is kept, and a NULL mode equals nothing.
+    Runs are taken in file order unless ``order`` names other columns, so a row without a sample
+    time keeps its place. The first row of a run is kept; the comparison is with the preceding input
+    row whether or not that row is kept, and a NULL mode equals nothing.
     """
     mode = "Operational_mode"
-    staged = along_runs(df, ts, prev=(mode,), edges=True)
+    staged = within_groups(df, "run_id", list(order), prev=(mode,), edges=True)
     same = F.col(mode) == F.col(f"prev_{mode}")
     keep = F.col("_is_first") | F.coalesce(same, F.lit(False))
     return staged.filter(keep).drop(f"prev_{mode}", "_is_first", "_is_last")

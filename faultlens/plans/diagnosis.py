@@ -47,7 +47,7 @@ def training_set(prepared: DataFrame, season: str, target: str = "label_diagnosi
     Transitions are dropped per run over all months first, then non-operating rows, then rows
     outside the season's months; both normal labels become ``Normal``; NULL labels are kept.
     """
-    used = dict.fromkeys(["run_id", "seq", "Datetime", "Month", "Operational_mode", "slope", "FCU_WAT", target, *FEATURES])
+    used = dict.fromkeys(["run_id", "seq", "Month", "Operational_mode", "slope", "FCU_WAT", target, *FEATURES])
     rows = prepare.drop_transitions(distinct_by_run(prepared.select(*used), whole_runs=True))
     rows = prepare.filter_operating(rows)
     rows = prepare.select_period(rows, SEASON_MONTHS[season])
@@ -402,6 +402,7 @@ def diagnose_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = source_dir(spark, "classifiers", data_dir)
     trained = [s for s in SEASONS if save_season_classifier(spark, data_dir, s, f"{models}/{s}")]
+    # their seq numbers the buckets in time order
     rows = prepare.filter_operating(prepare.drop_transitions(telemetry.prepared_from_raw(spark, data_dir)))
     rows = written(rows.select("run_id", "Month", *FEATURES), "operating")
     predicted = spark.createDataFrame([], "run_id long, prediction string")
@@ -409,7 +410,7 @@ def diagnose_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         model, cuts = tan.load_classifier(spark, f"{models}/{season}")
         own = discretize.bin_by_cuts(prepare.select_period(rows, SEASON_MONTHS[season]), cuts, model.features)
         predicted = predicted.unionByName(tan.tan_predict(own, model, JOB_ON_UNSEEN).select("run_id", "prediction"))
-    runs = tables.raw_readings(spark, data_dir).select("run_id").distinct()
+    runs = tables.raw_readings(spark, data_dir).groupBy("run_id").agg(F.min("scenario").alias("scenario"))
     return runs.join(run_verdicts(predicted), "run_id", "left").fillna(0, ["scored_rows"])
 
 

@@ -111,10 +111,17 @@ def test_slopes_interior_ends_and_one_row_run(spark):
 def test_drop_transitions_compares_with_dropped_rows_and_null_mode(spark):
     modes = ["Off mode", "Cooling mode", "Cooling mode", None, "Cooling mode", "Cooling mode"]
     rows = [(1, i, at(15 * i), m) for i, m in enumerate(modes)]
-    rows.append((1, 99, None, "Cooling mode"))  # no sample time: ordered after the timed rows
     df = spark.createDataFrame(rows, "run_id long, seq long, Datetime timestamp_ntz, Operational_mode string")
     kept = sorted(r["seq"] for r in prepare.drop_transitions(df).collect())
-    assert kept == [0, 2, 5, 99]
+    assert kept == [0, 2, 5]
+
+
+def test_drop_transitions_keeps_the_place_of_a_row_without_time(spark):
+    # by time the third row would stand last and the fifth first
+    times = [at(0), at(15), None, at(45), at(-60)]
+    modes = ["Off mode", "Cooling mode", "Cooling mode", "Cooling mode", "Off mode"]
+    df = spark.createDataFrame([(1, i, t, m) for i, (t, m) in enumerate(zip(times, modes))], "run_id long, seq long, Datetime timestamp_ntz, Operational_mode string")
+    assert sorted(r["seq"] for r in prepare.drop_transitions(df).collect()) == [0, 2, 3]
 
 
 def test_filter_operating_null_rules(spark):
