@@ -79,8 +79,9 @@ def mix(
     # written, so that Spark knows the table's size when it chooses how to join
     rates = written(rates.select(F.col("source").alias(f"{steps}_of"), _poisson_steps(F.col("rate")).alias(steps)), "rates")
     drawn = uniform(seed, F.col(doc_id), F.length(text))
-    count = F.size(F.filter(F.col(steps), lambda p: p < drawn))
-    copies = docs.join(rates, F.col(source).eqNullSafe(F.col(f"{steps}_of"))).withColumn(copy, count).where(F.col(copy) > 0)
-    copies = copies.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy)))).select(*docs.columns, copy)
+    # an array of one draw, so that a document is hashed once and not at every step
+    passed = F.transform(F.array(drawn), lambda u: F.transform(F.filter(F.col(steps), lambda p: p < u), lambda p, i: i + 1))
+    copies = docs.join(rates, F.col(source).eqNullSafe(F.col(f"{steps}_of")))
+    copies = copies.withColumn(copy, F.explode(F.flatten(passed))).select(*docs.columns, copy)
     copies = copies.withColumn(key, F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.length(text), copy))
     return copies.repartition(key).sortWithinPartitions(key).drop(key)
