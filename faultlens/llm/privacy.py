@@ -112,8 +112,16 @@ def _disclosing(near: DataFrame, docs: DataFrame, text: str, min_contexts: int,
     pairs = together.join(contexts, "value").where(F.col("n_value") < n).join(at_least, "term").where(disclosed("n_near"))
     pairs = written(pairs, "terms")
     words = F.array_distinct(F.split(F.lower(F.col(text).cast("string")), r"[^\p{L}]+"))
-    asked = pairs.select("term").distinct()
-    spread = docs.select(copy, F.explode(words).alias("term")).join(asked, "term").groupBy("term").agg(F.count_distinct("copy").alias("n_term"))
+
+    def spread(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+        """(term, n_term): in how many of the texts each term stands."""
+        held = docs.select(copy, F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term")
+        return held.groupBy("term").agg(F.count_distinct("copy").alias("n_term"))
+
+    # so does a term's number in a sixteenth of the texts, before the others are searched for what is left
+    some = spread(pairs, docs.where(F.pmod(copy, F.lit(16)) == 0))
+    pairs = written(pairs.join(some, "term", "left").where(F.col("n_term").isNull() | disclosed("n_term")).drop("n_term"), "rare_terms")
+    spread = spread(pairs, docs)
     return pairs.join(spread, "term").where(disclosed("n_term")).select("term").distinct()
 
 
@@ -131,11 +139,14 @@ def find_private(
     ``kind`` is an index of KINDS; positions are code points, the end exclusive. Spans come by kind,
     then start; those of different kinds may overlap. Terms are words of at least three letters that
     stand within ``reach`` characters of a value in ``min_contexts`` different surroundings or more,
-    so copies of one text prove nothing; every occurrence in any text has a span. Null and empty texts have no spans. Repeated rows
-    each get their own result; ``into`` gains underscores if the name is taken.
+    so copies of one text prove nothing; every occurrence in any text has a span. Null and empty texts
+    have no spans. Repeated rows each get their own result; other columns may have any names, and
+    ``into`` gains underscores if its name is taken.
     """
     keep = docs.columns if keep is None else keep
-    into, key, spans, around, body = (free_name(docs, c) for c in (into, "row_key", "found_spans", "around", "whole_text"))
+    into, key, spans, around, body, holder, held = (
+        free_name(docs, c) for c in (into, "row_key", "found_spans", "around", "whole_text", "holder_key", "held_terms")
+    )
     whole = F.col(text).cast("string")
     # words need a sign on both sides, so that those cut by the reach don't count; the text's own edges do
     padded = lambda text: F.concat(F.lit(" "), text, F.lit(" "))
@@ -164,19 +175,20 @@ def find_private(
         return ~F.exists("spans", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
 
     near = each.select("copy", "value", "context", F.filter(terms, outside).alias("terms"))
-    telling = _disclosing(near, docs, text, min_contexts, threshold)
+    # both written, so that Spark knows their sizes when it chooses how to join: they are mostly small
+    telling = written(_disclosing(near, docs, text, min_contexts, threshold), "telling")
     words = F.array_distinct(F.split(F.lower(whole), r"[^\p{L}]+"))
-    holders = found.select(F.col(key).alias("key"), F.explode(words).alias("term")).join(telling, "term")
-    holders = holders.groupBy("key").agg(F.collect_set("term").alias("terms"))
+    holders = found.select(F.col(key).alias(holder), F.explode(words).alias("term")).join(telling, "term")
+    holders = written(holders.groupBy(holder).agg(F.collect_set("term").alias(held)), "holders")
 
     def apart(term: Column) -> Column:
         return ~F.exists(spans, lambda span: (span["start"] < term["end"] - 1) & (term["start"] - 1 < span["end"]))
 
-    told = F.filter(_matches(padded(whole), _WORD), lambda m: F.array_contains("terms", F.lower(m["value"])) & apart(m))
+    told = F.filter(_matches(padded(whole), _WORD), lambda m: F.array_contains(held, F.lower(m["value"])) & apart(m))
     told = F.transform(told, lambda m: F.struct(F.lit(KINDS.index(TERM)).alias("kind"), (m["start"] - 1).alias("start"), (m["end"] - 1).alias("end")))
     plain = F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    out = found.join(holders, F.col(key) == F.col("key"), "left")
-    return out.select(*keep, F.concat(plain, F.when(F.col("terms").isNotNull(), told).otherwise(F.array())).alias(into))
+    out = found.join(holders, F.col(key) == F.col(holder), "left")
+    return out.select(*keep, F.concat(plain, F.when(F.col(held).isNotNull(), told).otherwise(F.array())).alias(into))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -95,6 +95,13 @@ def test_personal_data_positions_and_redaction(spark):
     assert clean[2] is None and clean[3] == "plain"
 
 
+def test_personal_data_beside_columns_of_any_name(spark):
+    names = "key string, terms string, row_key string, holder_key string, term string, copy string, spans string"
+    docs = spark.createDataFrame([("a",) * 7 + ("write to bo@example.org",), ("b",) * 7 + (None,)], names + ", text string")
+    found = {r.key: r for r in privacy.find_private(docs).collect()}
+    assert found["a"].terms == "a" and [tuple(s) for s in found["a"].private] == [(0, 9, 23)] and found["b"].private == []
+
+
 def test_terms_that_disclose_a_value_are_found(spark):
     # the invented code name stands beside one address only, in differing surroundings
     rows = [(i, f"{prose(i, 12)} falcon x@y.example {prose(100 + i, 12)}") for i in range(4)]
