@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.llm import (
+    copies,
     credentials,
     decontaminate,
     language,
@@ -86,6 +87,11 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays for each document's text: the one with the largest id."""
+    return copies.find_copies(table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus mixed so that small sources weigh more than their size: one row per copy, in random order."""
     docs = table(spark, data_dir, "documents")
