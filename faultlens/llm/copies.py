@@ -26,8 +26,12 @@ _DIGEST_BYTES = 32
 
 
 def _bits(digests: np.ndarray, level: int, size: int) -> np.ndarray:
-    """The bit of each digest (a row of four whole numbers) in a level."""
-    return (digests[:, 0] + np.uint64(level) * (digests[:, 1] | np.uint64(1))) % np.uint64(size)
+    """The bit of each digest (a row of four whole numbers) in a level.
+
+    Only the upper half of the product counts: it depends on all of the digest's bits, so that two
+    digests that meet in one level part in another.
+    """
+    return ((digests[:, 0] + np.uint64(level) * digests[:, 2]) * (digests[:, 1] | np.uint64(1)) >> np.uint64(32)) % np.uint64(size)
 
 
 def build_levels(digests: np.ndarray) -> list[np.ndarray]:
@@ -75,9 +79,8 @@ def _look_up(rows: pa.Table, shard: pa.Table) -> pa.Table:
         held = _digests(shard["digest"].combine_chunks().flatten())
         slot[(held[slot] != digests).any(axis=1)] = -1
     found = pa.array(slot, mask=slot < 0)
-    taken = {name: shard[name].combine_chunks().flatten().take(found) for name in ("keep", "size")} if len(shard) else {
-        name: pa.nulls(len(rows), shard.schema.field(name).type.value_type) for name in ("keep", "size")
-    }
+    # a shard without known digests is an empty table, and its lists flatten to nothing
+    taken = {name: shard[name].combine_chunks().flatten().take(found) for name in ("keep", "size")}
     return pa.table({**{name: rows[name] for name in ("doc_id", "place", "digest")}, **taken})
 
 

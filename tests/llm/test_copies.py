@@ -52,3 +52,6 @@ def test_every_digest_has_its_own_slot():
     levels = copies.build_levels(digests)
     assert sorted(copies.slots(digests, levels)) == list(range(5000))
     assert sum(map(len, levels)) < 5 * 5000
+    for n in range(2000):  # few digests may meet in several levels
+        few = digests[n : n + 3]
+        assert sorted(copies.slots(few, copies.build_levels(few))) == [0, 1, 2]
