@@ -200,9 +200,13 @@ def max_spanning_tree(features: list[str], edges: list[tuple[int, int, float]],
 
 def fit_tan(train: DataFrame, features: list[str], costs: dict[str, float], label: str = "label", root: str | None = None) -> TanModel:
     """Fit structure, priors and CPTs on training rows whose features hold bin numbers."""
-    spark = train.sparkSession
     # as small as the model, however many rows there are
-    counts = written(bin_counts(train, features, label), "bin_counts")
+    return fit_counts(written(bin_counts(train, features, label), "bin_counts"), features, costs, root)
+
+
+def fit_counts(counts: DataFrame, features: list[str], costs: dict[str, float], root: str | None = None) -> TanModel:
+    """Fit structure, priors and CPTs on what :func:`bin_counts` found; ``counts`` is read several times."""
+    spark = counts.sparkSession
     singles = counts.filter(F.col("b") == -1)
     class_n = {r["label"]: int(r["n"]) for r in singles.filter(F.col("a") == 0).groupBy("label").agg(F.sum("n").alias("n")).collect()}
     classes = sorted(class_n)
@@ -235,6 +239,7 @@ def fit_tan(train: DataFrame, features: list[str], costs: dict[str, float], labe
             "label",
             "class_no",
             F.col("bin").cast("int").alias("bin"),
+            F.coalesce("ncv", F.lit(0.0)).cast("long").alias("n"),
             ((F.col("w") * F.coalesce("ncv", F.lit(0.0)) + 1.0) / (F.col("w") * F.col("nc") + F.lit(v_root))).alias("prob"),
         )
     )
@@ -266,6 +271,7 @@ def fit_tan(train: DataFrame, features: list[str], costs: dict[str, float], labe
                 F.col("v").cast("int").alias("bin"),
                 "fi",
                 "gi",
+                F.coalesce("n", F.lit(0.0)).cast("long").alias("n"),
                 (
                     (F.col("w") * F.coalesce("n", F.lit(0.0)) + 1.0)
                     / (F.col("w") * F.coalesce("ncu", F.lit(0.0)) + F.col("n_bins"))
@@ -342,14 +348,17 @@ def _labels(model: TanModel) -> Column:
     return F.array(*[F.lit(c) for c in model.classes])
 
 
-def tan_predict(test: DataFrame, model: TanModel, on_unseen: str = "fail") -> DataFrame:
+def tan_predict(test: DataFrame, model: TanModel, on_unseen: str = "fail", scores: str | None = None) -> DataFrame:
     """Adds ``prediction``: the class maximising log prior + root + child log-probabilities.
 
+    With ``scores``, that column holds these sums for all classes of the model, in its order.
+
     Ties go to the first class in byte order. A bin (or parent bin) never seen in training fails
     the job, or with ``on_unseen='skip'`` drops only that factor; no row is ever dropped.
     """
     best = F.array_position("_s", F.array_max("_s"))
-    return _scored(test, model, on_unseen).withColumn("prediction", F.get(_labels(model), best - 1)).drop("_s")
+    scored = _scored(test, model, on_unseen).withColumn("prediction", F.get(_labels(model), best - 1))
+    return scored.withColumnRenamed("_s", scores) if scores else scored.drop("_s")
 
 
 def prediction_confidence(test: DataFrame, model: TanModel, on_unseen: str = "fail", margin: float = 0.1) -> DataFrame:

@@ -41,17 +41,28 @@ SCHEMES = ("equal", "ranked")
 JOB_ON_UNSEEN = "skip"
 
 
-def training_set(prepared: DataFrame, season: str, target: str = "label_diagnosis") -> DataFrame:
-    """A season's classifier input: run_id, seq, label and the 19 candidate features.
+def training_rows(prepared: DataFrame, target: str = "label_diagnosis") -> DataFrame:
+    """The classifier's input of all months: run_id, seq, Month, label and the 19 candidate features.
 
-    Transitions are dropped per run over all months first, then non-operating rows, then rows
-    outside the season's months; both normal labels become ``Normal``; NULL labels are kept.
+    Transitions are dropped per run, then non-operating rows; both normal labels become ``Normal``;
+    NULL labels are kept.
     """
     used = dict.fromkeys(["run_id", "seq", "Month", "Operational_mode", "slope", "FCU_WAT", target, *FEATURES])
     rows = prepare.drop_transitions(distinct_by_run(prepared.select(*used), whole_runs=True))
-    rows = prepare.filter_operating(rows)
-    rows = prepare.select_period(rows, SEASON_MONTHS[season])
-    return rows.select("run_id", "seq", merge_normal(F.col(target)).alias("label"), *FEATURES)
+    return prepare.filter_operating(rows).select("run_id", "seq", "Month", merge_normal(F.col(target)).alias("label"), *FEATURES)
+
+
+def training_set(prepared: DataFrame, season: str, target: str = "label_diagnosis") -> DataFrame:
+    """A season's :func:`training_rows`, without their month."""
+    return prepare.select_period(training_rows(prepared, target), SEASON_MONTHS[season]).drop("Month")
+
+
+def labelled_seasons(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The labelled training rows of each season; runs are prepared once for all of them."""
+    months = [m for season in SEASONS for m in SEASON_MONTHS[season]]
+    rows = prepare.select_period(training_rows(tables.prepared_readings(spark, data_dir)), months)
+    rows = written(rows.filter(F.col("label").isNotNull()), "training_rows")
+    return {season: prepare.select_period(rows, SEASON_MONTHS[season]) for season in SEASONS}
 
 
 @dataclass
@@ -77,7 +88,7 @@ class SeasonFit:
         return [r["label"] for r in count_classes(self.split).orderBy("class_no").collect()]
 
 
-def _fit_bins(rows: DataFrame, n_bins_max: int = N_BINS_MAX, k: int = N_FEATURES, stride: int = STRIDE):
+def fit_bins(rows: DataFrame, n_bins_max: int = N_BINS_MAX, k: int = N_FEATURES, stride: int = STRIDE):
     """(entropy cuts of every feature, the ``k`` features whose bins tell most about the label)."""
     cuts = discretize.entropy_cuts(rows, FEATURES, n_bins_max, stride)
     mi = discretize.feature_mutual_info(discretize.bin_by_cuts(rows, cuts, FEATURES), FEATURES)
@@ -85,10 +96,16 @@ def _fit_bins(rows: DataFrame, n_bins_max: int = N_BINS_MAX, k: int = N_FEATURES
 
 
 def fit_season(
-    spark: SparkSession,
-    data_dir: str,
+    spark: SparkSession, data_dir: str, season: str, target: str = "label_diagnosis", train_only: bool = False
+) -> SeasonFit:
+    """:func:`fit_rows` on a season's labelled training rows."""
+    rows = training_set(tables.prepared_readings(spark, data_dir), season, target)
+    return fit_rows(rows.filter(F.col("label").isNotNull()), season, train_only)
+
+
+def fit_rows(
+    labelled: DataFrame,
     season: str,
-    target: str = "label_diagnosis",
     train_only: bool = False,
     n_bins_max: int = N_BINS_MAX,
     k: int = N_FEATURES,
@@ -100,7 +117,6 @@ def fit_season(
     ``train_only`` the split comes first and only training rows fit them, so test labels do not
     leak into the binning.
     """
-    labelled = training_set(tables.prepared_readings(spark, data_dir), season, target).filter(F.col("label").isNotNull())
 
     def binned(rows: DataFrame, *more: str) -> DataFrame:
         feats = [f for f, _ in selected]
@@ -108,10 +124,10 @@ def fit_season(
 
     if train_only:
         parted = tan.stratified_split(labelled, TEST_SHARE, SEED)
-        cuts, selected = _fit_bins(parted.filter(F.col("part") == "train"), n_bins_max, k, stride)
+        cuts, selected = fit_bins(parted.filter(F.col("part") == "train"), n_bins_max, k, stride)
         return SeasonFit(season, cuts, selected, binned(parted, "part"))
     with cached(labelled):
-        cuts, selected = _fit_bins(labelled, n_bins_max, k, stride)
+        cuts, selected = fit_bins(labelled, n_bins_max, k, stride)
         return SeasonFit(season, cuts, selected, tan.stratified_split(binned(labelled), TEST_SHARE, SEED))
 
 
@@ -180,18 +196,16 @@ def bin_equal_width(spark: SparkSession, data_dir: str, season: str = "winter")
 
 def label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label entropy in bits of each season's training set."""
-    prepared = tables.prepared_readings(spark, data_dir)
-    parts = [training_set(prepared, s).withColumn("season", F.lit(s)) for s in SEASONS]
-    both = parts[0].unionByName(parts[1])
+    winter, summer = (rows.withColumn("season", F.lit(s)) for s, rows in labelled_seasons(spark, data_dir).items())
+    both = winter.unionByName(summer)
     return discretize.label_entropy(both, by=("season",)).select("season", "entropy")
 
 
 def split_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted label entropy within each feature's entropy-cut bins, per season."""
-    prepared = tables.prepared_readings(spark, data_dir)
     out = None
-    for s in SEASONS:
-        with cached(training_set(prepared, s)) as rows:
+    for s, labelled in labelled_seasons(spark, data_dir).items():
+        with cached(labelled) as rows:
             cuts = discretize.entropy_cuts(rows, FEATURES, N_BINS_MAX, STRIDE)
             part = collected(discretize.split_entropy(rows, cuts, FEATURES))
         part = part.select(F.lit(s).alias("season"), "feature", "weighted_entropy")
@@ -233,7 +247,7 @@ def _selection_frame(spark: SparkSession, selected) -> DataFrame:
 def select_features_entropy(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
     """The 15 features whose entropy-cut bins carry the most label information."""
     with cached(diagnosis_training_set(spark, data_dir, season)) as rows:
-        return _selection_frame(spark, _fit_bins(rows)[1])
+        return _selection_frame(spark, fit_bins(rows)[1])
 
 
 def select_features_uniform(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
@@ -341,8 +355,8 @@ def rank_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
     m, fir, norm = ranking.impact_tables(spark, data_dir)
     ranking.rank_and_write(m, fir, norm, ranking.explicit_weights(spark, data_dir), out_dir)
     out = spark.createDataFrame([], "season string, label string, cost double, ranked boolean, rows long, precision double, recall double")
-    for season in SEASONS:
-        fit = fit_season(spark, data_dir, season)
+    for season, labelled in labelled_seasons(spark, data_dir).items():
+        fit = fit_rows(labelled, season)
         rows = {r["label"]: r["n"] for r in fit.split.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
         if not rows:
             continue
@@ -360,21 +374,27 @@ def rank_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def save_season_classifier(spark: SparkSession, data_dir: str, season: str, path: str) -> bool:
+def save_season_classifier(labelled: DataFrame, rankings: DataFrame, season: str, path: str) -> bool:
     """Train on all labelled rows of a season with ranked costs and save the classifier; False if there are none."""
-    labelled = training_set(tables.prepared_readings(spark, data_dir), season).filter(F.col("label").isNotNull())
     with cached(labelled):
         classes = [r["label"] for r in count_classes(labelled).orderBy("class_no").collect()]
         if not classes:
             return False
-        cuts, selected = _fit_bins(labelled)
+        cuts, selected = fit_bins(labelled)
         features = [f for f, _ in selected]
-        costs = tan.class_costs(classes, tables.saved_rankings(spark, data_dir), season)
+        costs = tan.class_costs(classes, rankings, season)
         model = tan.fit_tan(discretize.bin_by_cuts(labelled, cuts, features), features, costs)
     tan.save_classifier(model, {f: cuts[f] for f in features}, path)
     return True
 
 
+def save_classifiers(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Train and save a classifier for each season with labelled rows; where each one lies."""
+    models, rankings = source_dir(spark, "classifiers", data_dir), tables.saved_rankings(spark, data_dir)
+    seasons = labelled_seasons(spark, data_dir)
+    return {s: f"{models}/{s}" for s, rows in seasons.items() if save_season_classifier(rows, rankings, s, f"{models}/{s}")}
+
+
 def run_verdicts(predicted: DataFrame) -> DataFrame:
     """Per run of ``predicted`` (run_id, prediction): rows, share of Normal, and the fault predicted most often with its share."""
     counts = predicted.groupBy("run_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
@@ -400,14 +420,13 @@ def diagnose_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared and scored by the saved one of each row's season. Runs without rows to score have NULL
     shares.
     """
-    models = source_dir(spark, "classifiers", data_dir)
-    trained = [s for s in SEASONS if save_season_classifier(spark, data_dir, s, f"{models}/{s}")]
+    models = save_classifiers(spark, data_dir)
     # their seq numbers the buckets in time order
     rows = prepare.filter_operating(prepare.drop_transitions(telemetry.prepared_from_raw(spark, data_dir)))
     rows = written(rows.select("run_id", "Month", *FEATURES), "operating")
     predicted = spark.createDataFrame([], "run_id long, prediction string")
-    for season in trained:
-        model, cuts = tan.load_classifier(spark, f"{models}/{season}")
+    for season, path in models.items():
+        model, cuts = tan.load_classifier(spark, path)
         own = discretize.bin_by_cuts(prepare.select_period(rows, SEASON_MONTHS[season]), cuts, model.features)
         predicted = predicted.unionByName(tan.tan_predict(own, model, JOB_ON_UNSEEN).select("run_id", "prediction"))
     runs = tables.raw_readings(spark, data_dir).groupBy("run_id").agg(F.min("scenario").alias("scenario"))
@@ -453,11 +472,11 @@ def performance_report(spark: SparkSession, data_dir: str, season: str = "winter
     return report(_season_scored(spark, data_dir, season), season, "ranked", source_dir(spark, "diagnosis", data_dir))
 
 
-def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> DataFrame:
+def _season_reports(spark: SparkSession, data_dir: str, schemes) -> DataFrame:
     out_dir = source_dir(spark, "diagnosis", data_dir)
     out = None
-    for season in seasons:
-        fit = fit_season(spark, data_dir, season)
+    for season, labelled in labelled_seasons(spark, data_dir).items():
+        fit = fit_rows(labelled, season)
         has_rows = fit.split.limit(1).count() > 0
         for scheme in schemes:
             if has_rows:
@@ -471,9 +490,9 @@ def _season_reports(spark: SparkSession, data_dir: str, seasons, schemes) -> Dat
 
 def diagnosis_both_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both seasons under equal and ranked costs, metrics side by side."""
-    return _season_reports(spark, data_dir, SEASONS, SCHEMES)
+    return _season_reports(spark, data_dir, SCHEMES)
 
 
 def fault_diagnosis_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis job as run in production: both seasons with ranked costs."""
-    return _season_reports(spark, data_dir, SEASONS, ("ranked",))
+    return _season_reports(spark, data_dir, ("ranked",))
