@@ -31,9 +31,9 @@ def long_values(df: DataFrame, features, keys=("run_id", "seq"), label: str = "l
     return df.select(*keys, label, F.inline(pairs))
 
 
-def fitting_values(df: DataFrame, features, label: str = "label") -> DataFrame:
+def fitting_values(df: DataFrame, features, label: str = "label", keys=("run_id", "seq")) -> DataFrame:
     """Values used to fit cuts: rows with a label and a finite value."""
-    lv = long_values(df, features, label=label)
+    lv = long_values(df, features, keys, label)
     return lv.filter(F.col(label).isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
 
 
@@ -91,10 +91,18 @@ def entropy_cuts(
     one scan of the persisted candidates and a per-feature minimum; only the chosen cuts, with
     their arrays, travel to the driver.
     """
-    classes = sorted(r[0] for r in train.select(label).where(F.col(label).isNotNull()).distinct().collect())
+    return value_cuts(fitting_values(train, features, label), features, n_bins_max, stride, label)
+
+
+def value_cuts(
+    values: DataFrame, features, n_bins_max: int = 5, stride: int = 10, label: str = "label"
+) -> dict[str, list[float]]:
+    """:func:`entropy_cuts` for the rows of :func:`fitting_values`; ``feature`` may be any key of a series of values."""
+    sample = stride_sample(values, stride).persist(StorageLevel.MEMORY_AND_DISK)
+    classes = sorted(r[0] for r in sample.select(label).distinct().collect())
     if not classes:  # nothing to learn from: every feature stays in one bin
+        sample.unpersist()
         return {f: [] for f in features}
-    sample = stride_sample(fitting_values(train, features, label), stride).persist(StorageLevel.MEMORY_AND_DISK)
     candidates = None
     try:
         candidates, totals = _prefix_candidates(sample, classes, label)
@@ -260,8 +268,17 @@ def split_entropy(df: DataFrame, cuts: dict[str, list[float]], features, label:
 
 def feature_mutual_info(binned: DataFrame, features, label: str = "label") -> DataFrame:
     """Mutual information in nats between each binned feature and the label (NULL bin is a value)."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("int").alias("bin")) for f in features])
-    rows = binned.filter(F.col(label).isNotNull()).select(label, F.inline(pairs))
+    return bin_mutual_info(long_bins(binned, features, label=label), label)
+
+
+def long_bins(binned: DataFrame, features, name=str, label: str = "label") -> DataFrame:
+    """(label, feature, bin) of the labelled rows, one for each feature, which ``name`` may rename."""
+    pairs = F.array(*[F.struct(F.lit(name(f)).alias("feature"), F.col(f).cast("int").alias("bin")) for f in features])
+    return binned.filter(F.col(label).isNotNull()).select(label, F.inline(pairs))
+
+
+def bin_mutual_info(rows: DataFrame, label: str = "label") -> DataFrame:
+    """:func:`feature_mutual_info` for rows of :func:`long_bins`."""
     joint = rows.groupBy("feature", "bin", label).agg(F.count(F.lit(1)).cast("double").alias("n_bc"))
     return _mutual_info(joint, ["feature"], "bin", label, "n_bc").withColumnRenamed("mi_value", "mi")
 

@@ -3,7 +3,7 @@
 Training reads the binned training rows once: one aggregation counts, per class, every selected
 feature's bins and every pair of features' bin pairs (105 pairs for 15 features). The counts are
 bounded by classes x pairs x bins^2 whatever the number of rows; structure learning, priors and
-conditional probability tables (CPTs) all derive from them. Scoring joins the test rows to a
+conditional probability tables (CPTs) all derive from them on the driver. Scoring joins the test rows to a
 one-row model (log-probability arrays over the sorted classes), so it needs no shuffle.
 """
 
@@ -13,10 +13,11 @@ import json
 from dataclasses import dataclass, field
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.operators.discretize import TIE_DECIMALS, _mutual_info
+from faultlens.operators.discretize import TIE_DECIMALS
 from faultlens.operators.ordered import positions
 from faultlens.session import collected, written
 
@@ -151,19 +152,14 @@ def bin_counts(train: DataFrame, features: list[str], label: str = "label") -> D
     )
 
 
-def pairwise_cmi(counts: DataFrame, weights: dict[str, float], features: list[str]) -> DataFrame:
-    """sum over classes of w(c) x MI(a; b | class c) in nats, per unordered pair (no P(c) factor)."""
-    spark = counts.sparkSession
-    wdf = spark.createDataFrame(list(weights.items()), "label string, w double")
-    pairs = counts.filter(F.col("b") >= 0)
-    mi = _mutual_info(pairs, ["a", "b", "label"], "u", "v", "n")
-    names = F.array(*[F.lit(f) for f in features])
-    return (
-        mi.join(F.broadcast(wdf), "label")
-        .groupBy("a", "b")
-        .agg(F.sum(F.col("w") * F.col("mi_value")).alias("cmi"))
-        .select(names[F.col("a")].alias("feature_a"), names[F.col("b")].alias("feature_b"), "cmi", "a", "b")
-    )
+def pairwise_cmi(pair: np.ndarray, weights: np.ndarray) -> float:
+    """sum over classes of w(c) x MI(a; b | class c) in nats (no P(c) factor), from counts by class, bin of a and bin of b."""
+    of_a, of_b = pair.sum(axis=2, keepdims=True), pair.sum(axis=1, keepdims=True)
+    total = of_a.sum(axis=1, keepdims=True)
+    seen = pair > 0
+    ratio = np.divide(pair * total, of_a * of_b, out=np.ones_like(pair), where=seen)
+    mi = np.divide(pair, total, out=np.zeros_like(pair), where=seen) * np.log(ratio)
+    return float(weights @ mi.sum(axis=(1, 2)))
 
 
 def max_spanning_tree(features: list[str], edges: list[tuple[int, int, float]], root: int = 0) -> dict[str, str | None]:
@@ -205,103 +201,59 @@ def fit_tan(train: DataFrame, features: list[str], costs: dict[str, float], labe
 
 
 def fit_counts(counts: DataFrame, features: list[str], costs: dict[str, float], root: str | None = None) -> TanModel:
-    """Fit structure, priors and CPTs on what :func:`bin_counts` found; ``counts`` is read several times."""
-    spark = counts.sparkSession
-    singles = counts.filter(F.col("b") == -1)
-    class_n = {r["label"]: int(r["n"]) for r in singles.filter(F.col("a") == 0).groupBy("label").agg(F.sum("n").alias("n")).collect()}
-    classes = sorted(class_n)
-    weights = class_weights(class_n, {c: costs[c] for c in classes})
-    model = TanModel(features=list(features), parents={}, classes=classes, weights=weights, counts=class_n)
-
-    cmi = pairwise_cmi(counts, weights, features)
-    edges = [(r["a"], r["b"], r["cmi"]) for r in cmi.collect()]
-    model.cmi = [(features[a], features[b], w) for a, b, w in sorted(edges, key=lambda e: (e[0], e[1]))]
-    root_idx = features.index(root) if root else 0
-    model.parents = max_spanning_tree(features, edges, root_idx)
-
-    bins = {}
-    for r in singles.groupBy("a").agg(F.array_sort(F.collect_set("u")).alias("bins")).collect():
-        bins[r["a"]] = list(r["bins"])
-    cls = spark.createDataFrame([(c, i, weights[c], float(class_n[c])) for i, c in enumerate(classes)], "label string, class_no int, w double, nc double")
-    n_total = float(sum(class_n.values()))
-    wn_total = sum(weights[c] * class_n[c] for c in classes)
-    k = len(classes)
-    model.priors = cls.select("label", "class_no", ((F.col("w") * F.col("nc") + 1.0) / F.lit(wn_total + k)).alias("prior"))
-
-    r_idx = root_idx
-    r_bins = bins.get(r_idx, [])
-    root_grid = cls.select("label", "class_no", "w", "nc", F.explode(F.array(*[F.lit(b) for b in r_bins])).alias("bin"))
-    root_counts = singles.filter(F.col("a") == r_idx).select("label", F.col("u").alias("bin"), F.col("n").alias("ncv"))
-    v_root = float(len(r_bins))
-    model.root_cpt = (
-        root_grid.join(root_counts, ["label", "bin"], "left")
-        .select(
-            "label",
-            "class_no",
-            F.col("bin").cast("int").alias("bin"),
-            F.coalesce("ncv", F.lit(0.0)).cast("long").alias("n"),
-            ((F.col("w") * F.coalesce("ncv", F.lit(0.0)) + 1.0) / (F.col("w") * F.col("nc") + F.lit(v_root))).alias("prob"),
-        )
-    )
+    """Fit structure, priors and CPTs on what :func:`bin_counts` found.
 
-    cells = []
-    for f, p in model.parents.items():
-        if p is None:
-            continue
-        fi, gi = features.index(f), features.index(p)
-        for u in bins.get(gi, []):
-            for v in bins.get(fi, []):
-                cells.append(F.struct(F.lit(fi).alias("fi"), F.lit(gi).alias("gi"), F.lit(u).alias("u"), F.lit(v).alias("v"), F.lit(float(len(bins[fi]))).alias("n_bins")))
-    if cells:
-        grid = cls.select("label", "class_no", "w", F.inline(F.array(*cells)))
-        pair = counts.filter(F.col("b") >= 0)
-        fwd = pair.select("label", F.col("b").alias("fi"), F.col("a").alias("gi"), "u", "v", "n")
-        rev = pair.select("label", F.col("a").alias("fi"), F.col("b").alias("gi"), F.col("v").alias("u"), F.col("u").alias("v"), "n")
-        oriented = fwd.unionByName(rev)
-        parent_n = singles.select("label", F.col("a").alias("gi"), "u", F.col("n").alias("ncu"))
-        names = F.array(*[F.lit(f) for f in features])
-        model.child_cpts = (
-            grid.join(oriented, ["label", "fi", "gi", "u", "v"], "left")
-            .join(parent_n, ["label", "gi", "u"], "left")
-            .select(
-                names[F.col("fi")].alias("feature"),
-                "label",
-                "class_no",
-                F.col("u").cast("int").alias("parent_bin"),
-                F.col("v").cast("int").alias("bin"),
-                "fi",
-                "gi",
-                F.coalesce("n", F.lit(0.0)).cast("long").alias("n"),
-                (
-                    (F.col("w") * F.coalesce("n", F.lit(0.0)) + 1.0)
-                    / (F.col("w") * F.coalesce("ncu", F.lit(0.0)) + F.col("n_bins"))
-                ).alias("prob"),
-            )
-        )
-    width = 1 + max((b for own in bins.values() for b in own), default=0)
-    model.width, model.model = width, collected(_model_row(model, r_idx, width))
+    The counts have at most one row for each class and pair of bins of two features, whatever the
+    number of training rows, so they are worked out on the driver.
+    """
+    spark, cells = counts.sparkSession, counts.toArrow()
+    labels = cells["label"].to_pylist()
+    classes = sorted(set(labels))
+    place = {c: i for i, c in enumerate(classes)}
+    c = np.array([place[label] for label in labels], int)
+    a, b, u, v, n = (cells[name].to_numpy() for name in ("a", "b", "u", "v", "n"))
+    k, width = len(features), 1 + int(max(u.max(initial=0), v.max(initial=0)))
+    one, two = b < 0, b >= 0
+    ones, pairs = np.zeros((k, len(classes), width)), np.zeros((k, k, len(classes), width, width))
+    ones[a[one], c[one], u[one]] = n[one]
+    pairs[a[two], b[two], c[two], u[two], v[two]] = n[two]
+    pairs[b[two], a[two], c[two], v[two], u[two]] = n[two]
+    class_n = ones[0].sum(axis=1)
+
+    sizes = {label: int(class_n[i]) for label, i in place.items()}
+    model = TanModel(features=list(features), parents={}, classes=classes, weights=class_weights(sizes, costs), counts=sizes, width=width)
+    w = np.array([model.weights[label] for label in classes])
+    edges = [(i, j, pairwise_cmi(pairs[i, j], w)) for i in range(k) for j in range(i + 1, k)]
+    model.cmi = [(features[i], features[j], cmi) for i, j, cmi in edges]
+    model.parents = max_spanning_tree(features, edges, features.index(root) if root else 0)
+
+    prior = (w * class_n + 1) / (w @ class_n + len(classes))
+    priors = [(label, i, float(prior[i])) for label, i in place.items()]
+    model.priors = spark.createDataFrame(priors, "label string, class_no int, prior double")
+    bins = [np.flatnonzero(own.any(axis=0)) for own in ones]
+    log_cpt: list[list[float] | None] = [None] * (k * (width + 1) * width)
+    root_rows, child_rows = [], []
+    for f, (name, parent) in enumerate(model.parents.items()):
+        if parent is None:
+            above, joint, of_parent = np.array([ROOT_PARENT]), ones[f][:, None, bins[f]], class_n[:, None]
+        else:
+            g = features.index(parent)
+            above, joint, of_parent = bins[g], pairs[g, f][:, bins[g]][:, :, bins[f]], ones[g][:, bins[g]]
+        prob = (w[:, None, None] * joint + 1) / (w[:, None] * of_parent + len(bins[f]))[:, :, None]
+        logs = np.log(prob)
+        for i, parent_bin in enumerate(above.tolist()):
+            for j, own_bin in enumerate(bins[f].tolist()):
+                log_cpt[(f * (width + 1) + parent_bin + 1) * width + own_bin] = logs[:, i, j].tolist()
+                for label, p, count in zip(classes, prob[:, i, j].tolist(), joint[:, i, j].tolist()):
+                    row = (label, own_bin, int(count), p)
+                    root_rows.append(row) if parent is None else child_rows.append((name, parent_bin, *row))
+    model.root_cpt = spark.createDataFrame(root_rows, "label string, bin int, n long, prob double")
+    if child_rows:
+        model.child_cpts = spark.createDataFrame(child_rows, "feature string, parent_bin int, label string, bin int, n long, prob double")
+    model.model = spark.createDataFrame([(np.log(prior).tolist(), 1, log_cpt)], "prior array<double>, _m int, cpt array<array<double>>")
     return model
 
 
-def _model_row(model: TanModel, root_idx: int, width: int) -> DataFrame:
-    """One row: log priors, and per CPT cell the log-probabilities over the sorted classes."""
-    cells = model.root_cpt.select(_cell(root_idx, ROOT_PARENT, F.col("bin"), width).alias("key"), "class_no", "prob")
-    if model.child_cpts is not None:
-        cells = cells.unionByName(
-            model.child_cpts.select(_cell(F.col("fi"), F.col("parent_bin"), F.col("bin"), width).alias("key"), "class_no", "prob")
-        )
-    arrays = cells.groupBy("key").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("class_no", F.log("prob").alias("lp")))), lambda s: s["lp"]).alias("lp")
-    )
-    by_key = arrays.agg(F.map_from_entries(F.collect_list(F.struct("key", "lp"))).alias("by_key"))
-    places = F.sequence(F.lit(0), F.lit(len(model.features) * (width + 1) * width - 1))
-    cpt = by_key.select(F.transform(places, lambda i: F.try_element_at("by_key", i)).alias("cpt"))
-    prior = model.priors.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("class_no", F.log("prior").alias("lp")))), lambda s: s["lp"]).alias("prior")
-    )
-    return prior.withColumn("_m", F.lit(1)).join(cpt.withColumn("_m", F.lit(1)), "_m")
-
-
 def save_classifier(model: TanModel, cuts: dict[str, list[float]], path: str) -> None:
     """Write what scoring needs, the features' cut points included, as a one-row table that replaces an earlier one."""
     about = {"features": model.features, "parents": model.parents, "classes": model.classes, "width": model.width, "cuts": cuts}
