@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultlens.columns import FAN_POWER, P_COOLING, P_HEATING, SENSORS
+from faultlens.columns import FAN_POWER, P_COOLING, P_HEATING, SEASON_MONTHS, SENSORS
 from faultlens.functions import units
 from faultlens.functions.timeparse import parse_time_column
-from faultlens.operators import prepare
+from faultlens.operators import alarms, discretize, prepare, tan
 from faultlens.operators.kpis import STEPS_PER_HOUR
+from faultlens.plans.diagnosis import JOB_ON_UNSEEN, save_classifiers
 from faultlens.session import cached
 from faultlens.sources.tables import PREPARED_SCHEMA, RAW_SCHEMA
 from faultlens.streaming.common import (
@@ -163,3 +164,52 @@ def stream_control_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_stream(spark, data_dir, out)
     control_state_stream(spark, out)
     return latest(spark, f"{out}/states", ["run_id", "seq"])
+
+
+def classed_readings(readings: DataFrame, models: dict[str, str]) -> DataFrame:
+    """(run_id, seq, ts, prediction) of ingested readings, by the saved classifier of each one's season.
+
+    Readings with the fan off, or of a season without a classifier, have no prediction.
+    """
+    spark = readings.sparkSession
+    converted = prepare.coil_power(prepare.convert_units(readings))
+    running = F.coalesce(F.col(FAN_POWER) > 0.1, F.lit(False))
+    season = F.lit(None).cast("string")
+    for name in models:
+        season = F.when(F.month("ts").isin(list(SEASON_MONTHS[name])) & running, F.lit(name)).otherwise(season)
+    rows = converted.withColumn("_season", season)
+    out = rows.filter(F.col("_season").isNull()).select("run_id", "seq", "ts", F.lit(None).cast("string").alias("prediction"))
+    for name, path in models.items():
+        model, cuts = tan.load_classifier(spark, path)
+        own = discretize.bin_by_cuts(rows.filter(F.col("_season") == name), cuts, model.features)
+        out = out.unionByName(tan.tan_predict(own, model, JOB_ON_UNSEEN).select("run_id", "seq", "ts", "prediction"))
+    return out
+
+
+def alarm_stream(spark: SparkSession, out: str, models: dict[str, str]) -> None:
+    """For each batch of new readings, class them and restate the alarms of their runs.
+
+    A late reading can disprove an alarm, so a run's alarms are found anew from all of its readings,
+    which are classed only once. A run lasts a month at most.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        own = classed_readings(batch.select(*INGEST_COLUMNS), models)
+        append_new(own, f"{out}/classed", batch_id)
+        runs = batch.select("run_id").distinct()
+        known = stored_rows(spark, f"{out}/classed", own.schema, touched_parts(batch)).select(*own.columns)
+        write_batch(alarms.run_states(known.join(runs, "run_id", "left_semi")), f"{out}/alarms", batch_id)
+
+    _run_stream(_readings_stream(spark, out), sink, f"{out}/_alarm_progress")
+
+
+def live_fault_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms of runs that look faulty or fell silent, kept up to date as raw readings stream in.
+
+    The season classifiers are trained and saved before the stream starts; the stream only scores.
+    """
+    out = stream_dir(spark, "alarms", data_dir)
+    models = save_classifiers(spark, data_dir)
+    ingest_stream(spark, data_dir, out)
+    alarm_stream(spark, out, models)
+    return alarms.raised(latest(spark, f"{out}/alarms", ["run_id"]))
