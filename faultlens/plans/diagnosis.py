@@ -26,7 +26,7 @@ from faultlens.operators.prepare import distinct_by_run
 from faultlens.plans import ranking, telemetry
 from faultlens.session import cached, collected, source_dir, written
 from faultlens.sources import tables
-from faultlens.sources.results import read_ranking_csv, write_csv
+from faultlens.sources.results import read_ranking_csv, read_scenario_folder, write_csv
 
 N_BINS_MAX = 5
 N_FEATURES = 15
@@ -374,6 +374,25 @@ def rank_then_diagnose(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def rank_and_diagnose_folder(spark: SparkSession, folder: str, weights: DataFrame) -> DataFrame:
+    """Rank the faults and train the classifier from a ``folder`` of scenario CSV files without row keys.
+
+    ``weights`` are the criterion weights of the ranking. The files' rows are stored as a data folder first,
+    each file as one run, so every other job can run on them too. One row per season and label that was
+    ranked or trained on. Fails if the fault-free scenario has no file or no rows in a season's month.
+    """
+    data_dir = source_dir(spark, "imported", folder)
+    rows = read_scenario_folder(spark, folder, tables.PREPARED_SCHEMA, number_rows=True)
+    rows.write.mode("overwrite").parquet(f"{data_dir}/fcu_prepared_readings.parquet")
+    weights.write.mode("overwrite").parquet(f"{data_dir}/criterion_weights.parquet")
+    trained = rank_then_diagnose(spark, data_dir).select("season", "label", "rows", "precision", "recall")
+    out_dir = source_dir(spark, "rank_then_diagnose", data_dir)
+    winter, summer = (read_ranking_csv(spark, f"{out_dir}/ranking_{season}", season) for season in SEASONS)
+    ranked = winter.unionByName(summer).withColumn("rank", F.col("rank").cast("long"))
+    both = ranked.join(trained, ["season", "label"], "full").fillna(0, ["rows"])
+    return both.select("season", "label", "score", "rank", "exp_weight", "rows", "precision", "recall")
+
+
 def save_season_classifier(labelled: DataFrame, rankings: DataFrame, season: str, path: str) -> bool:
     """Train on all labelled rows of a season with ranked costs and save the classifier; False if there are none."""
     with cached(labelled):

@@ -57,3 +57,10 @@ def test_every_raw_run_is_diagnosed(spark, small_dir):
     for r in rows:
         assert (r.normal_share is None) == (r.scored_rows == 0)
         assert r.scored_rows == 0 or r.normal_share + r.fault_share <= 1 + 1e-9
+
+
+def test_a_folder_without_the_baseline_is_not_ranked(spark, tmp_path):
+    (tmp_path / "FCU_Fault.csv").write_text("Datetime,Month,FCU_WAT\n2023-01-02 03:00:00,1,5\n")
+    weights = spark.createDataFrame([("winter", "fan", 1.0)], "season string, criterion string, weight double")
+    with pytest.raises(ValueError, match="baseline"):
+        diagnosis.rank_and_diagnose_folder(spark, str(tmp_path), weights)
