@@ -24,7 +24,9 @@ MIN_DISCHARGE_FLOW = 10.0
 READ = ("P_heating", "P_cooling", "FCU_WAT", "RM_TEMP", "RMHTGSPT", "RMCLGSPT", "FCU_DA_CFM", "FCU_OA_CFM")
 
 
-def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, months=None) -> DataFrame:
+def daily_kpis(
+    prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, months=None, sensor_means: dict[str, str] | None = None
+) -> DataFrame:
     """One row per run and calendar day: energy (kWh, kWh, Wh), comfort degree-hours and air ratio.
 
     Comfort covers rows with hour 6 to 18: the degrees below heating setpoint - 5/9 plus those above
@@ -33,12 +35,14 @@ def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, mont
     outdoor / discharge flow over rows whose discharge flow exceeds 10.
 
     ``months`` keeps only days of those months. The test runs before repeated rows are removed
-    (copies share their time), so other months never reach the shuffle.
+    (copies share their time), so other months never reach the shuffle. ``sensor_means`` adds plain
+    daily means of sensors, as new column name -> sensor.
     """
+    sensor_means = sensor_means or {}
     timed = prepared.filter(F.col("Datetime").isNotNull())
     if months is not None:
         timed = timed.filter(F.month("Datetime").isin([int(m) for m in months]))
-    rows = distinct_by_run(timed.select("run_id", "seq", "scenario", "Datetime", *READ))
+    rows = distinct_by_run(timed.select("run_id", "seq", "scenario", "Datetime", *dict.fromkeys([*READ, *sensor_means.values()])))
     hour = F.hour("Datetime")
     in_hours = hour.between(COMFORT_FIRST_HOUR, COMFORT_LAST_HOUR)
     room, hsp, csp = F.col("RM_TEMP"), F.col("RMHTGSPT"), F.col("RMCLGSPT")
@@ -60,6 +64,7 @@ def daily_kpis(prepared: DataFrame, steps_per_hour: float = STEPS_PER_HOUR, mont
         F.coalesce(F.sum(F.col("FCU_WAT") / step), F.lit(0.0)).alias("fan_wh"),
         comfort.alias("comfort_dt"),
         ratio.alias("iaq_ratio"),
+        *[F.avg(sensor).alias(name) for name, sensor in sensor_means.items()],
     )
 
 

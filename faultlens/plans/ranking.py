@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.columns import BASELINE_SCENARIO, CRITERIA, KPI_MONTH, KPIS
-from faultlens.operators import impact, kpis
+from faultlens.operators import impact, kpis, weather
 from faultlens.session import collected, source_dir
 from faultlens.sources import tables
 from faultlens.sources.results import write_csv
@@ -124,6 +124,12 @@ def same_day_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.same_day_excess(kpis.daily_kpis(tables.prepared_readings(spark, data_dir)))
 
 
+def weather_matched_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra daily energy, discomfort and air ratio of each fault against fault-free days of the most similar weather."""
+    daily = kpis.daily_kpis(tables.prepared_readings(spark, data_dir), sensor_means={"weather": "FCU_OAT"})
+    return weather.weather_matched_excess(daily)
+
+
 def fault_impact_ratio(spark: SparkSession, data_dir: str, season: str = "winter") -> DataFrame:
     """Impact ratio of each fault scenario against the baseline."""
     _, fir, _ = impact_tables(spark, data_dir, (season,))
