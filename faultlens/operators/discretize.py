@@ -201,16 +201,17 @@ def cuts_frame(spark, cuts: dict[str, list[float]]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, round int, cut double")
 
 
+def cut_bin(value: Column, cuts: list[float]) -> Column:
+    """1 + cuts <= value; NULL or NaN goes to bin (cuts + 2)."""
+    v = value.cast("double")
+    # plain comparisons, which Spark compiles, unlike a filtered array
+    bin_ = sum(((v >= F.lit(float(c))).cast("int") for c in sorted(cuts)), F.lit(1))
+    return F.when(v.isNull() | F.isnan(v), F.lit(len(cuts) + 2)).otherwise(bin_).cast("int")
+
+
 def bin_by_cuts(df: DataFrame, cuts: dict[str, list[float]], features) -> DataFrame:
-    """Replace each feature by its bin: 1 + cuts <= value; NULL or NaN goes to bin (cuts + 2)."""
-    exprs = {}
-    for f in features:
-        cs = sorted(float(c) for c in cuts.get(f, []))
-        v = F.col(f).cast("double")
-        # plain comparisons, which Spark compiles, unlike a filtered array
-        bin_ = sum(((v >= F.lit(c)).cast("int") for c in cs), F.lit(1))
-        exprs[f] = F.when(v.isNull() | F.isnan(v), F.lit(len(cs) + 2)).otherwise(bin_).cast("int")
-    return df.withColumns(exprs)
+    """Replace each feature by its :func:`cut_bin`."""
+    return df.withColumns({f: cut_bin(F.col(f), cuts.get(f, [])) for f in features})
 
 
 def bin_equal_width(df: DataFrame, features, n_bins: int = 5, fit: DataFrame | None = None) -> DataFrame:

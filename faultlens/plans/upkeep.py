@@ -1,14 +1,18 @@
-"""Keep the season classifiers up to date as months of telemetry arrive."""
+"""Keep the season classifiers up to date as months of telemetry arrive, and see when they no longer fit it."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.columns import SEASON_MONTHS
-from faultlens.operators import prepare, tan
+from faultlens.columns import FEATURES, SEASON_MONTHS
+from faultlens.operators import discretize, prepare, tan
+from faultlens.operators.drift import bin_shift
 from faultlens.operators.stored_counts import StoredCounts
-from faultlens.plans.diagnosis import SEASONS, fit_bins, training_rows
+from faultlens.plans import telemetry
+from faultlens.plans.diagnosis import N_BINS_MAX, SEASONS, STRIDE, fit_bins, labelled_seasons, training_rows
 from faultlens.session import cached, job_dir, source_dir
 from faultlens.sources import tables
 
@@ -75,3 +79,25 @@ def incremental_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         model = publish(updated, rankings, season, path)
         out = out.unionByName(probability_table(model).withColumn("season", F.lit(season)))
     return out
+
+
+def season_cuts(seasons: dict[str, DataFrame]) -> dict[str, dict[str, list[float]]]:
+    """The entropy cuts of every feature in each season, searched together."""
+    names = {(season, f): f"{season}/{f}" for season in seasons for f in FEATURES}
+    values = [
+        discretize.fitting_values(rows, FEATURES).withColumn("feature", F.concat(F.lit(f"{season}/"), "feature")) for season, rows in seasons.items()
+    ]
+    found = discretize.value_cuts(reduce(DataFrame.unionByName, values), list(names.values()), N_BINS_MAX, STRIDE)
+    return {season: {f: found[names[season, f]] for f in FEATURES} for season in seasons}
+
+
+def telemetry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and feature, how far delivered raw readings have moved from the prepared telemetry.
+
+    Readings are compared in the bins that the season's classifier uses, while the fan runs.
+    """
+    cuts = season_cuts(labelled_seasons(spark, data_dir))
+    known = prepare.distinct_by_run(tables.prepared_readings(spark, data_dir).select("run_id", "seq", "Month", *FEATURES))
+    new = prepare.coil_power(prepare.convert_units(telemetry.ingested(spark, data_dir))).withColumn("Month", F.month("ts"))
+    running = F.col("FCU_WAT") > F.lit(0.1)
+    return bin_shift(*(rows.filter(running).select("Month", *FEATURES) for rows in (known, new)), cuts, SEASON_MONTHS)

@@ -1,4 +1,4 @@
-"""Judge the diagnosis classifier on runs that it never saw, and smooth its diagnoses along a run.
+"""Judge the diagnosis classifier on runs that it never saw, smooth its diagnoses along a run, and calibrate its confidence.
 
 Neighbouring rows of one run are much alike, so a split by rows lets the classifier meet its test rows
 in training. Here every run lies wholly in one fold, and each fold is diagnosed by a classifier that
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from faultlens.columns import FEATURES
 from faultlens.operators import discretize, metrics, tan
+from faultlens.operators.calibration import apply_steps, fit_steps
 from faultlens.operators.ordered import positions
 from faultlens.operators.smoothing import smooth_runs
-from faultlens.plans.diagnosis import JOB_ON_UNSEEN, N_BINS_MAX, N_FEATURES, SEED, STRIDE, labelled_seasons
+from faultlens.plans.diagnosis import JOB_ON_UNSEEN, N_BINS_MAX, N_FEATURES, SEED, STRIDE, fit_rows, labelled_seasons, train_model
 from faultlens.session import source_dir, written
 from faultlens.sources import tables
 
@@ -114,3 +115,32 @@ def smoothed_diagnosis(spark: SparkSession, data_dir: str, penalty: float = SWIT
     """Each row's own diagnosis beside the one in the likeliest sequence along its run."""
     smoothed = smooth_runs(diagnosed_folds(spark, data_dir), penalty, by=("season", "run_id"))
     return smoothed.select("run_id", "seq", "season", "label", "prediction", "smoothed")
+
+
+def halved(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """``rows`` with ``part``: every other row of a season, in a seeded order, is there to fit and the next to apply."""
+    ordered = positions(rows.withColumn("_h", F.xxhash64(F.lit(seed), "run_id", "seq")), ["season"], ["_h", "run_id", "seq"], "_pos")
+    return ordered.withColumn("part", F.when(F.col("_pos") % 2 == 0, "fit").otherwise("apply")).drop("_h", "_pos")
+
+
+def calibrated_confidence(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The classifier's share for each test row beside how often diagnoses of such a share are right.
+
+    Half of a season's test rows fit the confidences, the others show how well they hold. The fitted steps
+    are written as a table of (season, lowest_share, confidence).
+    """
+    judged = spark.createDataFrame([], "run_id long, seq long, season string, share double, hit boolean")
+    for season, labelled in labelled_seasons(spark, data_dir).items():
+        if labelled.isEmpty():
+            continue
+        fit = fit_rows(labelled, season)
+        rows = tan.prediction_confidence(fit.test(), train_model(spark, data_dir, fit), JOB_ON_UNSEEN)
+        judged = judged.unionByName(rows.select("run_id", "seq", F.lit(season).alias("season"), "share", (F.col("prediction") == F.col("label")).alias("hit")))
+    judged = written(halved(judged, seed), "judged")
+    seasons = [r["season"] for r in judged.select("season").distinct().collect()]
+    steps = {season: fit_steps(judged.filter((F.col("season") == season) & (F.col("part") == "fit"))) for season in seasons}
+    saved = [(season, *step) for season, own in steps.items() for step in own]
+    saved = spark.createDataFrame(saved, "season string, lowest_share double, confidence double")
+    saved.coalesce(1).write.mode("overwrite").parquet(f"{source_dir(spark, 'calibration', data_dir)}/steps")
+    parts = [apply_steps(judged.filter(F.col("season") == season), own) for season, own in steps.items()]
+    return reduce(DataFrame.unionByName, parts, apply_steps(judged.limit(0), []))
