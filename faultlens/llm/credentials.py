@@ -88,9 +88,17 @@ def everyday_words(docs: DataFrame, text: str = "text", n: int = 300) -> list[st
     return [r.word for r in counted.orderBy(F.desc("count"), "word").limit(n).collect()]
 
 
-def train(findings: DataFrame, words: list[str], trees: int = 40, depth: int = 8, max_rows: int = 50_000) -> PipelineModel:
-    """Learn from ``findings``: candidates with a 0/1 ``label``, of which at most ``max_rows`` are used."""
-    rows = described(findings.where("label in (0, 1)").orderBy(F.xxhash64("secret", "doc_id", "number")).limit(max_rows), words)
+def train(findings: DataFrame, words: list[str], trees: int = 40, depth: int = 8, max_rows: int = 50_000) -> PipelineModel | float:
+    """Learn from ``findings``: candidates with a 0/1 ``label``, of which at most ``max_rows`` are used.
+
+    Findings of one kind give no forest, but the score that every candidate then has: that kind's label, or
+    0.5 if there are no findings at all. Other labels, null among them, are left out.
+    """
+    findings = findings.where("label in (0, 1)")
+    kinds = [float(r.label) for r in findings.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        return kinds[0] if kinds else 0.5
+    rows = described(findings.orderBy(F.xxhash64("secret", "doc_id", "number")).limit(max_rows), words)
     stages = [
         FeatureHasher(inputCols=_NEIGHBOURS, outputCol="neighbours", numFeatures=256),
         VectorAssembler(inputCols=[*_MEASURES, "neighbours"], outputCol="features", handleInvalid="keep"),
@@ -99,13 +107,16 @@ def train(findings: DataFrame, words: list[str], trees: int = 40, depth: int = 8
     return Pipeline(stages=stages).fit(rows.withColumn("label", F.col("label").cast("double")))
 
 
-def judge(found: DataFrame, model: PipelineModel, words: list[str]) -> DataFrame:
-    """Each candidate with the probability that it is a real secret."""
+def judge(found: DataFrame, model: PipelineModel | float, words: list[str]) -> DataFrame:
+    """Each candidate with the probability that it is a real secret; ``model`` is what :func:`train` gave."""
+    if isinstance(model, float):
+        return found.select("doc_id", "number", "secret", F.lit(model).alias("score"))
     return model.transform(described(found, words)).select(
         "doc_id", "number", "secret", vector_to_array("probability")[1].alias("score")
     )
 
 
 def hidden(secret: Column) -> Column:
-    """A secret as it may be shown in reports: its first four signs and its length."""
-    return F.concat(F.substring(secret, 1, 4), F.lit("...("), F.length(secret).cast("string"), F.lit(")"))
+    """A secret as it may be shown in reports: its length, and the first four signs if it has 16 or more."""
+    shown = F.when(F.length(secret) >= 16, F.substring(secret, 1, 4)).otherwise("")
+    return F.concat(shown, F.lit("...("), F.length(secret).cast("string"), F.lit(")"))

@@ -106,16 +106,35 @@ def _factored(moments: DataFrame, names: list[str]) -> DataFrame:
     return out.drop(*(f"c_{i}_{j}" for i in range(len(names)) for j in range(i + 1)))
 
 
-def outlier_distances(vectors: DataFrame, groups: list[str], part: float = 0.75, rounds: int = 3, min_rows: int = 100) -> DataFrame:
+def _drawn_to_wider(moments: DataFrame, groups: list[str], values: list[str], prior_rows: int) -> DataFrame:
+    """``moments`` of groups at every level, each drawn towards the level above.
+
+    A group's own part is (rows / (rows + ``prior_rows``)) squared: among a few rows there is no telling junk
+    from the bulk, so they hardly count.
+    """
+    level = moments.where("n_shared = 0")
+    out = level
+    for n in range(1, len(groups) + 1):
+        above = level.select(*(F.col(g).alias(f"a_{g}") for g in groups[: n - 1]), *(F.col(v).alias(f"a_{v}") for v in values))
+        same = [F.col(g).eqNullSafe(F.col(f"a_{g}")) for g in groups[: n - 1]] or F.lit(True)
+        own = (F.col("rows") / (F.col("rows") + prior_rows)) ** 2
+        drawn = [(own * F.col(v) + (1 - own) * F.col(f"a_{v}")).alias(v) for v in values]
+        level = moments.where(F.col("n_shared") == n).join(above, same).select("n_shared", *groups, "rows", *drawn)
+        out = out.unionByName(level)
+    return out
+
+
+def outlier_distances(vectors: DataFrame, groups: list[str], part: float = 0.75, rounds: int = 3, prior_rows: int = 100) -> DataFrame:
     """``vectors`` (columns ``groups`` and x_*) with ``distance``: squared Mahalanobis distance within the group.
 
     The start takes medians as the centre and each dimension's own spread; every round then estimates
-    from the ``part`` of the rows that are nearest. Groups of fewer than ``min_rows`` rows are too small
-    to estimate from: their rows are judged by all rows that share the groups but the last, and so on up
-    to all rows there are. A null group is a group like any other.
+    from the ``part`` of the rows that are nearest. Every group's estimate leans on that of all rows which
+    share the groups but the last, and so on up to all rows there are: much for a group of a few rows, hardly
+    for one of many more than ``prior_rows``. A null group is a group like any other.
     """
     names = list(DIMENSIONS)
     cells = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    values = [*(f"m_{x}" for x in names), *(f"c_{i}_{j}" for i, j in cells)]
     pool = ["n_shared", *groups]
     match = lambda estimates, by: [F.col(f"v.{g}").eqNullSafe(estimates[g]) for g in by]
 
@@ -130,15 +149,22 @@ def outlier_distances(vectors: DataFrame, groups: list[str], part: float = 0.75,
         joined = pooled.alias("v").join(estimates.alias("e"), match(estimates, pool))
         return joined.select("v.*", *(f"e.{c}" for c in estimates.columns if c not in pool)).withColumn("distance", _distance(names))
 
+    def estimated(moments: DataFrame) -> DataFrame:
+        # both tables have a row for each group only, and are written so that Spark knows how small they are
+        drawn = _drawn_to_wider(written(moments, "moments"), groups, values, prior_rows)
+        return written(_factored(drawn.drop("rows"), names), "estimates")
+
     middle = [F.percentile_approx(f"x_{x}", F.lit([0.25, 0.5, 0.75]), F.lit(1000)).alias(f"q_{x}") for x in names]
-    start = pooled.groupBy(*pool).agg(*middle, F.count("*").alias("rows")).where((F.col("rows") >= min_rows) | (F.col("n_shared") == 0))
+    start = pooled.groupBy(*pool).agg(*middle, F.count("*").alias("rows"))
     spread = {x: (F.col(f"q_{x}")[2] - F.col(f"q_{x}")[0]) / 1.349 for x in names}
-    estimates = start.select(
-        *pool,
-        *(F.col(f"q_{x}")[1].alias(f"m_{x}") for x in names),
-        *((spread[names[i]] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in cells),
+    estimates = estimated(
+        start.select(
+            *pool,
+            "rows",
+            *(F.col(f"q_{x}")[1].alias(f"m_{x}") for x in names),
+            *((spread[names[i]] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in cells),
+        )
     )
-    estimates = written(_factored(estimates, names), "estimates")
     # the nearest part of a normal sample varies less than the whole: scale its covariance back
     scale = 1 / part
     for _ in range(rounds):
@@ -146,16 +172,14 @@ def outlier_distances(vectors: DataFrame, groups: list[str], part: float = 0.75,
         limit = written(now.groupBy(*pool).agg(F.percentile_approx("distance", F.lit(part), F.lit(1000)).alias("limit")), "limits")
         near = now.alias("v").join(limit.alias("e"), match(limit, pool)).where("v.distance <= e.limit").select("v.*")
         moments = near.groupBy(*pool).agg(
+            F.count("*").alias("rows"),
             *(F.avg(f"x_{x}").alias(f"m_{x}") for x in names),
             *((scale * F.covar_pop(f"x_{names[i]}", f"x_{names[j]}")).alias(f"c_{i}_{j}") for i, j in cells),
         )
-        estimates = written(_factored(moments, names), "estimates")
-    out = vectors.withColumn("distance", F.lit(None).cast("double"))
-    for n in range(len(groups), -1, -1):
-        own = estimates.where(F.col("n_shared") == n)
-        joined = out.alias("v").join(F.broadcast(own).alias("e") if n == 0 else own.alias("e"), match(own, groups[:n]) or F.lit(True), "left")
-        out = joined.select(*(f"v.{c}" for c in vectors.columns), F.coalesce("v.distance", _distance(names)).alias("distance"))
-    return out
+        estimates = estimated(moments)
+    own = estimates.where(F.col("n_shared") == len(groups))
+    joined = vectors.alias("v").join(own.alias("e"), match(own, groups) or F.lit(True))
+    return joined.select(*(f"v.{c}" for c in vectors.columns), _distance(names).alias("distance"))
 
 
 def quality_verdicts(
@@ -168,8 +192,9 @@ def quality_verdicts(
     """The columns ``keep`` of ``docs`` (default: all) with ``quality``: the text's statistics and verdicts.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated windows. ``kept``: neither
-    that nor an outlier, whose squared distance within its groups exceeds ``max_distance`` (a normal
-    vector of five dimensions practically never gets there). Texts that failed do not take part in the
+    that nor an outlier, whose squared distance within its groups exceeds ``max_distance``. A normal vector
+    of five dimensions stays below 20.5 in 99.9 % of cases, but sound texts of a rare kind, such as tables and
+    very long documents, lie at 20 to 60: a lower limit drops them too. Texts that failed do not take part in the
     estimates. Null and empty texts have no words and fail.
     """
     keep = docs.columns if keep is None else keep

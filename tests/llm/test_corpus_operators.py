@@ -315,3 +315,26 @@ def test_candidates_in_every_form(spark):
     for r in credentials.candidates(docs).orderBy("number").collect():
         found[r.doc_id].append((r.before, r.secret))
     assert found == expected
+
+
+def test_findings_of_one_kind_or_none(spark):
+    # invented keys
+    docs = spark.createDataFrame([(i, f"token = {'ab12' * (1 + 4 * i)}", "", "", "") for i in range(3)], SCHEMA)
+    found = credentials.candidates(docs)
+    for labels, score in ((F.lit(1), 1.0), (F.lit(0), 0.0), (F.lit(None).cast("int"), 0.5)):
+        judged = credentials.judge(found, credentials.train(found.withColumn("label", labels), []), []).collect()
+        assert [r.score for r in judged] == [score] * 3
+    nothing = credentials.candidates(empty(spark))
+    assert credentials.judge(nothing, credentials.train(nothing.withColumn("label", F.lit(1)), []), []).count() == 0
+    shown = found.select(credentials.hidden(F.col("secret")).alias("s")).collect()
+    assert sorted(r.s for r in shown) == ["...(4)", "ab12...(20)", "ab12...(36)"]
+
+
+def test_small_groups_lean_on_wider_ones(spark):
+    # one source of each size, all alike but for the made-up junk row that each of them holds
+    sizes = [1, 2, 30, 99, 101, 160]
+    rows = [(100 * s + i, prose(1000 * s + i, 100 + i % 50), "en", f"s{s}", "") for s in sizes for i in range(s)]
+    rows += [(-s, "#$% ".join(prose(s, 120).split()), "en", f"s{s}", "") for s in sizes]
+    found = {r.doc_id: r.quality for r in quality.quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(found) == len({r[0] for r in rows}) and all(q["kept"] == (i >= 0) for i, q in found.items())
+    assert found[-101]["distance"] == pytest.approx(found[-99]["distance"], rel=0.2)
