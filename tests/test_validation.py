@@ -4,7 +4,9 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from faultlens.operators import discretize
 from faultlens.operators.smoothing import likeliest_sequence, smooth_runs
 from faultlens.plans import validation
 
@@ -51,6 +53,18 @@ def test_folds_hold_whole_runs_of_balanced_size(spark):
     assert sorted(dealt) == sorted(map(tuple, validation.deal_runs(rows.repartition(3)).collect()))
 
 
+def test_one_sort_samples_the_values_without_each_fold(spark):
+    draw = random.Random(8)
+    data = [(draw.choice("ab"), float(draw.randint(0, 20)), i % 7, i, draw.randint(1, 3), "x") for i in range(400)]
+    values = spark.createDataFrame(data, "feature string, value double, run_id long, seq long, fold int, label string")
+    found = discretize.stride_samples_without(values, 3, "fold", 4)
+    expected = []
+    for k in (1, 2, 3):
+        part = discretize.stride_sample(values.filter(F.col("fold") != k).drop("fold"), 4)
+        expected += [(f"{k}/{r.feature}", r.value, r.run_id, r.seq, r.label) for r in part.collect()]
+    assert sorted(map(tuple, found.select("feature", "value", "run_id", "seq", "label").collect())) == sorted(expected)
+
+
 def test_jobs_judge_every_labelled_row(spark, small_dir, monkeypatch):
     diagnosed = validation.diagnosed_folds(spark, small_dir)
     monkeypatch.setattr(validation, "diagnosed_folds", lambda *args: diagnosed)
