@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from faultlens.operators import ordered
 from faultlens.operators.prepare import distinct_by_run
+from faultlens.session import written
 
 
 def rows_by_task(df):
@@ -15,3 +17,11 @@ def test_more_runs_give_more_tasks(spark):
         assert max(rows_by_task(distinct_by_run(rows, whole_runs=whole_runs))) < 90_000
     runs = distinct_by_run(rows, whole_runs=True).select("run_id", F.spark_partition_id().alias("task")).distinct()
     assert runs.count() == 900
+
+
+def test_more_rows_of_one_feature_give_more_slices(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ordered, "written", lambda df, name: kept.append(df) or written(df, name))
+    rows = spark.range(450_000).select(F.lit("RM_TEMP").alias("feature"), F.col("id").alias("value"))
+    assert ordered.positions(rows, ["feature"], ["value"]).filter("pos != value").isEmpty()
+    assert len(kept[0].select("_slice").distinct().collect()) == 9
