@@ -85,6 +85,13 @@ def test_entropy_cuts_stride_one_and_two_bins(frame, rows):
     assert got["z"] == []
 
 
+def test_only_the_best_candidates_of_a_batch_are_compared_further(spark):
+    up_to = F.array(F.col("id").cast("double"), (F.col("id") / 2).cast("long").cast("double"))
+    candidates = spark.range(1, 20_000, 1, 1).select(F.lit("x").alias("feature"), (F.col("id") + 0.5).alias("cut"), up_to.alias("cum"))
+    scored = discretize._scored_cuts(candidates, {"x": []}, {"x": [20_000.0, 10_000.0]})
+    assert 1 <= scored.count() <= 4
+
+
 def test_bin_by_cuts_edges_and_missing(spark):
     df = spark.createDataFrame([(0.5,), (1.0,), (1.5,), (2.0,), (9.0,), (None,), (float("nan"),)], "x double")
     got = [r["x"] for r in discretize.bin_by_cuts(df, {"x": [2.0, 1.0]}, ["x"]).collect()]
