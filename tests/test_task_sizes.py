@@ -25,3 +25,4 @@ def test_more_rows_of_one_feature_give_more_slices(spark, monkeypatch):
     rows = spark.range(450_000).select(F.lit("RM_TEMP").alias("feature"), F.col("id").alias("value"))
     assert ordered.positions(rows, ["feature"], ["value"]).filter("pos != value").isEmpty()
     assert len(kept[0].select("_slice").distinct().collect()) == 9
+    assert ordered.slice_ends(kept[0]).count() == 18
