@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultlens.operators.prepare import distinct_by_run
-from faultlens.session import source_dir
+from faultlens.session import source_dir, tasks_for
 
 #: Spark skips files dated more than this before the newest one it has seen; its default of a week
 #: would silently lose files that arrive late with their old date.
@@ -65,14 +65,17 @@ def stored_rows(spark: SparkSession, table: str, rows: T.StructType, parts: Sequ
     return stored if parts is None else stored.filter(F.col("part").isin(list(parts)))
 
 
-def append_new(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+def append_new(rows: DataFrame, table: str, batch_id: int, rereadable: bool = False) -> DataFrame:
     """Store the rows of a micro-batch that no earlier batch brought, once each, and return them.
 
     Repeats are found by comparing keys with the stored rows of the same runs, so a stream keeps no
     state that grows with all rows ever seen. A batch that is replayed ignores its own first attempt
     and replaces it.
+
+    Set ``rereadable`` if ``rows`` are cheap to read again, as cached ones are: ranges of them are then
+    found first, and one shuffle serves both to remove repeats and to write.
     """
-    spark, new = rows.sparkSession, distinct_by_run(rows)
+    spark, new = rows.sparkSession, rows if rereadable else distinct_by_run(rows)
     if batch_id > 0:
         earlier = stored_rows(spark, table, rows.schema, touched_parts(rows)).filter(F.col("batch") < batch_id)
         earlier = earlier.select(F.col("run_id").alias("_run_id"), F.col("seq").alias("_seq"))
@@ -80,7 +83,11 @@ def append_new(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
         new = new.join(earlier, same, "left_anti")
     path = f"{table}/batch={int(batch_id)}"
     # ranges of runs keep the files few, also if one folder's rows need many tasks
-    placed = new.withColumn("part", part()).repartitionByRange("part", "run_id", "seq")
+    placed, place = new.withColumn("part", part()), ("part", "run_id", "seq")
+    if rereadable:
+        placed = distinct_by_run(placed, place, tasks=tasks_for(rows), ranges=True)
+    else:
+        placed = placed.repartitionByRange(*place)
     placed.write.mode("overwrite").partitionBy("part").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -59,7 +59,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, out: str, max_files: int |
             valid = timed.filter(F.col("_ts").isNotNull()).select(
                 "run_id", "scenario", "seq", F.col("_ts").alias("ts"), *[units.nan_to_null(F.col(c)).alias(c) for c in SENSORS]
             )
-            append_new(valid, f"{out}/readings", batch_id)
+            append_new(valid, f"{out}/readings", batch_id, rereadable=True)
             write_batch(timed.filter(F.col("_ts").isNull()).drop("_ts"), f"{out}/quarantine", batch_id)
 
     _run_stream(stream_table(spark, data_dir, "fcu_raw_readings", RAW_SCHEMA, max_files), sink, f"{out}/_progress")

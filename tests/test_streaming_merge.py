@@ -3,10 +3,13 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from faultlens.columns import SENSORS
 from faultlens.operators import merge, prepare
 from faultlens.sources.tables import RAW_SCHEMA
 from faultlens.streaming import jobs
+from faultlens.streaming.common import append_new, stored_rows
 
 
 def raw_rows(run_id, seqs, time_of=None):
@@ -51,6 +54,28 @@ def test_stream_ingest_survives_restart(spark):
     assert sorted(r["seq"] for r in q.collect()) == [7, 8, 9] == sorted(r["seq"] for r in quarantine.collect())
 
 
+@pytest.mark.parametrize("rereadable", [False, True])
+def test_rows_are_stored_once_each_also_without_keys(spark, tmp_path, rereadable):
+    schema, table = "run_id long, scenario string, seq long, v double", str(tmp_path / "rows")
+    first = [(1, "a", 0, 1.0), (1, "a", 0, 1.0), (1, "b", 0, 2.0), (1, None, 1, None), (None, "a", 3, 4.0), (None, "a", 3, 4.0), (2, "a", None, 5.0)]
+    later = [(1, "c", 0, 9.0), (None, "a", 3, 4.0), (2, "a", None, 5.0), (None, None, None, 6.0), (None, None, None, 6.0), (2, "a", 0, 7.0)]
+    for batch_id, rows in ((0, first), (1, later), (1, later), (2, [])):
+        added = append_new(spark.createDataFrame(rows, schema), table, batch_id, rereadable)
+        expected = {0: set(first), 1: {later[3], later[5]}, 2: set()}[batch_id]
+        assert sorted(map(tuple, added.collect()), key=str) == sorted(expected, key=str)
+    stored = stored_rows(spark, table, added.schema).select(*added.columns)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted({*first, later[3], later[5]}, key=str)
+
+
+def test_rows_to_store_are_shuffled_and_sorted_once(spark, capsys):
+    rows = spark.range(1000).selectExpr("cast(id % 4 as int) part", "id % 20 run_id", "id % 500 seq", "'a' scenario", "1.0d v")
+    once = prepare.distinct_by_run(rows, ("part", "run_id", "seq"), tasks=3, ranges=True)
+    assert once.count() == 500
+    once.sortWithinPartitions("part").explain()  # the order in which rows are written to a folder for each part
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
 def test_merge_is_idempotent_and_latest_wins(spark):
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/merged"
     schema = "run_id long, seq long, v double"
