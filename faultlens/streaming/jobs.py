Read each batch once when restating control states

Symptom: stream_control_state read every new reading twice, with all of its 30 columns, to learn which runs changed and from when, though three columns say that.
Evidence: over 1.5 million raw readings it read 7.63 million rows and took 45 s of CPU.
Fix: the stream keeps only run, position and time of new readings, and a batch is cached in this form while its states are restated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 816 s, shuffle 3.60 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.68 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 4209 -> 3224 s, shuffle 23.04 -> 11.14 GB, spill 9.45 -> 8.24 GB, read 33.62 -> 33.99 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 972 -> 837 s, shuffle 3.60 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.68 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -146,16 +146,18 @@ def control_state_stream(spark: SparkSession, out: str) -> None:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        starts = batch.groupBy("run_id").agg(F.min(prepare.run_key()).alias("_start"))
-        history = ingested_readings(spark, out, touched_parts(batch)).join(starts, "run_id")
-        later = prepare.run_key() >= F.col("_start")
-        tail = history.filter(later).drop("_start")
-        carry = prepare.latch_carry(history.filter(~later).drop("_start"))
-        latched = prepare.control_latches(tail, initial=carry)
-        states = prepare.state_on_off(latched).select("run_id", "seq", "Cooling_state", "Heating_state")
-        write_batch(states, f"{out}/states", batch_id)
-
-    _run_stream(_readings_stream(spark, out), sink, f"{out}/_state_progress")
+        with cached(batch) as keys:
+            starts = keys.groupBy("run_id").agg(F.min(prepare.run_key()).alias("_start"))
+            history = ingested_readings(spark, out, touched_parts(keys)).join(starts, "run_id")
+            later = prepare.run_key() >= F.col("_start")
+            tail = history.filter(later).drop("_start")
+            carry = prepare.latch_carry(history.filter(~later).drop("_start"))
+            latched = prepare.control_latches(tail, initial=carry)
+            states = prepare.state_on_off(latched).select("run_id", "seq", "Cooling_state", "Heating_state")
+            write_batch(states, f"{out}/states", batch_id)
+
+    # Spark reads all columns of a stream for each batch, so only those that place a row in its run are kept
+    _run_stream(_readings_stream(spark, out).select("run_id", "seq", "ts"), sink, f"{out}/_state_progress")
 
 
 def stream_control_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultlens.columns import SENSORS
 from faultlens.operators import merge, prepare
@@ -125,3 +126,19 @@ def test_stream_control_state_restates_rows_after_a_late_row(spark):
     assert collected(streamed) == collected(batch)
     run1 = {r["seq"]: r["Cooling_state"] for r in streamed.filter("run_id = 1").collect()}
     assert [run1[s] for s in (0, 1, 6, 2, 3, 4, 5)] == ["Off", "On", "Off", "Off", "Off", "Off", "On"]
+
+
+def test_stream_control_state_reads_each_batch_once(spark, monkeypatch):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    append(spark, src, raw_rows(1, range(6)) + raw_rows(2, range(4)))
+    jobs.ingest_stream(spark, src, out)
+    read, stream = spark.sparkContext.accumulator(0), jobs._readings_stream
+
+    def counted(run_id):
+        read.add(1)
+        return run_id
+
+    monkeypatch.setattr(jobs, "_readings_stream", lambda *args: stream(*args).withColumn("run_id", F.udf(counted, "long")("run_id")))
+    jobs.control_state_stream(spark, out)
+    assert jobs.latest(spark, f"{out}/states", ["run_id", "seq"]).count() == 10 == read.value
